@@ -427,3 +427,38 @@ def bio_state_as_of(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_
 BIO_STATE_AS_OF_SQL = _merge_sql(
     "athlete_id, sex, country_noc, height, weight", " WHERE changed_at <= TIMESTAMPTZ '2026-08-01 00:00:00+00'"
 )
+
+
+# --- whole chain checks --------------------------------------------------------
+
+def _layer_tables() -> list[tuple[str, str]]:
+    return [("bronze", BIO), ("bronze", RESULTS), ("silver", BIO), ("silver", RESULTS), ("gold", GOLD_TABLE)]
+
+
+def _differing_rows(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows whose multiplicity differs between ``a`` and ``b`` (one shuffle)."""
+    tagged = a.withColumn("_side", F.lit(1)).unionByName(b.withColumn("_side", F.lit(-1)))
+    cols = [F.col(f"`{c}`") for c in a.columns]
+    return tagged.groupBy(*cols).agg(F.sum("_side").alias("_net")).where(F.col("_net") != 0)
+
+
+def medallion_rerun(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the chain twice on the same lines into the same root and compare every
+    layer of the second run with the first: one row per layer table with both
+    row counts and the number of rows that differ (0 when the re-run is clean)."""
+    root = run_dir(spark, "medallion_rerun")
+    lines = _lines(spark, folder)
+    stamp = datetime.now().replace(microsecond=0)
+    run_medallion(spark, lines, root, as_of=stamp)
+    first_root = f"{root}/first_run"
+    for layer, table in _layer_tables():
+        write_layer(read_layer(spark, root, layer, table), first_root, layer, table)
+    run_medallion(spark, lines, root, as_of=stamp)
+    rows = []
+    for layer, table in _layer_tables():
+        first = read_layer(spark, first_root, layer, table)
+        second = read_layer(spark, root, layer, table)
+        rows.append((layer, table, first.count(), second.count(), _differing_rows(first, second).count()))
+    return spark.createDataFrame(
+        rows, "layer string, table_name string, rows_first bigint, rows_second bigint, differing_rows bigint"
+    )

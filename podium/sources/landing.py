@@ -20,6 +20,10 @@ import csv
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Quoting as in the landing files: a doubled quote inside a quoted field is
+# one quote (Spark's default escape character is a backslash).
+CSV_OPTIONS = {"quote": '"', "escape": '"'}
+
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -47,7 +51,7 @@ def header_of(lines: DataFrame, prefix: str) -> list[str]:
 def _parse_lines(lines: DataFrame, prefix: str, names: list[str]) -> DataFrame:
     schema = ", ".join(f"`{n}` string" for n in names)
     rows = _table_lines(lines, prefix).where(F.col("line_no") > 0)
-    return rows.select(F.from_csv("line", schema).alias("r")).select(
+    return rows.select(F.from_csv("line", schema, CSV_OPTIONS).alias("r")).select(
         *[F.col("r").getField(n).alias(n) for n in names]
     )
 
