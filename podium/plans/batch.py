@@ -462,3 +462,24 @@ def medallion_rerun(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "layer string, table_name string, rows_first bigint, rows_second bigint, differing_rows bigint"
     )
+
+
+_STRICT_TEXT = """CASE WHEN starts_with(decode(value), '"')
+     THEN CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'VARCHAR'
+               THEN json_extract_string(decode(value), '$') END
+     ELSE decode(value) END"""
+
+PAYLOAD_DECODE_STRICT_SQL = f"""
+SELECT *, athlete_id IS NULL AS rejected FROM ({_decoded_json_sql(_STRICT_TEXT)})"""
+
+STREAM_REJECTS_SQL = f"""
+SELECT d.partition, d."offset", decode(m.value) AS value
+FROM ({_decoded_json_sql(q.decode_compat_sql())}) d
+JOIN event_messages m ON m.partition = d.partition AND m."offset" = d."offset"
+WHERE d.athlete_id IS NULL"""
+
+STREAM_UNMATCHED_MESSAGES_SQL = f"""
+SELECT partition, "offset", athlete_id, sport, medal FROM ({_decoded_json_sql(q.decode_compat_sql())})
+WHERE athlete_id IS NOT NULL AND athlete_id NOT IN (
+  SELECT athlete_id FROM athlete_bio
+  WHERE athlete_id IS NOT NULL AND ({q.parse_sql('height')}) IS NOT NULL AND ({q.parse_sql('weight')}) IS NOT NULL)"""
