@@ -10,15 +10,17 @@ from podium.functions.payload import decode_payload
 
 def decode_messages(messages: DataFrame, mode: str = "compat", keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """``keep`` columns plus the decoded ``athlete_id``, ``sport``, ``medal``
-    and ``event_time_text``; works on batch and streaming DataFrames."""
+    and ``event_time_text``; works on batch and streaming DataFrames.
+
+    The decoded struct is expanded with ``inline`` so each payload is parsed
+    once.  Selecting its fields one by one would let the optimizer split the
+    parse into one pruned ``from_json`` per field (and one more for a filter on
+    the id), parsing every message several times.  A NULL struct expands to a
+    row of NULLs, so no message is lost.
+    """
     d = decode_payload(F.col("value"), mode)
-    return messages.select(
-        *keep,
-        d.getField("athlete_id").alias("athlete_id"),
-        d.getField("sport").alias("sport"),
-        d.getField("medal").alias("medal"),
-        d.getField("timestamp").alias("event_time_text"),
-    )
+    expanded = messages.select(*keep, F.inline(F.array(d)))
+    return expanded.toDF(*keep, "athlete_id", "sport", "medal", "event_time_text")
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
