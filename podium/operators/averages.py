@@ -18,9 +18,13 @@ streaming aggregate keeps the running state per group in the state store.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from podium.operators.skew import SALT, salt_join_sides
+
 # Group keys of the averages: sport and medal come from the result, sex and
 # country code from the biography.
 AVG_KEYS = ("sport", "medal", "sex", "country_noc")
@@ -60,16 +64,23 @@ def stream_avg_stats(
     event_dims: tuple[str, ...] = ("sport", "medal"),
     bio_dims: tuple[str, ...] = ("sex", "country_noc"),
     measures: tuple[str, ...] = ("height", "weight"),
+    hot: Sequence | None = None,
+    salt_buckets: int = 8,
+    spread_by: Sequence[str] = ("partition", "offset"),
 ) -> DataFrame:
     """Running averages for a message stream joined with a static ``bio``.
 
     The static side is planned again in every micro-batch, so a table that
     changes between batches is seen fresh; groups already in the state are not
-    revised.
+    revised.  A streaming micro-batch cannot aggregate before the join and has
+    no adaptive skew handling, so known ``hot`` ids (see ``hot_keys``) are
+    salted over ``salt_buckets`` join partitions, spread by ``spread_by``.
     """
-    joined = messages.where(F.col(key).isNotNull()).join(
-        bio.select(key, *bio_dims, *[F.col(m).cast("double").alias(m) for m in measures]),
-        on=key,
-        how="inner",
-    )
+    stream_side = messages.where(F.col(key).isNotNull())
+    static_side = bio.select(key, *bio_dims, *[F.col(m).cast("double").alias(m) for m in measures])
+    if hot:
+        stream_side, static_side = salt_join_sides(stream_side, static_side, key, hot, salt_buckets, spread_by)
+        joined = stream_side.join(static_side, on=[key, SALT], how="inner")
+    else:
+        joined = stream_side.join(static_side, on=key, how="inner")
     return joined.groupBy(*event_dims, *bio_dims).agg(*[F.avg(m).alias(f"avg_{m}") for m in measures])

@@ -1,6 +1,6 @@
 """Structured Streaming enrichment of result messages and its sinks."""
 
-from podium.streaming.enrich import enrich_stream, rejects_stream, start_stream, usable_bio
+from podium.streaming.enrich import enrich_stream, hot_athletes, rejects_stream, start_stream, usable_bio
 from podium.streaming.sinks import (
     JdbcSnapshotSink,
     LatestTableSink,
@@ -10,6 +10,7 @@ from podium.streaming.sinks import (
     UpsertTableSink,
     fan_out,
     latest_snapshot,
+    read_latest_snapshot,
 )
 
 __all__ = [
@@ -21,7 +22,9 @@ __all__ = [
     "UpsertTableSink",
     "enrich_stream",
     "fan_out",
+    "hot_athletes",
     "latest_snapshot",
+    "read_latest_snapshot",
     "rejects_stream",
     "start_stream",
     "usable_bio",

@@ -17,13 +17,13 @@ from podium.operators.changes import apply_changes
 from podium.session import run_dir
 from podium.sources.layers import read_table
 from podium.sources.topics import read_message_files
-from podium.streaming.enrich import enrich_stream, rejects_stream, start_stream
+from podium.streaming.enrich import enrich_stream, hot_athletes, rejects_stream, start_stream
 from podium.streaming.sinks import (
     LatestTableSink,
     SnapshotLogSink,
     TopicArchiveSink,
     UpsertTableSink,
-    latest_snapshot,
+    read_latest_snapshot,
     read_versioned,
 )
 
@@ -46,12 +46,17 @@ def _enrich(spark: SparkSession, folder: str, sinks, root: str, output_mode: str
     _run(start_stream(averages, sinks, f"{root}/checkpoint", output_mode, ONCE))
 
 
-def stream_enrich_avg(spark: SparkSession, folder: str) -> DataFrame:
+def stream_enrich_avg(spark: SparkSession, folder: str, hot_share: float = 0.02) -> DataFrame:
     """Running averages of the enriched stream; every snapshot goes to the output
-    topic and the output table; returns the final complete snapshot."""
+    topic and the output table; returns the final complete snapshot.
+
+    Athletes holding at least ``hot_share`` of the stored messages are salted in
+    the join.
+    """
     root = run_dir(spark, "stream_enrich_avg")
-    _enrich(spark, folder, [TopicArchiveSink(f"{root}/topic"), SnapshotLogSink(f"{root}/table")], root)
-    return latest_snapshot(spark.read.parquet(f"{root}/table"), AVG_KEYS)
+    hot = hot_athletes(read_table(spark, folder, "event_messages"), hot_share)
+    _enrich(spark, folder, [TopicArchiveSink(f"{root}/topic"), SnapshotLogSink(f"{root}/table")], root, hot=hot)
+    return read_latest_snapshot(spark, f"{root}/table", AVG_KEYS)
 
 
 def stream_snapshot_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +68,9 @@ def stream_snapshot_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_log_latest(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot log read back as its latest snapshot, retried copies dropped."""
-    return latest_snapshot(stream_snapshot_log(spark, folder), AVG_KEYS)
+    root = run_dir(spark, "snapshot_log_latest")
+    _enrich(spark, folder, [SnapshotLogSink(f"{root}/table")], root)
+    return read_latest_snapshot(spark, f"{root}/table", AVG_KEYS)
 
 
 def stream_avg_latest_table(spark: SparkSession, folder: str) -> DataFrame:

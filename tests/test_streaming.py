@@ -139,3 +139,17 @@ def test_latest_snapshot_drops_retried_copies(spark):
     log = spark.createDataFrame(rows, "batch_id int, sport string, medal string, avg_height double")
     out = latest_snapshot(log, ["sport", "medal"]).collect()
     assert sorted((r.sport, r.medal, r.avg_height) for r in out) == [("a", "x", 2.0), ("b", None, 3.0)]
+
+
+def test_hot_keys_and_salting_keep_results(spark):
+    from podium.operators.skew import hot_keys, salt_join_sides
+
+    rows = [(7, p, o) for p in range(3) for o in range(30)] + [(1, 0, 100), (2, 0, 101), (None, 0, 102)]
+    big = spark.createDataFrame(rows, "athlete_id bigint, partition int, offset bigint")
+    assert hot_keys(big, "athlete_id", 0.5) == [7]
+    small = spark.createDataFrame([(7, "x"), (1, "y"), (3, "z")], "athlete_id bigint, v string")
+    a, b = salt_join_sides(big, small, "athlete_id", [7], 4, ["partition", "offset"])
+    assert b.where("athlete_id = 7").count() == 4 and b.where("athlete_id = 1").count() == 1
+    joined = a.join(b, ["athlete_id", "_salt"]).groupBy("athlete_id").count().collect()
+    assert sorted(map(tuple, joined)) == [(1, 1), (7, 90)]
+    assert a.where("athlete_id = 7").select("_salt").distinct().count() > 1
