@@ -7,9 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 LAYERS = ("bronze", "silver", "gold")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A source table stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """A source table stored as ``<folder>/<name>.parquet``.
+
+    With ``spread`` a scan that yields fewer splits than the cluster has cores
+    (a file written as one large row group) is dealt round-robin over the
+    cores, so the row-wise work after it is not done by one task.  A table
+    large enough to matter at scale already has more splits than cores, and
+    then nothing is added to the plan.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def layer_path(root: str, layer: str, table: str) -> str:
