@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CHANGED_FIELDS = ("height", "weight", "sex")
@@ -86,3 +86,58 @@ def apply_changes(
         else:
             out_cols.append(F.col(c))
     return merged.where(keep).select(*out_cols)
+
+
+def bio_versions(bio: DataFrame, changes: DataFrame, fields: tuple[str, ...] = CHANGED_FIELDS) -> DataFrame:
+    """Every state a biography row went through, with its validity interval.
+
+    One row per stored row and state: the stored values valid until the
+    athlete's first change (``valid_from`` NULL), then after each change the
+    values that ``apply_changes`` would give with that change as the last one
+    (``valid_to`` is the next change's time, NULL for the current state).
+    States after a delete are left out.  Athletes with changes but no stored
+    row get versions with only the changed fields.  Rows with a NULL id or no
+    changes have one open-ended version.
+
+    The running values per athlete are window frames over the athlete's
+    changes in (``changed_at``, ``change_id``) order; repeated deliveries are
+    dropped first because a frame counts rows.
+    """
+    distinct = changes.dropDuplicates(["change_id"])
+    order = Window.partitionBy("athlete_id").orderBy("changed_at", "change_id")
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_delete = F.col("op") == "delete"
+    staged = distinct.withColumn("_segment", F.sum(is_delete.cast("int")).over(running)).withColumn(
+        "valid_to", F.lead("changed_at").over(order)
+    )
+    segment = Window.partitionBy("athlete_id", "_segment").orderBy("changed_at", "change_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    states = staged.select(
+        "athlete_id",
+        F.col("changed_at").alias("valid_from"),
+        "valid_to",
+        is_delete.alias("_deleted"),
+        *[F.last(F.when(~is_delete, F.col(f)), ignorenulls=True).over(segment).alias(f"_new_{f}") for f in fields],
+    ).where(~F.col("_deleted"))
+    first_change = distinct.groupBy("athlete_id").agg(F.min("changed_at").alias("_first"))
+
+    before = bio.join(first_change, on="athlete_id", how="left").select(
+        *[F.col(c) for c in bio.columns], F.lit(None).cast("timestamp").alias("valid_from"), F.col("_first").alias("valid_to")
+    )
+    changed = states.join(bio, on="athlete_id", how="left")
+    after = changed.select(
+        *[
+            F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in fields else F.col(c)
+            for c in bio.columns
+        ],
+        "valid_from",
+        "valid_to",
+    )
+    return before.unionByName(after)
+
+
+def as_of_condition(time_col: str = "event_time", valid_from: str = "valid_from", valid_to: str = "valid_to"):
+    """Join condition picking the version valid at ``time_col``."""
+    t = F.col(time_col)
+    return (F.col(valid_from).isNull() | (F.col(valid_from) <= t)) & (F.col(valid_to).isNull() | (t < F.col(valid_to)))

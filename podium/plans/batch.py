@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.payload import encode_rows
 from podium.operators.averages import avg_stats
-from podium.operators.changes import apply_changes, current_changes
+from podium.operators.changes import apply_changes, bio_versions, current_changes
 from podium.operators.clean import clean_strings, dedup_rows
 from podium.operators.joins import rename_collisions, unmatched
 from podium.operators.measures import cast_measures, numeric_rows
@@ -489,3 +489,10 @@ SELECT partition, "offset", athlete_id, sport, medal FROM ({_decoded_json_sql(q.
 WHERE athlete_id IS NOT NULL AND athlete_id NOT IN (
   SELECT athlete_id FROM athlete_bio
   WHERE athlete_id IS NOT NULL AND ({q.parse_sql('height')}) IS NOT NULL AND ({q.parse_sql('weight')}) IS NOT NULL)"""
+
+
+def bio_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state of every biography row with its validity interval
+    (``valid_from``/``valid_to``, NULL for open ends), from the stored table
+    and the change feed; the table behind as-of joins of messages."""
+    return bio_versions(read_table(spark, folder, BIO), read_table(spark, folder, "bio_changes"))

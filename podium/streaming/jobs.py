@@ -10,10 +10,9 @@ Against a live broker the same ``enrich_stream`` / ``start_stream`` calls take
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from podium.operators.averages import AVG_KEYS
-from podium.operators.changes import apply_changes
+from podium.operators.changes import bio_versions
 from podium.session import run_dir
 from podium.sources.layers import read_table
 from podium.sources.topics import read_message_files
@@ -127,12 +126,12 @@ def stream_avg_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_avg_fresh_bio(spark: SparkSession, folder: str) -> DataFrame:
-    """Enrichment whose biography side is the stored table with the change feed
-    applied up to each micro-batch's processing time."""
+    """Enrichment in which biographies change while the stream runs: each
+    message joins the biography version (stored rows plus the change feed) that
+    was current at its broker time, so later changes do not rewrite what was
+    already counted and earlier messages do not see them."""
     root = run_dir(spark, "stream_avg_fresh_bio")
-    bio = apply_changes(
-        read_table(spark, folder, "athlete_bio"), read_table(spark, folder, "bio_changes"), as_of=F.current_timestamp()
-    )
+    bio = bio_versions(read_table(spark, folder, "athlete_bio"), read_table(spark, folder, "bio_changes"))
     averages = enrich_stream(topic_replay(spark, folder), bio)
     _run(start_stream(averages, [LatestTableSink(f"{root}/table")], f"{root}/checkpoint", "complete", ONCE))
     return spark.read.parquet(f"{root}/table")

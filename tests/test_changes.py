@@ -4,6 +4,7 @@ import random
 from datetime import datetime, timedelta
 
 from hypothesis import given, settings
+from pyspark.sql import functions as F
 from hypothesis import strategies as st
 
 from podium.operators.changes import apply_changes, current_changes
@@ -97,3 +98,23 @@ def test_as_of_ignores_later_changes(spark):
     changes = spark.createDataFrame([(1, 1, "delete", t + timedelta(days=60), None, None, None)], CHANGES)
     assert apply_changes(bio, changes, as_of=datetime(2026, 8, 1)).count() == 1
     assert apply_changes(bio, changes).count() == 0
+
+
+def _key(r):
+    return tuple("" if v is None else str(v) for v in r)
+
+
+def test_versions_agree_with_merge_at_every_instant(spark, sf):
+    from podium.operators.changes import as_of_condition, bio_versions
+    from podium.sources.layers import read_table
+
+    bio = read_table(spark, sf, "athlete_bio")
+    changes = read_table(spark, sf, "bio_changes")
+    versions = bio_versions(bio, changes).cache()
+    cols = ["athlete_id", "sex", "country_noc", "height", "weight", "name"]
+    current = versions.where("valid_to IS NULL").select(*cols)
+    assert sorted(map(_key, current.collect())) == sorted(map(_key, apply_changes(bio, changes).select(*cols).collect()))
+    for instant in ("2026-07-10 00:00:00", "2026-07-30 12:00:00", "2026-08-05 06:30:00"):
+        at = versions.withColumn("event_time", F.lit(instant).cast("timestamp")).where(as_of_condition()).select(*cols)
+        merged = apply_changes(bio, changes, as_of=instant).select(*cols)
+        assert sorted(map(_key, at.collect())) == sorted(map(_key, merged.collect())), instant
