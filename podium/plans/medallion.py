@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from podium.operators.averages import avg_stats
 from podium.operators.clean import clean_strings, dedup_rows
 from podium.operators.measures import cast_measures
-from podium.sources.landing import read_landing_csv
+from podium.sources.landing import read_csv_files, read_landing_csv
 from podium.sources.layers import read_layer, write_layer
 
 log = logging.getLogger(__name__)
@@ -79,6 +79,28 @@ def to_bronze(
     return paths
 
 
+def to_bronze_from_files(
+    spark: SparkSession,
+    landing_uri: str,
+    root: str,
+    tables: tuple[str, ...] = TABLES,
+    schemas: dict[str, list[tuple[str, str]]] | None = None,
+) -> list[str]:
+    """Load CSV files ``<landing_uri>/<table>/`` into ``<root>/bronze/<table>``."""
+    paths = []
+    for table in tables:
+        df = read_csv_files(spark, f"{landing_uri.rstrip('/')}/{table}", (schemas or {}).get(table))
+        paths.append(write_layer(df, root, "bronze", table))
+    return paths
+
+
+def preview(df: DataFrame, rows: int = 20) -> None:
+    """Log the schema and the first ``rows`` rows (one extra job; for debugging)."""
+    log.info("schema: %s", df.schema.simpleString())
+    for r in df.limit(rows).collect():
+        log.info("%s", r)
+
+
 def silver_frame(bronze: DataFrame, null_literal: str | None = "None") -> DataFrame:
     """Silver form of a table: string columns cleaned, equal rows kept once."""
     return dedup_rows(clean_strings(bronze, null_literal))

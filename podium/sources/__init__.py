@@ -1,7 +1,7 @@
 """Readers and writers: CSV landing lines, Parquet layers, JDBC, message topics."""
 
 from podium.sources.jdbc import read_jdbc_ranges, write_jdbc
-from podium.sources.landing import header_of, infer_csv_types, read_landing_csv
+from podium.sources.landing import header_of, infer_csv_types, read_csv_files, read_landing_csv
 from podium.sources.layers import read_layer, read_table, write_layer
 from podium.sources.topics import (
     MESSAGE_COLUMNS,
@@ -16,6 +16,7 @@ __all__ = [
     "infer_csv_types",
     "read_jdbc_ranges",
     "read_kafka_stream",
+    "read_csv_files",
     "read_landing_csv",
     "read_layer",
     "read_message_files",

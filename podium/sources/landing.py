@@ -115,3 +115,20 @@ def read_landing_csv(
     names = header_of(lines, prefix)
     raw = _parse_lines(lines, prefix, names)
     return _typed(raw, infer_csv_types(raw))
+
+
+def read_csv_files(
+    spark,
+    uri: str,
+    schema: list[tuple[str, str]] | None = None,
+) -> DataFrame:
+    """CSV files under ``uri`` (any file system Spark reads) with a header line.
+
+    Same quoting rules as the landing lines; short rows are padded with NULL and
+    extra cells dropped (permissive mode).  Without ``schema`` types are
+    inferred by Spark (one extra pass); pass one for large inputs.
+    """
+    reader = spark.read.options(header="true", mode="PERMISSIVE", **CSV_OPTIONS)
+    if schema is not None:
+        return reader.schema(", ".join(f"`{n}` {t}" for n, t in schema)).csv(uri)
+    return reader.option("inferSchema", "true").csv(uri)

@@ -2,6 +2,7 @@
 
 from podium.streaming.enrich import enrich_stream, hot_athletes, rejects_stream, start_stream, usable_bio
 from podium.streaming.sinks import (
+    ConsoleSink,
     JdbcSnapshotSink,
     LatestTableSink,
     SnapshotLogSink,
@@ -14,6 +15,7 @@ from podium.streaming.sinks import (
 )
 
 __all__ = [
+    "ConsoleSink",
     "JdbcSnapshotSink",
     "LatestTableSink",
     "SnapshotLogSink",

@@ -61,3 +61,20 @@ def test_declared_schema_makes_bad_values_null(spark):
 def test_infer_all_null_column_is_string(spark):
     df = spark.createDataFrame([(None, "1"), (None, "2")], "a string, b string")
     assert infer_csv_types(df) == {"a": "string", "b": "int"}
+
+
+def test_csv_files_load_like_lines(spark, tmp_path):
+    from podium.plans.medallion import to_bronze_from_files
+    from podium.session import run_dir
+    from podium.sources.layers import read_layer
+
+    folder = tmp_path / "athlete_bio"
+    folder.mkdir()
+    body = [line for f, n, line in LINES if f == "t/part-0.csv"]
+    (folder / "part-0.csv").write_text("\n".join(body) + "\n")
+    root = run_dir(spark, "csv-files")
+    to_bronze_from_files(spark, str(tmp_path), root, tables=("athlete_bio",))
+    files = read_layer(spark, root, "bronze", "athlete_bio")
+    lines = spark.createDataFrame(LINES, "file string, line_no bigint, line string").where("file = 't/part-0.csv'")
+    from_lines = read_landing_csv(lines, "t/")
+    assert sorted(map(tuple, files.collect()), key=str) == sorted(map(tuple, from_lines.collect()), key=str)
