@@ -155,7 +155,7 @@ def to_gold(spark: SparkSession, root: str, as_of: datetime | None = None) -> st
 
 def run_medallion(
     spark: SparkSession,
-    lines: DataFrame,
+    lines: DataFrame | None,
     root: str,
     as_of: datetime | None = None,
     schemas: dict[str, list[tuple[str, str]]] | None = None,
@@ -165,7 +165,8 @@ def run_medallion(
 
     The first failing stage raises ``StageFailed``; later stages do not run.
     ``stages`` may replace the stage callables (each takes no argument), which
-    lets a scheduler or a test swap one stage.
+    lets a scheduler or a test swap one stage; ``lines`` may then be ``None``
+    when the bronze stage is replaced (for example by CSV files).
     """
     report = ChainReport()
     plan: dict[str, Callable[[], object]] = {

@@ -75,3 +75,39 @@ def test_unreadable_landing_fails_bronze(spark):
     bad = spark.createDataFrame([("other/p.csv", 0, "a")], "file string, line_no bigint, line string")
     with pytest.raises(ValueError):
         to_bronze(bad, run_dir(spark, "chain-bad"), tables=("athlete_bio",))
+
+
+def test_command_line_runs_the_chain_from_csv_files(spark, tmp_path):
+    from podium.cli import main
+    from podium.session import run_dir
+
+    for table in ("athlete_bio", "athlete_event_results"):
+        (tmp_path / table).mkdir()
+        body = [line for f, n, line in sorted(LINES) if f.startswith(table)]
+        (tmp_path / table / "part-0.csv").write_text("\n".join(body) + "\n")
+    root = run_dir(spark, "cli")
+    import podium.cli as cli
+
+    stopped = []
+    original = cli.build_session
+
+    class Keep:
+        """Wraps the test session so the command does not stop it."""
+
+        def __init__(self, s):
+            self._s = s
+
+        def __getattr__(self, name):
+            return getattr(self._s, name)
+
+        def stop(self):
+            stopped.append(True)
+
+    cli.build_session = lambda name: Keep(spark)
+    try:
+        assert main(["medallion", "--landing", str(tmp_path), "--root", root]) == 0
+    finally:
+        cli.build_session = original
+    assert stopped == [True]
+    gold = read_layer(spark, root, "gold", GOLD_TABLE)
+    assert gold.count() == 3
