@@ -31,7 +31,7 @@ def test_measure_filter_pushes_null_checks_and_prunes(spark, sf):
 def test_gold_aggregates_before_joining(spark, sf):
     df = gold_frame(silver_frame(read_table(spark, sf, "athlete_bio")),
                     silver_frame(read_table(spark, sf, "athlete_event_results")))
-    tree = _plan(df).split("\n\n")[1]
+    tree = _plan(df).split("\n\n")[0]
     below_join = tree[tree.index("Join"):]
     # Both join inputs are aggregates (results counted per athlete, sport and
     # medal; biographies summed per athlete, sex and country).
