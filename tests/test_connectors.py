@@ -48,3 +48,38 @@ def test_unknown_codes_exact_match(spark):
     bio = spark.createDataFrame([(1, "ATO"), (2, "ato"), (3, "ATO "), (4, None)], "athlete_id int, country_noc string")
     codes = spark.createDataFrame([("ATO",)], "noc string")
     assert sorted(r.athlete_id for r in unknown_codes(bio, codes).collect()) == [2, 3, 4]
+
+
+def test_jdbc_snapshot_sink_append_and_latest_survive_retry(spark):
+    from podium.streaming import JdbcSnapshotSink, latest_snapshot
+
+    cfg = JdbcConfig(url=f"jdbc:derby:memory:s{uuid.uuid4().hex};create=true", driver=DERBY)
+    snap0 = spark.createDataFrame([("Ski", "Gold", 1.0)], "sport string, medal string, avg_height double")
+    snap1 = spark.createDataFrame([("Ski", "Gold", 2.0), ("Luge", None, 3.0)], "sport string, medal string, avg_height double")
+    log = JdbcSnapshotSink(cfg, "LOG", "append")
+    for df, batch_id in ((snap0, 0), (snap1, 1), (snap1, 1)):  # batch 1 written twice, as after a retry
+        log.write(df, batch_id)
+    rows = spark.read.jdbc(cfg.url, "LOG", properties=cfg.properties())
+    assert rows.count() == 5
+    assert sorted(map(tuple, latest_snapshot(rows, ["sport", "medal"]).collect()), key=str) == sorted(
+        [("Ski", "Gold", 2.0), ("Luge", None, 3.0)], key=str
+    )
+    latest = JdbcSnapshotSink(cfg, "LATEST", "latest")
+    for df, batch_id in ((snap0, 0), (snap1, 1), (snap1, 1)):
+        latest.write(df, batch_id)
+    back = spark.read.jdbc(cfg.url, "LATEST", properties=cfg.properties())
+    assert sorted(map(tuple, back.collect()), key=str) == sorted([("Ski", "Gold", 2.0), ("Luge", None, 3.0)], key=str)
+
+
+def test_topic_sink_sends_json_with_batch_id(spark, monkeypatch):
+    import json
+
+    import podium.streaming.sinks as sinks
+
+    sent = []
+    monkeypatch.setattr(sinks, "write_kafka", lambda df, cfg, topic: sent.append((df.collect(), topic)))
+    cfg = KafkaConfig(bootstrap_servers=("b:9092",), topic_prefix="p")
+    sinks.TopicSink(cfg).write(spark.createDataFrame([("Ski", None)], "sport string, medal string"), 4)
+    (rows, topic), = sent
+    assert topic is None and rows[0].key is None
+    assert json.loads(rows[0].value) == {"sport": "Ski", "batch_id": 4}

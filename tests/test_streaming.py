@@ -95,7 +95,9 @@ def test_retried_batch_leaves_one_copy(spark, sf, scratch):
     bio = read_table(spark, sf, "athlete_bio")
     log_sink = FailOnce(SnapshotLogSink(f"{scratch}/log"), 1)
     upsert_sink = FailOnce(UpsertTableSink(f"{scratch}/upsert", AVG_KEYS), 1)
-    for sinks, ck, mode in (([log_sink], "ck1", "complete"), ([upsert_sink], "ck2", "update")):
+    latest_sink = FailOnce(LatestTableSink(f"{scratch}/latest"), 1)
+    runs = (([log_sink], "ck1", "complete"), ([upsert_sink], "ck2", "update"), ([latest_sink], "ck3", "complete"))
+    for sinks, ck, mode in runs:
         q = start_stream(
             enrich_stream(read_message_files(spark, f"{scratch}/topic", max_files_per_trigger=1), bio),
             sinks, f"{scratch}/{ck}", mode, {"availableNow": True},
@@ -113,6 +115,7 @@ def test_retried_batch_leaves_one_copy(spark, sf, scratch):
     con = duck(sf)
     assert_same(latest_snapshot(log, AVG_KEYS), con, batch.STREAM_AVG_BACKFILL_SQL)
     assert_same(read_versioned(spark, f"{scratch}/upsert"), con, batch.STREAM_AVG_BACKFILL_SQL)
+    assert_same(spark.read.parquet(f"{scratch}/latest"), con, batch.STREAM_AVG_BACKFILL_SQL)
 
 
 def test_fan_out_computes_batch_once_and_writes_all_sinks(spark):
