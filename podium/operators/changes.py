@@ -88,7 +88,100 @@ def apply_changes(
     return merged.where(keep).select(*out_cols)
 
 
-def bio_versions(bio: DataFrame, changes: DataFrame, fields: tuple[str, ...] = CHANGED_FIELDS) -> DataFrame:
+def _change_states(changes: DataFrame, fields: tuple[str, ...], chunks: int) -> DataFrame:
+    """The state after every upsert: (athlete_id, valid_from, valid_to, fields).
+
+    A state's value of a field is the latest non-NULL value of that field
+    among the athlete's upserts since its last delete, in (``changed_at``,
+    ``change_id``) order; it is valid until the athlete's next change.
+
+    This is a running scan per athlete, done in two levels so that no athlete
+    is scanned in one task.  The changes are range-partitioned on
+    (``athlete_id``, ``changed_at``, ``change_id``) into ``chunks`` ordered
+    chunks; range bounds come from a sample, so an athlete holding a large
+    share of the feed spans many chunks.  Window frames scan each
+    (athlete, chunk) piece.  Each piece is then summarised in one row (has it
+    a delete, the values at its end, its first time) and a window over the
+    summaries, at most ``chunks`` rows per athlete, carries values, and the
+    next change time, across chunk borders.
+
+    Range bounds come from sampling shuffled rows, which may differ between
+    two evaluations, so the pieces are written once to the session's
+    checkpoint folder (this also cuts the lineage); the rows and their
+    summaries are both read from that one copy.
+    """
+    is_delete = F.col("op") == "delete"
+    pos = ("changed_at", "change_id")
+    ordered = changes.repartitionByRange(chunks, "athlete_id", *pos).withColumn("_chunk", F.spark_partition_id())
+
+    piece = Window.partitionBy("athlete_id", "_chunk").orderBy(*pos)
+    staged = ordered.withColumns(
+        {
+            "_dels": F.sum(is_delete.cast("int")).over(piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "_next_at": F.lead("changed_at").over(piece),
+        }
+    )
+    # Within a piece, values since the last delete seen so far in that piece.
+    segment = Window.partitionBy("athlete_id", "_chunk", "_dels").orderBy(*pos).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = staged.select(
+        "athlete_id",
+        "_chunk",
+        "_dels",
+        "_next_at",
+        is_delete.alias("_deleted"),
+        F.struct(*pos).alias("_pos"),
+        *[F.last(F.when(~is_delete, F.col(f)), ignorenulls=True).over(segment).alias(f"_loc_{f}") for f in fields],
+    ).checkpoint()
+
+    # One row per piece: the values at its end, whether it holds a delete.
+    summaries = local.groupBy("athlete_id", "_chunk").agg(
+        F.max(F.col("_deleted").cast("int")).alias("_has_del"),
+        F.min("_pos.changed_at").alias("_first_at"),
+        F.max(F.struct(F.col("_pos"), *[F.col(f"_loc_{f}") for f in fields])).alias("_end"),
+    )
+    by_chunk = Window.partitionBy("athlete_id").orderBy("_chunk")
+    summaries = summaries.withColumn(
+        "_cseg", F.sum("_has_del").over(by_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    # Pieces from the last piece with a delete on share a segment: the carry
+    # into the next piece is the latest value any of them ends with.
+    since_delete = Window.partitionBy("athlete_id", "_cseg").orderBy("_chunk").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    runs = summaries.select(
+        "athlete_id",
+        "_chunk",
+        F.lead("_first_at").over(by_chunk).alias("_next_chunk_at"),
+        *[F.last(F.col(f"_end._loc_{f}"), ignorenulls=True).over(since_delete).alias(f"_run_{f}") for f in fields],
+    )
+    carries = runs.select(
+        "athlete_id",
+        "_chunk",
+        "_next_chunk_at",
+        *[F.lag(f"_run_{f}").over(by_chunk).alias(f"_carry_{f}") for f in fields],
+    )
+
+    states = local.where(~F.col("_deleted")).join(carries, on=["athlete_id", "_chunk"], how="inner")
+    no_local_delete = F.col("_dels") == 0
+    return states.select(
+        "athlete_id",
+        F.col("_pos.changed_at").alias("valid_from"),
+        F.coalesce(F.col("_next_at"), F.col("_next_chunk_at")).alias("valid_to"),
+        *[
+            F.coalesce(F.col(f"_loc_{f}"), F.when(no_local_delete, F.col(f"_carry_{f}"))).alias(f"_new_{f}")
+            for f in fields
+        ],
+    )
+
+
+def bio_versions(
+    bio: DataFrame,
+    changes: DataFrame,
+    fields: tuple[str, ...] = CHANGED_FIELDS,
+    chunks: int | None = None,
+) -> DataFrame:
     """Every state a biography row went through, with its validity interval.
 
     One row per stored row and state: the stored values valid until the
@@ -99,28 +192,16 @@ def bio_versions(bio: DataFrame, changes: DataFrame, fields: tuple[str, ...] = C
     row get versions with only the changed fields.  Rows with a NULL id or no
     changes have one open-ended version.
 
-    The running values per athlete are window frames over the athlete's
-    changes in (``changed_at``, ``change_id``) order; repeated deliveries are
-    dropped first because a frame counts rows.
+    Repeated deliveries are dropped first (the running scan counts rows).
+    ``chunks`` (default: the session's shuffle partitions) is the number of
+    ordered pieces the change feed is scanned in; see ``_change_states``.
     """
     distinct = changes.dropDuplicates(["change_id"])
-    order = Window.partitionBy("athlete_id").orderBy("changed_at", "change_id")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_delete = F.col("op") == "delete"
-    staged = distinct.withColumn("_segment", F.sum(is_delete.cast("int")).over(running)).withColumn(
-        "valid_to", F.lead("changed_at").over(order)
-    )
-    segment = Window.partitionBy("athlete_id", "_segment").orderBy("changed_at", "change_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    states = staged.select(
-        "athlete_id",
-        F.col("changed_at").alias("valid_from"),
-        "valid_to",
-        is_delete.alias("_deleted"),
-        *[F.last(F.when(~is_delete, F.col(f)), ignorenulls=True).over(segment).alias(f"_new_{f}") for f in fields],
-    ).where(~F.col("_deleted"))
-    first_change = distinct.groupBy("athlete_id").agg(F.min("changed_at").alias("_first"))
+    if chunks is None:
+        chunks = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    states = _change_states(distinct, fields, chunks)
+    # A minimum is unchanged by repeated deliveries: no dedup needed here.
+    first_change = changes.groupBy("athlete_id").agg(F.min("changed_at").alias("_first"))
 
     before = bio.join(first_change, on="athlete_id", how="left").select(
         *[F.col(c) for c in bio.columns], F.lit(None).cast("timestamp").alias("valid_from"), F.col("_first").alias("valid_to")

@@ -118,3 +118,66 @@ def test_versions_agree_with_merge_at_every_instant(spark, sf):
         at = versions.withColumn("event_time", F.lit(instant).cast("timestamp")).where(as_of_condition()).select(*cols)
         merged = apply_changes(bio, changes, as_of=instant).select(*cols)
         assert sorted(map(_key, at.collect())) == sorted(map(_key, merged.collect())), instant
+
+
+def _model_versions(bio_rows, change_rows):
+    """Stored rows and every state after each upsert, as plain tuples
+    (athlete_id, name, sex, height, weight, valid_from, valid_to)."""
+    by_athlete = {}
+    for c in {c[0]: c for c in change_rows}.values():
+        by_athlete.setdefault(c[1], []).append(c)
+    for cs in by_athlete.values():
+        cs.sort(key=lambda c: (c[3], c[0]))
+    stored = {}
+    for r in bio_rows:
+        stored.setdefault(r[0], []).append(r)
+    out = []
+    for r in bio_rows:
+        cs = by_athlete.get(r[0]) if r[0] is not None else None
+        out.append((*r, None, cs[0][3] if cs else None))
+    for aid, cs in by_athlete.items():
+        for i, c in enumerate(cs):
+            if c[2] == "delete":
+                continue
+            last_del = max((j for j in range(i + 1) if cs[j][2] == "delete"), default=-1)
+            since = [x for x in cs[last_del + 1 : i + 1] if x[2] != "delete"]
+            new = {f: next((x[j] for x in reversed(since) if x[j] is not None), None)
+                   for j, f in ((4, "height"), (5, "weight"), (6, "sex"))}
+            valid_to = cs[i + 1][3] if i + 1 < len(cs) else None
+            for r in stored.get(aid, [(aid, None, None, None, None)]):
+                out.append((aid, r[1], new["sex"] or r[2], new["height"] or r[3], new["weight"] or r[4], c[3], valid_to))
+    return out
+
+
+def _hot_changes(rng, n):
+    """A change feed where athlete 1 holds about half of all changes; some
+    changes share a time, so the change id decides their order."""
+    base = datetime(2026, 7, 1)
+    rows = []
+    for cid in range(1, n + 1):
+        op = "delete" if rng.random() < 0.1 else "upsert"
+
+        def val():
+            return None if op == "delete" or rng.random() < 0.6 else str(rng.randint(150, 200))
+
+        sex = None if op == "delete" else rng.choice([None, None, "Male", "Female"])
+        athlete = 1 if rng.random() < 0.5 else rng.randint(2, 9)
+        rows.append((cid, athlete, op, base + timedelta(minutes=rng.randint(0, n // 2)), val(), val(), sex))
+    rows += rng.sample(rows, k=min(5, len(rows)))
+    rng.shuffle(rows)
+    return rows
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.integers(0, 10_000), st.integers(1, 80), st.sampled_from([1, 3, 7]))
+def test_versions_match_model_with_hot_athlete(spark, seed, n, chunks):
+    from podium.operators.changes import bio_versions
+
+    rng = random.Random(seed)
+    # Athlete 2 has two stored rows, 20 has no changes, one row has no id.
+    bio_rows = [(1, "A", "Male", "180", "80"), (2, "B", None, "170", None), (2, "B2", "Female", None, "60"),
+                (20, "T", "Male", "190", "90"), (None, "N", None, None, None)]
+    rows = _hot_changes(rng, n)
+    got = bio_versions(spark.createDataFrame(bio_rows, BIO), spark.createDataFrame(rows, CHANGES), chunks=chunks)
+    cols = ["athlete_id", "name", "sex", "height", "weight", "valid_from", "valid_to"]
+    assert sorted(map(_key, got.select(*cols).collect())) == sorted(map(_key, _model_versions(bio_rows, rows)))
