@@ -3,7 +3,7 @@
 from podium.operators.averages import AVG_KEYS, avg_stats, stream_avg_stats
 from podium.operators.changes import apply_changes, as_of_condition, bio_versions, current_changes
 from podium.operators.clean import clean_strings, dedup_rows
-from podium.operators.joins import rename_collisions, unmatched
+from podium.operators.joins import asof_join, rename_collisions, unmatched
 from podium.operators.measures import cast_measures, numeric_rows
 from podium.operators.messages import decode_messages, first_deliveries
 from podium.operators.quality import malformed_lines, unknown_codes
@@ -12,6 +12,7 @@ from podium.operators.skew import hot_keys, salt_join_sides
 __all__ = [
     "AVG_KEYS",
     "apply_changes",
+    "asof_join",
     "as_of_condition",
     "avg_stats",
     "bio_versions",

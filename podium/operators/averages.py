@@ -23,7 +23,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.operators.changes import as_of_condition
 from podium.operators.skew import SALT, salt_join_sides
 
 # Group keys of the averages: sport and medal come from the result, sex and
@@ -68,7 +67,6 @@ def stream_avg_stats(
     hot: Sequence | None = None,
     salt_buckets: int = 8,
     spread_by: Sequence[str] = ("partition", "offset"),
-    as_of: str | None = None,
 ) -> DataFrame:
     """Running averages for a message stream joined with a static ``bio``.
 
@@ -77,25 +75,14 @@ def stream_avg_stats(
     revised.  A streaming micro-batch cannot aggregate before the join and has
     no adaptive skew handling, so known ``hot`` ids (see ``hot_keys``) are
     salted over ``salt_buckets`` join partitions, spread by ``spread_by``.
-
-    With ``as_of`` (a time column of ``messages``) ``bio`` holds versions with
-    ``valid_from``/``valid_to`` and each message joins the version valid at its
-    time: an equi-join on the key with a range condition.
+    Joining each message with a biography version valid at its time is done
+    per micro-batch by ``running_asof_averages`` instead.
     """
     stream_side = messages.where(F.col(key).isNotNull())
-    validity = ["valid_from", "valid_to"] if as_of else []
-    static_side = bio.select(key, *bio_dims, *[F.col(m).cast("double").alias(m) for m in measures], *validity)
+    static_side = bio.select(key, *bio_dims, *[F.col(m).cast("double").alias(m) for m in measures])
     join_keys = [key]
     if hot:
         stream_side, static_side = salt_join_sides(stream_side, static_side, key, hot, salt_buckets, spread_by)
         join_keys.append(SALT)
-    if as_of:
-        s, b = stream_side.alias("s"), static_side.alias("b")
-        cond = [F.col(f"s.{k}") == F.col(f"b.{k}") for k in join_keys]
-        cond.append(as_of_condition(f"s.{as_of}", "b.valid_from", "b.valid_to"))
-        joined = s.join(b, on=cond, how="inner").select(
-            *[F.col(f"s.{c}") for c in event_dims], *[F.col(f"b.{c}") for c in (*bio_dims, *measures)]
-        )
-    else:
-        joined = stream_side.join(static_side, on=join_keys, how="inner")
+    joined = stream_side.join(static_side, on=join_keys, how="inner")
     return joined.groupBy(*event_dims, *bio_dims).agg(*[F.avg(m).alias(f"avg_{m}") for m in measures])

@@ -1,6 +1,14 @@
 """Structured Streaming enrichment of result messages and its sinks."""
 
-from podium.streaming.enrich import enrich_stream, hot_athletes, rejects_stream, start_stream, usable_bio
+from podium.streaming.enrich import (
+    enrich_stream,
+    hot_athletes,
+    rejects_stream,
+    running_asof_averages,
+    start_asof_stream,
+    start_stream,
+    usable_bio,
+)
 from podium.streaming.sinks import (
     ConsoleSink,
     JdbcSnapshotSink,
@@ -28,6 +36,8 @@ __all__ = [
     "latest_snapshot",
     "read_latest_snapshot",
     "rejects_stream",
+    "running_asof_averages",
+    "start_asof_stream",
     "start_stream",
     "usable_bio",
 ]

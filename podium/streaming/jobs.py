@@ -16,7 +16,7 @@ from podium.operators.changes import bio_versions
 from podium.session import run_dir
 from podium.sources.layers import read_table
 from podium.sources.topics import read_message_files
-from podium.streaming.enrich import enrich_stream, hot_athletes, rejects_stream, start_stream
+from podium.streaming.enrich import enrich_stream, hot_athletes, rejects_stream, start_asof_stream, start_stream
 from podium.streaming.sinks import (
     LatestTableSink,
     SnapshotLogSink,
@@ -131,7 +131,7 @@ def stream_avg_fresh_bio(spark: SparkSession, folder: str) -> DataFrame:
     was current at its broker time, so later changes do not rewrite what was
     already counted and earlier messages do not see them."""
     root = run_dir(spark, "stream_avg_fresh_bio")
-    bio = bio_versions(read_table(spark, folder, "athlete_bio"), read_table(spark, folder, "bio_changes"))
-    averages = enrich_stream(topic_replay(spark, folder), bio)
-    _run(start_stream(averages, [LatestTableSink(f"{root}/table")], f"{root}/checkpoint", "complete", ONCE))
+    versions = bio_versions(read_table(spark, folder, "athlete_bio"), read_table(spark, folder, "bio_changes"))
+    sinks = [LatestTableSink(f"{root}/table")]
+    _run(start_asof_stream(topic_replay(spark, folder), versions, sinks, f"{root}/checkpoint", f"{root}/state", ONCE))
     return spark.read.parquet(f"{root}/table")

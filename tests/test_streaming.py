@@ -1,5 +1,6 @@
 """Streaming enrichment: micro-batch splits, restart, retried batches, sinks."""
 
+import math
 import uuid
 
 import pytest
@@ -213,3 +214,40 @@ def test_fresh_bio_stream_matches_per_message_replay(spark, data_dir):
     for k, (h, w) in want.items():
         for a, b in zip(got[k], (h, w)):
             assert (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=1e-9), k
+
+
+def test_asof_stream_over_batches_with_retry_equals_one_batch(spark, sf, scratch):
+    """Running totals kept per batch id: three micro-batches, one of them run
+    twice as a retry would, give the averages of one batch over all messages."""
+    from podium.operators.changes import bio_versions
+    from podium.streaming import running_asof_averages, start_asof_stream
+
+    versions = bio_versions(read_table(spark, sf, "athlete_bio"), read_table(spark, sf, "bio_changes"))
+    messages = read_table(spark, sf, "event_messages")
+    whole = running_asof_averages(versions, f"{scratch}/state_one", [LatestTableSink(f"{scratch}/one")])
+    whole(messages, 0)
+
+    parts = messages.randomSplit([1.0, 1.0, 1.0], seed=7)
+    split = running_asof_averages(versions, f"{scratch}/state_split", [LatestTableSink(f"{scratch}/split")])
+    for batch_id, part in ((0, parts[0]), (1, parts[1]), (1, parts[1]), (2, parts[2])):
+        split(part, batch_id)
+
+    cols = [*AVG_KEYS, "avg_height", "avg_weight"]
+    one = sorted(map(tuple, spark.read.parquet(f"{scratch}/one").select(*cols).collect()), key=str)
+    many = sorted(map(tuple, spark.read.parquet(f"{scratch}/split").select(*cols).collect()), key=str)
+    assert len(one) == len(many) > 0
+    for a, b in zip(one, many):
+        assert a[:4] == b[:4]
+        assert all((math.isnan(x) and math.isnan(y)) or math.isclose(x, y, rel_tol=1e-9) for x, y in zip(a[4:], b[4:]))
+
+    # The same through the streaming engine over several staged files.
+    topic = f"{scratch}/topic"
+    _stage(spark, sf, topic, 3)
+    q = start_asof_stream(
+        read_message_files(spark, topic, max_files_per_trigger=1), versions, [LatestTableSink(f"{scratch}/streamed")],
+        f"{scratch}/checkpoint", f"{scratch}/state_streamed", {"availableNow": True},
+    )
+    q.awaitTermination()
+    assert q.exception() is None
+    streamed = sorted(map(tuple, spark.read.parquet(f"{scratch}/streamed").select(*cols).collect()), key=str)
+    assert [r[:4] for r in streamed] == [r[:4] for r in one]
