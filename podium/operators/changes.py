@@ -71,13 +71,23 @@ def apply_changes(
     athletes get the current value of each changed field in every row (fields
     without a current value keep the stored one); athletes with changes but no
     row get a new row with only those fields.  Rows of unchanged athletes and
-    rows with a NULL id pass through.  One full outer join on ``athlete_id``;
-    applying the same changes again gives the same table.
+    rows with a NULL id pass through.  Applying the same changes again gives
+    the same table.
+
+    The stored rows take their changes in a left join, and athletes new to
+    the table come from an anti join against the stored ids.  A full outer
+    join would say the same in one step, but adaptive execution cannot split
+    a skewed key of a full outer join, and its sort-merge form holds all rows
+    of one key in memory: an athlete with a large share of the stored rows
+    would gather in one task.  The left join can be split, and the id list
+    of the anti join is reduced map-side first.
     """
     current = current_changes(changes, as_of, fields).select(
         "athlete_id", F.col("deleted").alias("_deleted"), *[F.col(f).alias(f"_new_{f}") for f in fields]
     )
-    merged = bio.join(current, on="athlete_id", how="full_outer")
+    stored_ids = bio.select("athlete_id").where(F.col("athlete_id").isNotNull()).distinct()
+    added = current.join(stored_ids, on="athlete_id", how="left_anti")
+    merged = bio.join(current, on="athlete_id", how="left").unionByName(added, allowMissingColumns=True)
     keep = F.col("_deleted").isNull() | ~F.col("_deleted")
     out_cols = []
     for c in bio.columns:
