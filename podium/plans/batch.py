@@ -299,7 +299,7 @@ def payload_decode_strict(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.withColumn("rejected", F.col("athlete_id").isNull())
 
 
-def _decoded_json_sql(text: str) -> str:
+def _decoded_json_sql(text: str, keep: tuple[str, ...] = ()) -> str:
     def string_field(name: str) -> str:
         path = f"'$.{name}'"
         return (
@@ -307,15 +307,16 @@ def _decoded_json_sql(text: str) -> str:
             f"WHEN json_type(j, {path}) IN ('OBJECT', 'ARRAY') THEN CAST(json_extract(j, {path}) AS VARCHAR) END"
         )
 
+    extra = "".join(f", {c}" for c in keep)
     return f"""
-SELECT partition, "offset",
+SELECT partition, "offset"{extra},
        CASE WHEN json_type(j, '$.athlete_id') IN ('BIGINT', 'UBIGINT')
             THEN TRY_CAST(json_extract(j, '$.athlete_id') AS BIGINT) END AS athlete_id,
        {string_field('sport')} AS sport, {string_field('medal')} AS medal,
        {string_field('timestamp')} AS event_time_text
-FROM (SELECT partition, "offset",
+FROM (SELECT partition, "offset"{extra},
              CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN CAST(t AS JSON) END AS j
-      FROM (SELECT partition, "offset", {text} AS t FROM event_messages))"""
+      FROM (SELECT partition, "offset"{extra}, {text} AS t FROM event_messages))"""
 
 
 PAYLOAD_DECODE_COMPAT_SQL = _decoded_json_sql(q.decode_compat_sql())
@@ -496,3 +497,49 @@ def bio_history(spark: SparkSession, folder: str) -> DataFrame:
     (``valid_from``/``valid_to``, NULL for open ends), from the stored table
     and the change feed; the table behind as-of joins of messages."""
     return bio_versions(read_table(spark, folder, BIO), read_table(spark, folder, "bio_changes"))
+
+
+# Each state as a running scan per athlete: deletes so far split the changes
+# into segments, and a field's value is its last non-NULL upsert value in the
+# segment so far.
+_HISTORY_SQL = """
+WITH ch AS (SELECT DISTINCT ON (change_id) * FROM bio_changes),
+     seg AS (SELECT *,
+                    sum(CASE WHEN op = 'delete' THEN 1 ELSE 0 END) OVER (
+                      PARTITION BY athlete_id ORDER BY changed_at, change_id
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s,
+                    lead(changed_at) OVER (PARTITION BY athlete_id ORDER BY changed_at, change_id) AS valid_to
+             FROM ch),
+     st AS (SELECT athlete_id, op, changed_at AS valid_from, valid_to,
+                   last_value(CASE WHEN op <> 'delete' THEN height END IGNORE NULLS) OVER w AS nh,
+                   last_value(CASE WHEN op <> 'delete' THEN weight END IGNORE NULLS) OVER w AS nw,
+                   last_value(CASE WHEN op <> 'delete' THEN sex END IGNORE NULLS) OVER w AS ns
+            FROM seg
+            WINDOW w AS (PARTITION BY athlete_id, s ORDER BY changed_at, change_id
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+     firsts AS (SELECT athlete_id, min(changed_at) AS first_at FROM bio_changes GROUP BY athlete_id)
+SELECT b.athlete_id, b.name, b.sex, b.born, b.height, b.weight, b.country, b.country_noc,
+       b.description, b.special_notes, NULL AS valid_from, f.first_at AS valid_to
+FROM athlete_bio b LEFT JOIN firsts f ON b.athlete_id = f.athlete_id
+UNION ALL
+SELECT st.athlete_id, b.name, coalesce(st.ns, b.sex), b.born, coalesce(st.nh, b.height), coalesce(st.nw, b.weight),
+       b.country, b.country_noc, b.description, b.special_notes, st.valid_from, st.valid_to
+FROM st LEFT JOIN athlete_bio b ON st.athlete_id = b.athlete_id
+WHERE st.op <> 'delete'"""
+
+BIO_HISTORY_SQL = _HISTORY_SQL
+
+# Averages of messages joined with the biography state valid at each
+# message's broker time.
+STREAM_AVG_FRESH_BIO_SQL = f"""
+WITH m AS ({_decoded_json_sql(q.decode_compat_sql(), keep=("timestamp",))}),
+     hist AS ({_HISTORY_SQL}),
+     b AS (SELECT athlete_id, sex, country_noc, valid_from, valid_to,
+                  {q.parse_sql('height')} AS h, {q.parse_sql('weight')} AS w
+           FROM hist WHERE height IS NOT NULL AND weight IS NOT NULL)
+SELECT m.sport, m.medal, b.sex, b.country_noc, avg(b.h) AS avg_height, avg(b.w) AS avg_weight
+FROM m JOIN b ON m.athlete_id = b.athlete_id
+  AND (b.valid_from IS NULL OR b.valid_from <= m.timestamp)
+  AND (b.valid_to IS NULL OR m.timestamp < b.valid_to)
+WHERE b.h IS NOT NULL AND b.w IS NOT NULL
+GROUP BY ALL"""

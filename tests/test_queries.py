@@ -29,6 +29,7 @@ WITH_SQL = [
     ("bio_changes_current", batch.BIO_CHANGES_CURRENT_SQL),
     ("bio_merge_changes", batch.BIO_MERGE_CHANGES_SQL),
     ("bio_state_as_of", batch.BIO_STATE_AS_OF_SQL),
+    ("bio_history", batch.BIO_HISTORY_SQL),
 ]
 
 STREAMS = [
@@ -37,6 +38,7 @@ STREAMS = [
     ("stream_avg_upsert", batch.STREAM_AVG_BACKFILL_SQL),
     ("snapshot_log_latest", batch.STREAM_AVG_BACKFILL_SQL),
     ("stream_rejects", batch.STREAM_REJECTS_SQL),
+    ("stream_avg_fresh_bio", batch.STREAM_AVG_FRESH_BIO_SQL),
 ]
 
 
