@@ -19,6 +19,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from podium.operators.skew import ordered_pieces
+
 CHANGED_FIELDS = ("height", "weight", "sex")
 
 
@@ -98,7 +100,7 @@ def apply_changes(
     return merged.where(keep).select(*out_cols)
 
 
-def _change_states(changes: DataFrame, fields: tuple[str, ...], chunks: int) -> DataFrame:
+def _change_states(changes: DataFrame, fields: tuple[str, ...], chunks: int | None) -> DataFrame:
     """The state after every upsert: (athlete_id, valid_from, valid_to, fields).
 
     A state's value of a field is the latest non-NULL value of that field
@@ -122,7 +124,7 @@ def _change_states(changes: DataFrame, fields: tuple[str, ...], chunks: int) ->
     """
     is_delete = F.col("op") == "delete"
     pos = ("changed_at", "change_id")
-    ordered = changes.repartitionByRange(chunks, "athlete_id", *pos).withColumn("_chunk", F.spark_partition_id())
+    ordered = ordered_pieces(changes, ["athlete_id", *pos], chunks)
 
     piece = Window.partitionBy("athlete_id", "_chunk").orderBy(*pos)
     staged = ordered.withColumns(
@@ -203,12 +205,11 @@ def bio_versions(
     changes have one open-ended version.
 
     Repeated deliveries are dropped first (the running scan counts rows).
-    ``chunks`` (default: the session's shuffle partitions) is the number of
-    ordered pieces the change feed is scanned in; see ``_change_states``.
+    ``chunks`` is the number of ordered pieces the change feed is scanned in
+    (default: the session's shuffle partitions, merged when small; see
+    ``ordered_pieces``).
     """
     distinct = changes.dropDuplicates(["change_id"])
-    if chunks is None:
-        chunks = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     states = _change_states(distinct, fields, chunks)
     # A minimum is unchanged by repeated deliveries: no dedup needed here.
     first_change = changes.groupBy("athlete_id").agg(F.min("changed_at").alias("_first"))

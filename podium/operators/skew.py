@@ -52,3 +52,21 @@ def salt_join_sides(
         SALT, F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0))))
     )
     return salted_large, salted_small
+
+
+def ordered_pieces(df: DataFrame, order: Sequence[str], chunks: int | None = None, name: str = "_chunk") -> DataFrame:
+    """``df`` range-partitioned on ``order`` with column ``name`` numbering the
+    pieces in that order: every row of piece ``i`` sorts before every row of
+    piece ``i + 1``.
+
+    Range bounds come from a sample of the rows, so a leading key that holds a
+    large share of them spans many pieces; running scans per key can then
+    work piece by piece and carry state across piece borders.  Without
+    ``chunks`` the session's shuffle partitions are used and adaptive
+    execution may merge adjacent small pieces, which keeps the order, so a
+    small input (a streaming micro-batch) is not cut into thousands of tiny
+    pieces.  Sampled bounds may differ between evaluations: materialize the
+    result once (``checkpoint``) before reading it twice.
+    """
+    ranged = df.repartitionByRange(*order) if chunks is None else df.repartitionByRange(chunks, *order)
+    return ranged.withColumn(name, F.spark_partition_id())

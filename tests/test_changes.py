@@ -169,7 +169,7 @@ def _hot_changes(rng, n):
 
 
 @settings(max_examples=8, deadline=None)
-@given(st.integers(0, 10_000), st.integers(1, 80), st.sampled_from([1, 3, 7]))
+@given(st.integers(0, 10_000), st.integers(1, 80), st.sampled_from([None, 1, 3, 7]))
 def test_versions_match_model_with_hot_athlete(spark, seed, n, chunks):
     from podium.operators.changes import bio_versions
 
