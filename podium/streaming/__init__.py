@@ -17,6 +17,7 @@ from podium.streaming.sinks import (
     TopicArchiveSink,
     TopicSink,
     UpsertTableSink,
+    VersionedTable,
     fan_out,
     latest_snapshot,
     read_latest_snapshot,
@@ -30,6 +31,7 @@ __all__ = [
     "TopicArchiveSink",
     "TopicSink",
     "UpsertTableSink",
+    "VersionedTable",
     "enrich_stream",
     "fan_out",
     "hot_athletes",

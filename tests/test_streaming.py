@@ -251,3 +251,22 @@ def test_asof_stream_over_batches_with_retry_equals_one_batch(spark, sf, scratch
     assert q.exception() is None
     streamed = sorted(map(tuple, spark.read.parquet(f"{scratch}/streamed").select(*cols).collect()), key=str)
     assert [r[:4] for r in streamed] == [r[:4] for r in one]
+
+
+def test_versioned_table_keeps_what_a_retry_needs(spark, scratch):
+    """Versions written earlier in the same run are removed once a newer one
+    exists, except the one a retry of the newest batch rebuilds from; a folder
+    left by an earlier run stays."""
+    import os
+
+    from podium.streaming import UpsertTableSink
+
+    path = f"{scratch}/upsert"
+    spark.createDataFrame([("old", 0)], "k string, n int").write.parquet(f"{path}/v=0")
+    sink = UpsertTableSink(path, ["k"])
+    for batch_id, rows in ((1, [("a", 1)]), (2, [("b", 2)]), (3, [("a", 3)]), (3, [("a", 3)]), (4, [("c", 4)])):
+        sink.write(spark.createDataFrame(rows, "k string, n int"), batch_id)
+    assert sorted(os.listdir(path.removeprefix("file:"))) == ["v=0", "v=3", "v=4"]
+    assert sorted(map(tuple, read_versioned(spark, path).collect())) == [("a", 3), ("b", 2), ("c", 4), ("old", 0)]
+    sink.write(spark.createDataFrame([("c", 5)], "k string, n int"), 4)
+    assert sorted(map(tuple, read_versioned(spark, path).collect())) == [("a", 3), ("b", 2), ("c", 5), ("old", 0)]
