@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from podium.llm.credentials import credential_report
+from podium.llm.decontamination import find_benchmark_passages, hit_words, is_contaminated
+from podium.llm.language_id import learn_languages, predict_language
 from podium.llm.pseudonyms import pseudonymize_documents
+from podium.llm.quality_ranking import learn_quality, quality_score
 from podium.llm.quality_rules import apply_quality_rules
-from podium.llm.tables import read_documents
+from podium.llm.tables import id_bucket, read_documents
 
 PSEUDONYM_KEY = "spark.podium.pseudonymKey"
 
@@ -35,3 +39,42 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
 def linked_credentials(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document, with weak candidates only where their parts co-occur."""
     return credential_report(read_documents(spark, folder))
+
+
+def ranked_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned outside the held-out third."""
+    docs, labels = read_documents(spark, folder), read_documents(spark, folder, "labels")
+    model = learn_quality(docs, labels.where(id_bucket(F.col("doc_id"), 3) != 1))
+    return docs.select(
+        "doc_id",
+        F.coalesce(id_bucket(F.col("doc_id"), 3) == 1, F.lit(False)).alias("held_out"),
+        quality_score(model, F.col("text")).alias("score"),
+    ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which benchmark items occur in which documents, and how much of each is hit."""
+    found = find_benchmark_passages(
+        read_documents(spark, folder).select("doc_id", "text"), read_documents(spark, folder, "benchmark")
+    )
+    return found.select(
+        "doc_id",
+        F.col("hits.n_words").alias("n_words"),
+        hit_words().alias("n_hit"),
+        F.size("hits.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("hits.items", ",").cast("binary"), 256).alias("items_sha256"),
+        is_contaminated().alias("contaminated"),
+        F.col("hits.ranges").alias("passages"),
+    )
+
+
+def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned outside the held-out quarter."""
+    docs = read_documents(spark, folder)
+    fold = id_bucket(F.col("doc_id"), 4)
+    model = learn_languages(docs.where(fold != 2))
+    return docs.select(
+        "doc_id",
+        F.coalesce(fold == 2, F.lit(False)).alias("held_out"),
+        predict_language(spark, model, F.col("text")).alias("found"),
+    ).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
