@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.llm.credentials import credential_report
 from podium.llm.decontamination import find_benchmark_passages, hit_words, is_contaminated
 from podium.llm.language_id import learn_languages, predict_language
+from podium.llm.packing import pack_documents
 from podium.llm.pseudonyms import pseudonymize_documents
 from podium.llm.quality_ranking import learn_quality, quality_score
 from podium.llm.quality_rules import apply_quality_rules
 from podium.llm.tables import id_bucket, read_documents
+from podium.llm.warc import archive_pages, read_archives
+from podium.session import run_dir
 
+TOKEN_RANKS = "byte_bpe_50k.tiktoken"  # in the folder named by TOKENIZER_DIR
 PSEUDONYM_KEY = "spark.podium.pseudonymKey"
 
 
@@ -78,3 +84,26 @@ def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(fold == 2, F.lit(False)).alias("held_out"),
         predict_language(spark, model, F.col("text")).alias("found"),
     ).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives, read them back and describe each record."""
+    pages = read_documents(spark, folder, "pages")
+    manifest = archive_pages(pages, run_dir(spark, "warc"))
+    id_type = pages.schema["page_id"].dataType
+    return read_archives(manifest, payload=False).select(
+        F.col("record_id").cast(id_type).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast(id_type).alias("refers_to"),
+    )
+
+
+def token_ranks() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKEN_RANKS)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every tokenized document lies in the training sequences."""
+    return pack_documents(read_documents(spark, folder), token_ranks(), keep_ids=False).drop("ids")
