@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from podium.llm.credentials import credential_report
 from podium.llm.decontamination import find_benchmark_passages, hit_words, is_contaminated
 from podium.llm.language_id import learn_languages, predict_language
+from podium.llm.near_duplicates import Similarity, link_documents
 from podium.llm.packing import pack_documents
 from podium.llm.pseudonyms import pseudonymize_documents
 from podium.llm.quality_ranking import learn_quality, quality_score
@@ -107,3 +108,8 @@ def token_ranks() -> str:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every tokenized document lies in the training sequences."""
     return pack_documents(read_documents(spark, folder), token_ranks(), keep_ids=False).drop("ids")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are linked by sharing nine tenths of their word triples."""
+    return link_documents(read_documents(spark, folder), words=3, similar=Similarity(90, 100)).drop("text_hash")
