@@ -41,8 +41,9 @@ def load_encoding(ranks_file: str) -> tiktoken.Encoding:
 def tokenize_pieces(docs: DataFrame, ranks_file: str, size: int = 1024, keep_ids: bool = True) -> DataFrame:
     """Each document's ids, with a closing id 0, cut into pieces of ``size`` and a rest.
 
-    A null text counts as empty and gives one piece of one id.  ``ids`` holds
-    little-endian unsigned 32-bit numbers, or null with ``keep_ids=False``.
+    A null text counts as empty and gives one piece of one id.  ``ids`` holds the
+    ids as little-endian unsigned 16-bit numbers (the vocabulary fits), or null
+    with ``keep_ids=False``; ``ids_crc32`` is that of their 32-bit form.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = load_encoding(ranks_file)
@@ -54,11 +55,10 @@ def tokenize_pieces(docs: DataFrame, ranks_file: str, size: int = 1024, keep_ids
                     [*encoding.encode(text or "", allowed_special="all"), DOCUMENT_END], "<u4"
                 )
                 for start in range(0, len(ids), size):
-                    piece = ids[start : start + size].tobytes()
-                    rows.append(
-                        (doc_id, start, len(piece) // 4, zlib.crc32(piece), len(ids), piece if keep_ids else None)
-                    )
-                    held += len(piece) if keep_ids else 100
+                    piece = ids[start : start + size]
+                    stored = piece.astype("<u2").tobytes() if keep_ids else None
+                    rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), stored))
+                    held += 100 + 2 * len(piece) * keep_ids
                 if held > 1 << 25:
                     yield pd.DataFrame(rows, columns=columns)
                     rows, held = [], 0

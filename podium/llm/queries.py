@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from podium.llm.credentials import credential_report
 from podium.llm.decontamination import find_benchmark_passages, hit_words, is_contaminated
 from podium.llm.language_id import learn_languages, predict_language
+from podium.llm.language_model import score_texts
 from podium.llm.near_duplicates import Similarity, link_documents
 from podium.llm.packing import pack_documents
 from podium.llm.pseudonyms import pseudonymize_documents
@@ -113,3 +114,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are linked by sharing nine tenths of their word triples."""
     return link_documents(read_documents(spark, folder), words=3, similar=Similarity(90, 100)).drop("text_hash")
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-probability of every document under a model of nine tenths of them."""
+    docs = read_documents(spark, folder)
+    return score_texts(docs, id_bucket(F.col("doc_id"), 10) != 0, group=F.col("lang"))
