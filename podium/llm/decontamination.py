@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.tables import materialize
+from podium.llm.tables import free_name, materialize
 
 HITS = (
     "struct<n_words:bigint,ranges:array<struct<first:int,last:int,start:int,end:int>>,items:array<string>>"
@@ -129,8 +129,9 @@ def find_benchmark_passages(
     benchmark: DataFrame,
     window: int = 13,
     max_pattern_chars: int = 4_000_000,
+    column: str = "hits",
 ) -> DataFrame:
-    """``docs`` with a column ``hits``: words, hit ranges and the items found.
+    """``docs`` with a column ``hits`` (or another name): words, hit ranges and the items found.
 
     A range gives the hit words (``first``, ``last`` exclusive) and their place
     in the original text (``start``, ``end`` in characters).  Items are listed
@@ -138,20 +139,18 @@ def find_benchmark_passages(
     not listed.  Null texts have no words.  An empty benchmark hits nothing.
     """
     spark = docs.sparkSession
-    if "hits" in docs.columns:
-        raise ValueError("docs already has a column named hits")
     scanned, first = docs, True
     for block in _pattern_blocks(benchmark, window, max_pattern_chars):
         if not first:
             scanned = materialize(scanned, "benchmark-hits")
-        before = F.lit(None).cast(HITS) if first else F.col("hits")
+        before = F.lit(None).cast(HITS) if first else F.col(column)
         scanned = scanned.withColumn(
-            "hits", _scanner(spark.sparkContext.broadcast(block), first)(F.col("text"), before)
+            column, _scanner(spark.sparkContext.broadcast(block), first)(F.col("text"), before)
         )
         first = False
     if first:
         scanned = docs.withColumn(
-            "hits", _scanner(spark.sparkContext.broadcast({}), True)(F.col("text"), F.lit(None).cast(HITS))
+            column, _scanner(spark.sparkContext.broadcast({}), True)(F.col("text"), F.lit(None).cast(HITS))
         )
     return scanned
 
@@ -171,4 +170,5 @@ def is_contaminated(hits: str = "hits") -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the contaminated documents."""
-    return find_benchmark_passages(docs, benchmark).where(~is_contaminated()).drop("hits")
+    hits = free_name(docs, "hits")
+    return find_benchmark_passages(docs, benchmark, column=hits).where(~is_contaminated(hits)).drop(hits)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.llm.components import connected_components
-from podium.llm.tables import materialize
+from podium.llm.tables import free_name, materialize
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _MIX = [np.uint64(m) for m in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E3779B97F4A7C15)]
@@ -284,18 +284,19 @@ def drop_near_duplicates(
     kept = (
         rows.groupBy("component_id")
         .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first"))
-        .select("component_id", F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
+        .select(F.col("component_id").alias("group_id"), F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
     )
     is_kept = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash"))
     judged = (
         rows.groupBy("component_id", "doc_id", "text_hash")
         .agg(F.count("*").alias("copies"))
-        .join(kept, F.col("component_id").eqNullSafe(kept["component_id"]))
+        .join(kept, F.col("component_id").eqNullSafe(F.col("group_id")))
         .select("doc_id", "text_hash", "copies", is_kept.alias("kept"))
     )
     marks = materialize(judged.where("not kept or copies > 1"), "copies")
-    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    same = hashed["doc_id"].eqNullSafe(marks["doc_id"]) & (hashed["_text_hash"] == marks["text_hash"])
+    text_hash = free_name(docs, "text_hash")
+    hashed = docs.withColumn(text_hash, F.xxhash64("text"))
+    same = hashed["doc_id"].eqNullSafe(marks["doc_id"]) & (hashed[text_hash] == marks["text_hash"])
     single = hashed.join(marks, same, "left_anti")
-    repeated = hashed.join(marks.where("kept"), same, "left_semi").dropDuplicates(["doc_id", "_text_hash"])
-    return single.union(repeated).drop("_text_hash")
+    repeated = hashed.join(marks.where("kept"), same, "left_semi").dropDuplicates(["doc_id", text_hash])
+    return single.union(repeated).drop(text_hash)

@@ -36,3 +36,11 @@ def id_bucket(column: Column, buckets: int) -> Column:
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` evaluated once, for use inside other lambdas."""
     return F.transform(F.array(value), body)[0]
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
