@@ -6,15 +6,17 @@ differing n-gram changes one segment only: the number of differing segments is
 a lower bound of the symmetric difference.  Two sets that are similar enough
 differ in at most ``d`` n-grams, where ``d`` follows from their size band; with
 ``d + 1 + spare`` segments at least ``1 + spare`` segments are equal.  Joining on
-equal segments therefore finds every similar pair, and an exact comparison of
-the sets decides.
+equal segments therefore finds every similar pair.  A second sketch of single
+parity bits is compared by Hamming distance, again a lower bound, and an exact
+comparison of the sets decides.
 
 Scale: equal sets are one node.  Segments that hold only common passages are
 equal in many texts; each text leaves out its ``spare`` most crowded segments
-when it looks for partners, which loses nothing, since one more is equal in
-every true partner.  Dense groups are first linked through their most central
-member, and only pairs that are not yet connected are compared after that, so
-a group of copies never produces all its pairs.
+of a size band, which loses nothing: similar texts share at least one more, and
+the least crowded one they share is left out by neither.  Dense groups are
+first linked through their most central member, and only pairs that are not yet
+connected are compared after that, so a group of copies never produces all its
+pairs.
 """
 
 from __future__ import annotations
@@ -33,6 +35,9 @@ from podium.llm.tables import free_name, materialize
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _MIX = [np.uint64(m) for m in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E3779B97F4A7C15)]
+# 64-bit numbers in the bit sketch of a set.
+PARITY_WORDS = 8
+_PARITY = [f"parity_{i}" for i in range(PARITY_WORDS)]
 # Up to this many texts are looked up by a broadcast table of 64-bit hashes; more by a shuffled join.
 BROADCAST_ROWS = 1_000_000
 
@@ -83,19 +88,28 @@ def _spare(difference: int) -> int:
     return 4 + difference // 8
 
 
-def segment_keys(shingles: np.ndarray, similar: Similarity) -> tuple[np.ndarray, int]:
-    """Join keys of a set, for its own size band and the one below, and its spare segments.
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """Each n-gram flips one bit, so differing bits never outnumber differing n-grams."""
+    bits = 64 * PARITY_WORDS
+    flips = np.bincount((_mix(shingles ^ _MIX[1]) % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
+def segment_keys(shingles: np.ndarray, similar: Similarity) -> tuple[np.ndarray, list[int]]:
+    """Join keys of a set, for its own size band and the one below, and the spare segments of each.
 
     A pair of similar sets lies in one band or in two neighbouring ones.  Bands
     in which no difference is allowed need no keys: equal sets are one node.
+    The lowest bit of a key tells even bands from odd ones; the spare segments
+    are listed in that order.
     """
     edges = similar.bands(len(shingles))
-    keys, spare = [np.zeros(0, np.uint64)], 0
+    keys, spare = [np.zeros(0, np.uint64)], [0, 0]
     for band in {len(edges) - 2, max(0, len(edges) - 3)}:
         difference = similar.difference(edges[band + 1] - 1)
         if not difference:
             continue
-        spare = max(spare, _spare(difference))
+        spare[band % 2] = _spare(difference)
         segments = difference + 1 + _spare(difference)
         place = _mix(shingles + np.uint64(band)) % np.uint64(segments)
         order = np.argsort(place, kind="stable")
@@ -103,12 +117,13 @@ def segment_keys(shingles: np.ndarray, similar: Similarity) -> tuple[np.ndarray,
         parity = np.zeros(segments, np.uint64)
         parity[filled.astype(np.int64)] = np.bitwise_xor.reduceat(shingles[order], starts)
         label = np.arange(segments, dtype=np.uint64) + np.uint64(band << 32)
-        keys.append(_mix(parity ^ _mix(label + _MIX[2])))
+        hashed = _mix(parity ^ _mix(label + _MIX[2]))
+        keys.append(hashed & ~np.uint64(1) | np.uint64(band % 2))
     return np.concatenate(keys), spare
 
 
 def sketch(docs: DataFrame, words: int, similar: Similarity) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``node`` (hash of the set), ``n_shingles``, ``spare``, ``keys``.
+    """``doc_id``, ``text_hash``, ``node`` (hash of the set), ``n_shingles``, ``spare``, ``keys``, ``parity``.
 
     ``node`` is null for a text without words.  Within a task only the first text
     of each node carries keys, so many copies add little to the join.
@@ -120,21 +135,25 @@ def sketch(docs: DataFrame, words: int, similar: Similarity) -> DataFrame:
             rows = []
             for doc_id, text_hash, text in batch.itertuples(index=False):
                 shingles = shingle_set(text, words)
-                node, keys, spare = None, None, 0
+                node = keys = spare = parity = None
                 if len(shingles):
                     node = xxhash.xxh64_intdigest(shingles.tobytes()) - (1 << 63)
                     if node not in seen:
                         seen.add(node)
                         found, spare = segment_keys(shingles, similar)
-                        keys = found.view(np.int64)
-                rows.append((doc_id, text_hash, None if node is None else str(node), len(shingles), spare, keys))
-            yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "node", "n_shingles", "spare", "keys"])
+                        keys, parity = found.view(np.int64), parity_bits(shingles)
+                name = None if node is None else str(node)
+                rows.append((doc_id, text_hash, name, len(shingles), spare, keys, parity))
+            columns = ["doc_id", "text_hash", "node", "n_shingles", "spare", "keys", "parity"]
+            yield pd.DataFrame(rows, columns=columns)
 
     # Ids travel as text: pandas would turn numbers with nulls into floats.
     found = docs.select(
         F.col("doc_id").cast("string"), F.xxhash64("text").alias("text_hash"), "text"
     ).mapInPandas(
-        compute, "doc_id string, text_hash long, node string, n_shingles long, spare int, keys array<long>"
+        compute,
+        "doc_id string, text_hash long, node string, n_shingles long,"
+        " spare array<int>, keys array<long>, parity array<long>",
     )
     return found.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType)).withColumn(
         "node", F.col("node").cast("long")
@@ -142,11 +161,16 @@ def sketch(docs: DataFrame, words: int, similar: Similarity) -> DataFrame:
 
 
 def _shared_segments(sketches: DataFrame) -> DataFrame:
-    """``key``, ``node``, ``crowd`` and ``probe`` for segments that are equal in several nodes."""
+    """``key``, ``node`` and its ``central`` weight for equal segments of several nodes.
+
+    Each node's most crowded segments, as many as are spare, are left out.
+    """
     by_key = Window.partitionBy("key")
+    band = F.col("key").bitwiseAND(F.lit(1)).cast("int")
     members = materialize(
         sketches.where("keys is not null")
         .select("node", "spare", F.explode("keys").alias("key"))
+        .select("node", "key", F.get("spare", band).alias("spare"))
         .withColumns({"low": F.min("node").over(by_key), "high": F.max("node").over(by_key)})
         .where("low != high")
         .select("key", "node", "spare")
@@ -154,12 +178,12 @@ def _shared_segments(sketches: DataFrame) -> DataFrame:
         "shared-segments",
     )
     crowds = members.withColumn("crowd", F.count("*").over(by_key))
-    by_node = Window.partitionBy("node").orderBy(F.desc("crowd"), "key")
-    total = F.sum("crowd").over(Window.partitionBy("node"))
+    by_node = Window.partitionBy("node")
+    place = F.row_number().over(Window.partitionBy("node", band).orderBy(F.desc("crowd"), "key"))
     return materialize(
-        crowds.withColumns({"place": F.row_number().over(by_node), "central": total}).select(
-            "key", "node", "central", (F.col("place") > F.col("spare")).alias("probe")
-        ),
+        crowds.withColumns({"place": place, "central": F.sum("crowd").over(by_node)})
+        .where("place > spare")
+        .select("key", "node", "central"),
         "segment-members",
     )
 
@@ -201,11 +225,14 @@ def _verified(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFra
     return materialize(joined.where(linked("left", "right")).select("a", "b"), "similar-pairs")
 
 
-def _unconnected_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
+def _unconnected_pairs(
+    members: DataFrame, components: DataFrame, sketches: DataFrame, similar: Similarity
+) -> DataFrame:
     """Candidate pairs whose ends are in different components so far.
 
     Of each such pair at least one end is outside the segment's largest
-    component, so two members of a large group are never paired.
+    component, so two members of a large group are never paired.  Sizes and bit
+    sketches rule out most pairs as they meet.
     """
     placed = members.join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
@@ -217,22 +244,35 @@ def _unconnected_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("parts"))
         .where("parts > 1")
     )
+    bits = (
+        sketches.where("keys is not null")
+        .groupBy("node")
+        .agg(F.first("n_shingles").alias("size"), F.first("parity").alias("parity"))
+        .select("node", "size", *(F.get("parity", F.lit(i)).alias(name) for i, name in enumerate(_PARITY)))
+    )
     placed = materialize(
-        placed.join(largest, "key").select(
-            "key", "node", "component", "probe", (F.col("component") != F.col("largest")).alias("outside")
-        ),
+        placed.join(largest, "key")
+        .withColumn("outside", F.col("component") != F.col("largest"))
+        .drop("central", "largest", "parts")
+        .join(bits, "node"),
         "unconnected-members",
     )
-    other = placed.select(
-        "key", F.col("node").alias("b"), F.col("component").alias("b_component"), F.col("outside").alias("b_outside")
+    other = placed.select("key", *(F.col(c).alias(f"b_{c}") for c in placed.columns if c != "key"))
+    apart = sum(
+        (F.bit_count(F.col(name).bitwiseXOR(F.col(f"b_{name}"))) for name in _PARITY[1:]),
+        F.bit_count(F.col(_PARITY[0]).bitwiseXOR(F.col(f"b_{_PARITY[0]}"))),
+    )
+    sizes, slack = F.col("size") + F.col("b_size"), similar.bottom - similar.top
+    possible = (
+        (F.col("component") != F.col("b_component"))
+        & (~F.col("b_outside") | (F.col("node") < F.col("b_node")))
+        & (similar.bottom * F.least("size", "b_size") >= similar.top * F.greatest("size", "b_size"))
+        & (apart * (similar.bottom + similar.top) <= sizes * slack)
     )
-    probes = placed.where("probe").withColumnRenamed("node", "a")
-    outside = probes.where("outside").join(other, "key")
-    inside = probes.where("not outside").join(other.where("b_outside"), "key")
     return (
-        outside.union(inside)
-        .where("component != b_component")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        placed.where("outside")
+        .join(other, (placed["key"] == other["key"]) & possible)
+        .select(F.least("node", "b_node").alias("a"), F.greatest("node", "b_node").alias("b"))
     )
 
 
@@ -246,12 +286,13 @@ def link_documents(docs: DataFrame, words: int = 5, similar: Similarity = Simila
     sketches = materialize(sketch(docs, words, similar), "sketches")
     members = _shared_segments(sketches)
     central = members.groupBy("key").agg(F.max(F.struct("central", "node"))["node"].alias("hub"))
-    sets = _sets(docs, sketches, _searched(members), words)
-    to_hub = members.where("probe").join(central, "key").where("node != hub").select(
+    sets = _sets(docs, sketches, members.select("node").distinct(), words)
+    to_hub = members.join(central, "key").where("node != hub").select(
         F.col("hub").alias("a"), F.col("node").alias("b")
     )
     links = _verified(to_hub, sets, similar)
-    rest = _verified(_unconnected_pairs(members, connected_components(links)), sets, similar)
+    apart = _unconnected_pairs(members, connected_components(links), sketches, similar)
+    rest = _verified(apart, sets, similar)
     components = connected_components(links.union(rest))
 
     # Smallest id per node first: copies collapse before anything is joined.
@@ -267,11 +308,6 @@ def link_documents(docs: DataFrame, words: int = 5, similar: Similarity = Simila
     )
 
 
-def _searched(members: DataFrame) -> DataFrame:
-    """Nodes in segments where at least one node looks for partners."""
-    return members.join(members.where("probe").select("key").distinct(), "key", "left_semi").select("node").distinct()
-
-
 def drop_near_duplicates(
     docs: DataFrame, words: int = 5, similar: Similarity = Similarity(80, 100)
 ) -> DataFrame:
