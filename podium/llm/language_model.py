@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 from podium.llm import spelling
 from podium.llm.tables import materialize
 
-FREQUENT = 1 << 19
+FREQUENT = 1 << 18
 MODEL_TASKS = 64
 MAX_GROUPS = 8
 _SHARDS = 64
+_WORDS_AT_ONCE = 1 << 17
 # How strongly the model counts against the document's own words so far.
 STRENGTHS = (500.0, 30_000.0)
 # Share of a group's own word counts in its predictor; the rest is from all texts.
@@ -67,18 +68,23 @@ def count_words(docs: DataFrame, groups: int) -> DataFrame:
 
 
 def learn_spelling(words: DataFrame) -> spelling.Speller:
-    """Fit the bit predictors and their weights on all known words.
+    """Fit the bit predictors and their weights on the rarest known words.
 
-    At most ``MODEL_TASKS`` tasks read the words, and each returns tables of a
-    fixed size, so what is added up does not depend on the corpus.
+    New words look like words seen once, so those teach the predictors; the
+    weights are learned online from words seen twice, which the predictors have
+    not met.  At most ``MODEL_TASKS`` tasks read the words, and each returns
+    tables of a fixed size, so what is added up does not depend on the corpus.
     """
     spark = words.sparkSession
-    known = words.where("n > 0").select("word").coalesce(MODEL_TASKS)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = spelling.empty_counts()
+        counts, waiting = spelling.empty_counts(), []
         for batch in batches:
-            spelling.count_bits(list(batch["word"]), counts)
+            waiting += list(batch["word"])
+            if len(waiting) >= 1 << 16:
+                spelling.count_bits(waiting, counts)
+                waiting = []
+        spelling.count_bits(waiting, counts)
         for shard, part in enumerate(np.split(counts.reshape(-1), _SHARDS)):
             yield pd.DataFrame({"shard": [shard], "counts": [part.tobytes()]})
 
@@ -87,12 +93,14 @@ def learn_spelling(words: DataFrame) -> spelling.Speller:
         return pd.DataFrame({"shard": rows["shard"][:1], "counts": [total.astype(np.int32).tobytes()]})
 
     schema = "shard int, counts binary"
-    shards = known.mapInPandas(count, schema).groupBy("shard").applyInPandas(add, schema).collect()
+    once = words.where("n = 1").select("word").coalesce(MODEL_TASKS)
+    shards = once.mapInPandas(count, schema).groupBy("shard").applyInPandas(add, schema).collect()
     counts = spelling.empty_counts()
     if shards:
         parts = [np.frombuffer(row["counts"], np.int32) for row in sorted(shards, key=lambda row: row["shard"])]
         counts = np.concatenate(parts).reshape(counts.shape)
-    shared = spark.sparkContext.broadcast(counts)
+    odds = spelling.log_odds(counts)
+    shared = spark.sparkContext.broadcast(odds)
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         weights, seen = spelling.start_weights(), 0
@@ -101,28 +109,42 @@ def learn_spelling(words: DataFrame) -> spelling.Speller:
             seen += len(batch)
         yield pd.DataFrame({"seen": [seen], "weights": [weights.reshape(-1)]})
 
-    learned = [row for row in known.mapInPandas(learn, "seen long, weights array<double>").collect() if row["seen"]]
+    twice = words.where("n = 2").select("word").coalesce(MODEL_TASKS)
+    learned = [row for row in twice.mapInPandas(learn, "seen long, weights array<double>").collect() if row["seen"]]
     weights = spelling.start_weights()
     if learned:
         mean = np.average([r["weights"] for r in learned], axis=0, weights=[r["seen"] for r in learned])
         weights = mean.reshape(weights.shape)
-    return spelling.Speller.of(counts, weights)
+    return spelling.Speller(odds, weights)
+
+
+def _most_frequent(words: DataFrame) -> DataFrame:
+    """The words of the highest counts, at most ``FREQUENT`` of them."""
+    level = F.floor(F.log2("n") * 8)
+    sizes = words.where("n > 0").groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
+    lowest, held = float("inf"), 0
+    for row in sizes:
+        held += row["count"]
+        if held > FREQUENT:
+            break
+        lowest = row["level"]
+    return words.where((F.col("n") > 0) & (level >= F.lit(lowest)))
 
 
 def _log_rising(start: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """log(start * (start + 1) * ... ), ``steps`` factors each."""
-    out = np.zeros(len(start))
+    """log(start * (start + 1) * ... ), ``steps`` factors in each row."""
+    out = np.zeros(start.shape)
     for i in range(16):
-        more = steps > i
-        if not more.any():
+        more = np.flatnonzero(steps > i)
+        if not len(more):
             return out
         out[more] += np.log(start[more] + i)
-    more = steps > 16
+    more = np.flatnonzero(steps > 16)
 
     def stirling(x: np.ndarray) -> np.ndarray:
         return (x - 0.5) * np.log(x) - x + 1 / (12 * x)
 
-    out[more] += stirling(start[more] + steps[more]) - stirling(start[more] + 16)
+    out[more] += stirling(start[more] + steps[more, None]) - stirling(start[more] + 16)
     return out
 
 
@@ -131,15 +153,15 @@ class _Sums:
 
     def __init__(self, total: int, distinct: int, groups: int):
         self.total, self.distinct = total, distinct
-        self.experts = [(group, strength) for group in range(groups) for strength in STRENGTHS]
-        self.names = ["n_known", "base_sum", *(f"expert_{i}" for i in range(len(self.experts)))]
+        self.strengths = np.repeat(STRENGTHS, groups)  # one predictor per strength and group
+        self.names = ["n_known", "base_sum", *(f"expert_{i}" for i in range(len(self.strengths)))]
         self.fields = [f"{name} double" for name in self.names]
 
     def of(self, times: np.ndarray, n: np.ndarray, chances: np.ndarray) -> np.ndarray:
         """One row per word; ``chances`` has a column per group."""
         base = times * np.log10((n + 0.1) / (self.total + 0.1 * (self.distinct + 1)))
-        experts = (_log_rising(strength * chances[:, group], times) for group, strength in self.experts)
-        return np.stack([times * (n > 0), base, *experts], axis=1)
+        experts = _log_rising(np.tile(chances, len(STRENGTHS)) * self.strengths, times)
+        return np.column_stack([times * (n > 0), base, experts])
 
 
 def _numbered_groups(docs: DataFrame, learn: Column, group: Column) -> tuple[Column, int]:
@@ -174,62 +196,83 @@ def score_texts(docs: DataFrame, learn: Column, group: Column | None = None) ->
     # Share of words seen once: the chance that the next word is new (Good and Turing).
     new_word = min(0.99, max(once, 1) / max(total, 1))
 
-    @F.pandas_udf("array<double>")
-    def chances(words: pd.Series, *n: pd.Series) -> pd.Series:
+    chance = [f"chance_{i}" for i in range(groups)]
+
+    @F.pandas_udf(f"struct<{','.join(f'{name}:double' for name in chance)}>")
+    def chances(words: pd.Series, *n: pd.Series) -> pd.DataFrame:
         spelled = new_word * np.exp(speller.value.log_probability(list(words)))
         overall = sum(part.to_numpy() for part in n) / max(total, 1)
         each = [
-            np.where(size > 0, OWN_SHARE * part.to_numpy() / max(size, 1) + (1 - OWN_SHARE) * overall, overall)
+            OWN_SHARE * part.to_numpy() / size + (1 - OWN_SHARE) * overall if size else overall
             for part, size in zip(n, own_totals, strict=True)
         ]
         mixed = [np.maximum((1 - new_word) * part + spelled, 1e-300) for part in each]
-        return pd.Series(list(np.stack(mixed, axis=1)))
+        return pd.DataFrame(dict(zip(chance, mixed, strict=True)))
 
     per_group = [f"n_{i}" for i in range(groups)]
     words = materialize(
-        counts.select("word", "n", chances("word", *per_group).alias("chances")), "word-chances"
-    )
-    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
-    frequent = spark.sparkContext.broadcast(
-        (list(top["word"]), top["n"].to_numpy(), np.array(top["chances"].tolist()).reshape(-1, groups))
+        counts.select("word", "n", chances("word", *per_group).alias("c")).select("word", "n", "c.*"), "word-chances"
     )
+    top = _most_frequent(words).toPandas()
     sums = _Sums(total, distinct, groups)
+    n, table = top["n"].to_numpy(), top[chance].to_numpy()
+    # What each word adds when it occurs once; the last row, of zeros, stands for all other words.
+    single = np.vstack([sums.of(np.ones(len(top), np.int64), n, table), np.zeros(len(sums.names))])
+    frequent = spark.sparkContext.broadcast((list(top["word"]), n, table, single))
+
+    facts = ["doc_id", "held_out", "n_tokens", "n_bytes", "rare", "rare_times"]
+
+    def summed(rows: list[tuple], at: list[np.ndarray], times: list[np.ndarray]) -> pd.DataFrame:
+        """The texts ``rows`` with the sums over their frequent words, all looked up at once."""
+        _, n, chances, single = frequent.value
+        starts = np.cumsum([0, *map(len, at[:-1])])
+        at, times = np.concatenate(at), np.concatenate(times)
+        added = single[at]
+        more = np.flatnonzero((times > 1) & (at < len(n)))
+        added[more] = sums.of(times[more], n[at[more]], chances[at[more]])
+        whole = dict(zip(sums.names, np.add.reduceat(added, starts).T, strict=True))
+        return pd.DataFrame(rows, columns=facts).assign(**whole)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        common, n, chances = frequent.value
-        place = {word: i for i, word in enumerate(common)}
+        place = {word: i for i, word in enumerate(frequent.value[0])}
+        others = len(place)
         for batch in batches:
-            rows = []
+            rows, places, counts, waiting = [], [], [], 0
             for doc_id, held_out, text in batch.itertuples(index=False):
                 found = tokens(text)
                 times = Counter(found)
-                at = np.fromiter((place.get(w, -1) for w in times), np.int64, len(times))
+                at = np.fromiter((place.get(w, others) for w in times), np.int64, len(times))
                 count = np.fromiter(times.values(), np.int64, len(times))
-                near = at >= 0
-                added = sums.of(count[near], n[at[near]], chances[at[near]]).sum(axis=0)
-                rare = [{"word": w, "times": c} for w, c, a in zip(times, count, at, strict=True) if a < 0]
-                rows.append((doc_id, held_out, len(found), sum(map(len, found)) + len(found), *added, rare))
-            yield pd.DataFrame(rows, columns=["doc_id", "held_out", "n_tokens", "n_bytes", *sums.names, "rare"])
+                rare = [w for w in times if w not in place]
+                rows.append((doc_id, held_out, len(found), sum(map(len, found)) + len(found), rare, count[at == others]))
+                places.append(at)
+                counts.append(count)
+                waiting += len(at)
+                if waiting >= _WORDS_AT_ONCE:
+                    yield summed(rows, places, counts)
+                    rows, places, counts, waiting = [], [], [], 0
+            if rows:
+                yield summed(rows, places, counts)
 
     # Ids travel as text: pandas would turn numbers with nulls into floats.
-    schema = ["doc_id string", "held_out boolean", "n_tokens long", "n_bytes long", *sums.fields]
+    schema = ["doc_id string", "held_out boolean", "n_tokens long", "n_bytes long"]
+    schema += ["rare array<binary>", "rare_times array<long>", *sums.fields]
     held_out = F.coalesce(~learn, F.lit(False)).alias("held_out")
     texts = materialize(
         docs.select(F.col("doc_id").cast("string"), held_out, "text")
-        .mapInPandas(read, ", ".join([*schema, "rare array<struct<word:binary,times:long>>"]))
+        .mapInPandas(read, ", ".join(schema))
         .withColumn("row", F.monotonically_increasing_id()),
         "text-words",
     )
 
     @F.pandas_udf(f"struct<{','.join(field.replace(' ', ':') for field in sums.fields)}>")
-    def add(times: pd.Series, n: pd.Series, chances: pd.Series) -> pd.DataFrame:
-        table = np.array(chances.tolist()).reshape(-1, groups)
-        return pd.DataFrame(sums.of(times.to_numpy(), n.to_numpy(), table), columns=sums.names)
+    def add(times: pd.Series, n: pd.Series, *chances: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(sums.of(times.to_numpy(), n.to_numpy(), np.column_stack(chances)), columns=sums.names)
 
     rare = (
-        texts.select("row", F.inline("rare"))
+        texts.select("row", F.inline(F.arrays_zip(F.col("rare").alias("word"), F.col("rare_times").alias("times"))))
         .join(words, "word")
-        .select("row", add("times", "n", "chances").alias("s"))
+        .select("row", add("times", "n", *chance).alias("s"))
         .groupBy("row")
         .agg(*(F.sum(f"s.{name}").alias(f"rare_{name}") for name in sums.names))
     )
@@ -240,8 +283,8 @@ def score_texts(docs: DataFrame, learn: Column, group: Column | None = None) ->
     def combined(length: pd.Series, *parts: pd.Series) -> pd.Series:
         """The average of the experts' probabilities, as a logarithm."""
         each = [
-            part.to_numpy() - _log_rising(np.full(len(length), strength), length.to_numpy())
-            for part, (_, strength) in zip(parts, sums.experts, strict=True)
+            part.to_numpy() - _log_rising(np.full((len(length), 1), strength), length.to_numpy())[:, 0]
+            for part, strength in zip(parts, sums.strengths, strict=True)
         ]
         return pd.Series((np.logaddexp.reduce(each) - np.log(len(each))) / np.log(10))
 

@@ -60,9 +60,9 @@ def count_bits(words: list[bytes], counts: np.ndarray) -> None:
     """Add the bits of ``words`` to ``counts`` (predictor, slot and bit)."""
     for first in range(0, len(words), _BLOCK):
         data, place, _ = _spelled(words[first : first + _BLOCK])
-        for _, bits, slots in _decisions(data, place):
-            for table, slot in zip(counts, slots, strict=True):
-                np.add.at(table, slot * 2 + bits, 1)
+        cells = [[slot * 2 + bits for slot in slots] for _, bits, slots in _decisions(data, place)]
+        for table, parts in zip(counts, zip(*cells, strict=True), strict=True):
+            table += np.bincount(np.concatenate(parts), minlength=len(table)).astype(np.int32)
 
 
 def empty_counts() -> np.ndarray:
@@ -73,52 +73,47 @@ def start_weights() -> np.ndarray:
     return np.full((GATES, len(ORDERS)), 1 / len(ORDERS))
 
 
-def learn_weights(words: list[bytes], counts: np.ndarray, weights: np.ndarray, rate: float = 0.02) -> None:
+def learn_weights(words: list[bytes], odds: np.ndarray, weights: np.ndarray, rate: float = 0.02) -> None:
     """Online steps of logistic loss on ``words``, a few hundred words at a time.
 
-    Each word is left out of its own counts, as an unseen word would be.
+    ``odds`` come from other words, so the weights suit words that are new.
     """
     for first in range(0, len(words), 500):
         data, place, _ = _spelled(words[first : first + 500])
         late = np.minimum(place, 3)
         for i, bits, slots in _decisions(data, place):
-            ones = bits.astype(np.float64)
-            odds = np.stack(
-                [
-                    np.log((t[s * 2 + 1] - ones + _PRIOR) / (t[s * 2] - 1 + ones + _PRIOR))
-                    for t, s in zip(counts, slots, strict=True)
-                ],
-                axis=1,
-            )
+            stated = np.stack([table[slot] for table, slot in zip(odds, slots, strict=True)], axis=1)
             gate = i * 4 + late
-            chance = 1 / (1 + np.exp(-np.einsum("ij,ij->i", odds, weights[gate])))
-            pull = odds * (ones - chance)[:, None]
+            chance = 1 / (1 + np.exp(-np.einsum("ij,ij->i", stated, weights[gate])))
+            pull = stated * (bits - chance)[:, None]
             for g in range(i * 4, i * 4 + 4):
                 if (chosen := gate == g).any():
                     weights[g] += rate * pull[chosen].mean(axis=0)
 
 
+def log_odds(counts: np.ndarray) -> np.ndarray:
+    """What each predictor says in each slot: the log-odds of a 1."""
+    pairs = counts.reshape(len(ORDERS), -1, 2) + _PRIOR
+    return np.log(pairs[..., 1] / pairs[..., 0]).astype(np.float32)
+
+
 @dataclass(frozen=True)
 class Speller:
-    odds: np.ndarray  # log-odds per predictor and slot
+    odds: np.ndarray
     weights: np.ndarray
 
-    @classmethod
-    def of(cls, counts: np.ndarray, weights: np.ndarray) -> Speller:
-        pairs = counts.reshape(len(ORDERS), -1, 2) + _PRIOR
-        return cls(np.log(pairs[..., 1] / pairs[..., 0]).astype(np.float32), weights.astype(np.float32))
-
     def log_probability(self, words: list[bytes]) -> np.ndarray:
         """Natural logarithm of each word's probability; all words together have at most 1."""
         out = []
         for first in range(0, len(words), _BLOCK):
             data, place, starts = _spelled(words[first : first + _BLOCK])
-            late, total = np.minimum(place, 3), np.zeros(len(data))
+            # The product of eight chances of at least e**-30 each is no smaller than a double can be.
+            late, odds_against = np.minimum(place, 3), np.ones(len(data))
             for i, bits, slots in _decisions(data, place):
                 mixed = np.zeros(len(data), np.float32)
-                weights = self.weights[i * 4 + late]
+                weights = self.weights[i * 4 + late].astype(np.float32)
                 for k, slot in enumerate(slots):
                     mixed += self.odds[k][slot] * weights[:, k]
-                total -= np.logaddexp(0, np.where(bits == 1, -mixed, mixed))
-            out.append(np.add.reduceat(total, starts))
+                odds_against *= 1 + np.exp(np.minimum(np.where(bits == 1, -mixed, mixed), 30))
+            out.append(-np.add.reduceat(np.log(odds_against), starts))
         return np.concatenate(out) if out else np.zeros(0)
