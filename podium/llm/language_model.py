@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from podium.llm import spelling
 from podium.llm.tables import materialize
 
-FREQUENT = 1 << 18
+FREQUENT = 1 << 19
 MODEL_TASKS = 64
 MAX_GROUPS = 8
 _SHARDS = 64
