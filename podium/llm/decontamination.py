@@ -93,7 +93,7 @@ def _scan(text: str | None, automaton, before: dict | None) -> dict:
     ranges = [(r["first"], r["last"]) for r in before["ranges"]] if before else []
     items = set(before["items"]) if before else set()
     normal = b" " + b" ".join(words) + b" "
-    matches = list(automaton.iter(normal.decode("latin-1"))) if words else []
+    matches = list(automaton.iter(normal.decode("latin-1"))) if words and len(automaton) else []
     if matches:
         spaces = np.flatnonzero(np.frombuffer(normal, np.uint8) == 32)
         ends = np.searchsorted(spaces, [end for end, _ in matches])
