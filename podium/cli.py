@@ -40,6 +40,8 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--decode-mode", choices=("compat", "strict"), default="compat")
     s.add_argument("--finite-only", action="store_true")
     s.add_argument("--table-mode", choices=("append", "latest"), default="append")
+    s.add_argument("--reset", action="store_true", help="drop earlier progress and replay the topic from its start")
+    s.add_argument("--console", action="store_true", help="also print every micro-batch's averages")
     return p
 
 
@@ -48,14 +50,17 @@ def _stream(spark, args) -> None:
     from podium.sources.jdbc import read_jdbc_ranges
     from podium.sources.topics import read_kafka_stream
     from podium.streaming import JdbcSnapshotSink, TopicSink, enrich_stream, start_stream
+    from podium.streaming.checkpoints import checkpoint_run
+    from podium.streaming.sinks import ConsoleSink
 
     kafka, db = KafkaConfig.from_env(), JdbcConfig.mysql_from_env()
     messages = read_kafka_stream(spark, kafka, max_offsets_per_trigger=args.max_offsets_per_trigger)
     bio = read_jdbc_ranges(spark, db, args.bio_table, "athlete_id", num_partitions=args.bio_partitions)
+    sinks = [TopicSink(kafka), JdbcSnapshotSink(db, db.table(kafka.output_name), args.table_mode)]
     query = start_stream(
         enrich_stream(messages, bio, args.decode_mode, args.finite_only),
-        [TopicSink(kafka), JdbcSnapshotSink(db, db.table(kafka.output_name), args.table_mode)],
-        args.checkpoint,
+        sinks + [ConsoleSink()] * args.console,
+        checkpoint_run(spark, args.checkpoint, args.reset),
         trigger={"processingTime": f"{args.trigger_seconds} seconds"},
         query_name="athlete_enrichment",
     )

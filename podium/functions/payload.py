@@ -15,9 +15,10 @@ A message value is UTF-8 JSON text holding ``athlete_id``, ``sport``,
     literal and its content used; then it is parsed as a JSON object with
     escapes keeping their meaning.
 
-Both use ``from_json`` with a fixed schema: missing or wrong-typed fields are
-NULL, key names are case-sensitive, a string field holding an object gives
-its JSON text and non-object payloads give NULL in every field.
+Both read a fixed set of fields: missing or wrong-typed fields are NULL (a
+number is no text), key names are case-sensitive, a text field holding an
+object or array gives its JSON text, and payloads that are not one JSON object
+from end to end give NULL in every field.
 """
 
 from __future__ import annotations
@@ -47,7 +48,32 @@ def decode_payload(value: Column | str, mode: str = "compat") -> Column:
         # parser do the unescaping; an invalid literal gives NULL.
         literal = F.get_json_object(F.concat(F.lit('{"v":'), v, F.lit("}")), "$.v")
         text = F.when(v.startswith('"'), literal).otherwise(v)
-    return F.from_json(text, MESSAGE_FIELDS)
+    return _message(text)
+
+
+def _message(text: Column) -> Column:
+    """The fields of ``text`` if all of it is one JSON object.
+
+    Read as the only element of an array, text behind the object is an error.
+    """
+    kinds = MESSAGE_FIELDS.replace("string", "variant")
+    read = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{kinds.replace(' ', ':').replace(',:', ',')}>>",
+                       {"allowSingleQuotes": "false"})
+
+    def text_field(message: Column, name: str) -> Column:
+        kind = F.schema_of_variant(message[name])
+        return F.when(kind == "STRING", F.try_variant_get(message[name], "$", "string")).when(
+            kind.rlike("^(OBJECT|ARRAY)"), F.get_json_object(text, f"$.{name}")
+        )
+
+    found = F.transform(
+        read,
+        lambda m: F.struct(
+            m["athlete_id"].alias("athlete_id"),
+            *(text_field(m, name).alias(name) for name in ("sport", "medal", "timestamp")),
+        ),
+    )
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
 
 
 def encode_rows(df: DataFrame) -> DataFrame:

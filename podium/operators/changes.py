@@ -19,6 +19,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from podium.functions.times import instant
 from podium.operators.skew import ordered_pieces
 
 CHANGED_FIELDS = ("height", "weight", "sex")
@@ -40,7 +41,7 @@ def current_changes(
     ``as_of`` keeps only changes with ``changed_at`` at or before that instant.
     """
     if as_of is not None:
-        bound = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
+        bound = instant(as_of)
         changes = changes.where(F.col("changed_at") <= bound)
     pos = _position()
     is_delete = F.col("op") == "delete"

@@ -10,11 +10,12 @@ over the tables registered as views under their names; tests compare both.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podium.functions.times import instant
 from podium.functions.payload import encode_rows
 from podium.operators.averages import avg_stats
 from podium.operators.changes import apply_changes, bio_versions, current_changes
@@ -52,21 +53,15 @@ BIO_CSV_SCHEMA = [
 ]
 
 # Instant at which biography state is reconstructed by default.
-DEFAULT_AS_OF = datetime(2026, 8, 1)
-
-
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A source table whose rows next go through row-wise work (cleaning,
-    parsing, decoding), spread over all cores if stored in too few splits."""
-    return read_table(spark, folder, name, spread=True)
+DEFAULT_AS_OF = datetime(2026, 8, 1, tzinfo=UTC)
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return _table(spark, folder, "landing_lines")
+    return read_table(spark, folder, "landing_lines")
 
 
 def _silver(spark: SparkSession, folder: str, table: str, null_literal: str | None = "None") -> DataFrame:
-    return silver_frame(_table(spark, folder, table), null_literal)
+    return silver_frame(read_table(spark, folder, table), null_literal)
 
 
 # --- landing -> bronze ------------------------------------------------------
@@ -112,7 +107,7 @@ WHERE d.line_no > 0 AND d.n <> h.n"""
 
 def _silver_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     root = run_dir(spark, f"{table}_to_silver")
-    to_silver(spark, root, tables=(table,), source=lambda t: _table(spark, folder, t))
+    to_silver(spark, root, tables=(table,), source=lambda t: read_table(spark, folder, t))
     return read_layer(spark, root, "silver", table)
 
 
@@ -132,7 +127,7 @@ BRONZE_RESULTS_TO_SILVER_SQL = q.silver_sql("athlete_event_results", q.RESULT_CO
 
 def _gold(spark: SparkSession, folder: str, name: str, null_literal: str | None, as_of: datetime | None) -> DataFrame:
     root = run_dir(spark, name)
-    to_silver(spark, root, null_literal=null_literal, source=lambda t: _table(spark, folder, t))
+    to_silver(spark, root, null_literal=null_literal, source=lambda t: read_table(spark, folder, t))
     to_gold(spark, root, as_of)
     return read_layer(spark, root, "gold", GOLD_TABLE)
 
@@ -161,7 +156,7 @@ def medallion_from_landing(spark: SparkSession, folder: str, as_of: datetime | N
 def silver_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows in and out of silver cleaning and dedup per table, observed during the write."""
     root = run_dir(spark, "silver_row_counts")
-    counts = to_silver(spark, root, source=lambda t: _table(spark, folder, t))
+    counts = to_silver(spark, root, source=lambda t: read_table(spark, folder, t))
     return spark.createDataFrame(
         [(c.table_name, c.rows_in, c.rows_out, c.removed) for c in counts],
         "table_name string, rows_in bigint, rows_out bigint, removed bigint",
@@ -212,7 +207,7 @@ FROM r JOIN b ON r.athlete_id = b.athlete_id"""
 
 def clean_text_keep_null(spark: SparkSession, folder: str) -> DataFrame:
     """Every text column of the biographies cleaned, NULL left NULL, no dedup."""
-    return clean_strings(_table(spark, folder, BIO), null_literal=None)
+    return clean_strings(read_table(spark, folder, BIO), null_literal=None)
 
 
 CLEAN_TEXT_KEEP_NULL_SQL = "SELECT " + ", ".join(
@@ -230,7 +225,7 @@ DEDUP_FULL_ROWS_RESULTS_SQL = "SELECT DISTINCT * FROM athlete_event_results"
 
 def measure_filter_bio(spark: SparkSession, folder: str) -> DataFrame:
     """Raw biographies whose height and weight are present and parse as numbers."""
-    return numeric_rows(_table(spark, folder, BIO))
+    return numeric_rows(read_table(spark, folder, BIO))
 
 
 MEASURE_FILTER_BIO_SQL = f"""
@@ -241,7 +236,7 @@ WHERE height IS NOT NULL AND weight IS NOT NULL
 
 def measure_filter_finite(spark: SparkSession, folder: str) -> DataFrame:
     """Raw biographies whose height and weight parse as finite numbers, with the values."""
-    rows = numeric_rows(_table(spark, folder, BIO), finite_only=True, value_suffix="_value")
+    rows = numeric_rows(read_table(spark, folder, BIO), finite_only=True, value_suffix="_value")
     return rows.select("athlete_id", "sex", "country_noc", "height", "weight", "height_value", "weight_value")
 
 
@@ -253,7 +248,7 @@ WHERE isfinite(h) AND isfinite(w)"""
 
 def cast_measures_float(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned height and weight text as 32-bit floats; unparsable text NULL."""
-    bio = _table(spark, folder, BIO).select("athlete_id", "height", "weight")
+    bio = read_table(spark, folder, BIO).select("athlete_id", "height", "weight")
     return cast_measures(clean_strings(bio, columns=["height", "weight"]))
 
 
@@ -265,7 +260,7 @@ FROM athlete_bio"""
 
 def bio_unknown_country(spark: SparkSession, folder: str) -> DataFrame:
     """Biographies whose country code is NULL or not exactly a listed code."""
-    bio = _table(spark, folder, BIO).select("athlete_id", "name", "country_noc")
+    bio = read_table(spark, folder, BIO).select("athlete_id", "name", "country_noc")
     return unknown_codes(bio, read_table(spark, folder, "country_codes")).select("athlete_id", "name", "country_noc")
 
 
@@ -276,7 +271,7 @@ WHERE country_noc IS NULL OR country_noc NOT IN (SELECT noc FROM country_codes W
 
 def payload_encode_results(spark: SparkSession, folder: str) -> DataFrame:
     """Event results as outgoing messages: NULL key, each row as one JSON object."""
-    return encode_rows(_table(spark, folder, RESULTS))
+    return encode_rows(read_table(spark, folder, RESULTS))
 
 
 def payload_encode_gold(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,12 +285,12 @@ def payload_encode_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_decode_compat(spark: SparkSession, folder: str) -> DataFrame:
     """Message payloads decoded as the streaming job does (escapes stripped)."""
-    return decode_messages(_table(spark, folder, "event_messages"), "compat")
+    return decode_messages(read_table(spark, folder, "event_messages"), "compat")
 
 
 def payload_decode_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Message payloads decoded keeping legal escapes; ``rejected`` when no athlete id."""
-    decoded = decode_messages(_table(spark, folder, "event_messages"), "strict")
+    decoded = decode_messages(read_table(spark, folder, "event_messages"), "strict")
     return decoded.withColumn("rejected", F.col("athlete_id").isNull())
 
 
@@ -334,7 +329,7 @@ SELECT key, value, topic, partition, "offset", timestamp, timestampType FROM (
 
 
 def _usable_bio(spark: SparkSession, folder: str, finite_only: bool = False) -> DataFrame:
-    rows = numeric_rows(_table(spark, folder, BIO), finite_only=finite_only, value_suffix="_value")
+    rows = numeric_rows(read_table(spark, folder, BIO), finite_only=finite_only, value_suffix="_value")
     return rows.select(
         "athlete_id", "sex", "country_noc", F.col("height_value").alias("height"), F.col("weight_value").alias("weight")
     )
@@ -342,7 +337,7 @@ def _usable_bio(spark: SparkSession, folder: str, finite_only: bool = False) ->
 
 def stream_unmatched_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded messages with an athlete id that no usable biography carries."""
-    decoded = decode_messages(_table(spark, folder, "event_messages"), "compat")
+    decoded = decode_messages(read_table(spark, folder, "event_messages"), "compat")
     with_id = decoded.where(F.col("athlete_id").isNotNull()).select("partition", "offset", "athlete_id", "sport", "medal")
     return unmatched(with_id, _usable_bio(spark, folder), "athlete_id").select(
         "partition", "offset", "athlete_id", "sport", "medal"
@@ -352,8 +347,8 @@ def stream_unmatched_messages(spark: SparkSession, folder: str) -> DataFrame:
 def stream_avg_backfill(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """The streaming averages recomputed in batch over the whole stored topic,
     written in one replace of the output table."""
-    decoded = decode_messages(_table(spark, folder, "event_messages"), "compat")
-    stamp = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
+    decoded = decode_messages(read_table(spark, folder, "event_messages"), "compat")
+    stamp = instant(as_of) if as_of is not None else F.current_timestamp()
     averages = avg_stats(decoded, _usable_bio(spark, folder)).withColumn("timestamp", stamp)
     root = run_dir(spark, "stream_avg_backfill")
     write_layer(averages, root, "gold", "stream_avg_stats")
@@ -455,7 +450,7 @@ def medallion_rerun(spark: SparkSession, folder: str) -> DataFrame:
     row counts and the number of rows that differ (0 when the re-run is clean)."""
     root = run_dir(spark, "medallion_rerun")
     lines = _lines(spark, folder)
-    stamp = datetime.now().replace(microsecond=0)
+    stamp = datetime.now(UTC).replace(microsecond=0)
     run_medallion(spark, lines, root, as_of=stamp)
     first_root = f"{root}/first_run"
     for layer, table in _layer_tables():

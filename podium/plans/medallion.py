@@ -16,6 +16,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from podium.functions.times import instant
 from podium.operators.averages import avg_stats
 from podium.operators.clean import clean_strings, dedup_rows
 from podium.operators.measures import cast_measures
@@ -142,7 +143,7 @@ def gold_frame(bio: DataFrame, results: DataFrame, as_of: datetime | None = None
     """
     measures = cast_measures(bio.select("athlete_id", "sex", "country_noc", "height", "weight"))
     events = results.select("athlete_id", "sport", "medal")
-    stamp = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
+    stamp = instant(as_of) if as_of is not None else F.current_timestamp()
     return avg_stats(events, measures).withColumn("timestamp", stamp)
 
 

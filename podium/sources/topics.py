@@ -25,12 +25,14 @@ def read_kafka_stream(
     topic: str | None = None,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
-    fail_on_data_loss: bool = False,
+    fail_on_data_loss: bool = True,
 ) -> DataFrame:
     """Streaming DataFrame of raw messages from one topic.
 
     ``max_offsets_per_trigger`` caps the messages per micro-batch over all
-    partitions; leave it unset (no cap) unless batches must stay small.
+    partitions; leave it unset (no cap) unless batches must stay small.  Messages
+    that expired before they were read stop the stream, unless
+    ``fail_on_data_loss`` is turned off.
     """
     reader = (
         spark.readStream.format("kafka")

@@ -16,7 +16,14 @@ from podium.operators.changes import bio_versions
 from podium.session import run_dir
 from podium.sources.layers import read_table
 from podium.sources.topics import read_message_files
-from podium.streaming.enrich import enrich_stream, hot_athletes, rejects_stream, start_asof_stream, start_stream
+from podium.streaming.enrich import (
+    enrich_stream,
+    rejects_stream,
+    running_fresh_averages,
+    start_asof_stream,
+    start_batches,
+    start_stream,
+)
 from podium.streaming.sinks import (
     LatestTableSink,
     SnapshotLogSink,
@@ -40,21 +47,17 @@ def _run(query) -> None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
-def _enrich(spark: SparkSession, folder: str, sinks, root: str, output_mode: str = "complete", **kwargs) -> None:
-    averages = enrich_stream(topic_replay(spark, folder), read_table(spark, folder, "athlete_bio"), **kwargs)
-    _run(start_stream(averages, sinks, f"{root}/checkpoint", output_mode, ONCE))
+def _enrich(spark: SparkSession, folder: str, sinks, root: str, **kwargs) -> None:
+    """Complete snapshots to ``sinks``; biographies are read anew in every micro-batch."""
+    run = running_fresh_averages(lambda: read_table(spark, folder, "athlete_bio"), f"{root}/state", sinks, **kwargs)
+    _run(start_batches(topic_replay(spark, folder), run, f"{root}/checkpoint", ONCE))
 
 
-def stream_enrich_avg(spark: SparkSession, folder: str, hot_share: float = 0.02) -> DataFrame:
+def stream_enrich_avg(spark: SparkSession, folder: str) -> DataFrame:
     """Running averages of the enriched stream; every snapshot goes to the output
-    topic and the output table; returns the final complete snapshot.
-
-    Athletes holding at least ``hot_share`` of the stored messages are salted in
-    the join.
-    """
+    topic and the output table; returns the final complete snapshot."""
     root = run_dir(spark, "stream_enrich_avg")
-    hot = hot_athletes(read_table(spark, folder, "event_messages"), hot_share)
-    _enrich(spark, folder, [TopicArchiveSink(f"{root}/topic"), SnapshotLogSink(f"{root}/table")], root, hot=hot)
+    _enrich(spark, folder, [TopicArchiveSink(f"{root}/topic"), SnapshotLogSink(f"{root}/table")], root)
     return read_latest_snapshot(spark, f"{root}/table", AVG_KEYS)
 
 
@@ -76,13 +79,14 @@ def stream_avg_latest_table(spark: SparkSession, folder: str) -> DataFrame:
     """Enrichment whose output table holds only the latest snapshot."""
     root = run_dir(spark, "stream_avg_latest_table")
     _enrich(spark, folder, [LatestTableSink(f"{root}/table")], root)
-    return spark.read.parquet(f"{root}/table")
+    return read_versioned(spark, f"{root}/table")
 
 
 def stream_avg_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Enrichment emitting changed groups only, merged by group key into a table."""
     root = run_dir(spark, "stream_avg_upsert")
-    _enrich(spark, folder, [UpsertTableSink(f"{root}/table", AVG_KEYS)], root, output_mode="update")
+    averages = enrich_stream(topic_replay(spark, folder), read_table(spark, folder, "athlete_bio"))
+    _run(start_stream(averages, [UpsertTableSink(f"{root}/table", AVG_KEYS)], f"{root}/checkpoint", "update", ONCE))
     return read_versioned(spark, f"{root}/table")
 
 
@@ -122,7 +126,7 @@ def stream_avg_strict(spark: SparkSession, folder: str) -> DataFrame:
     )
     _enrich(spark, folder, [LatestTableSink(f"{root}/table")], root, decode_mode="strict", finite_only=True)
     _run(side)
-    return spark.read.parquet(f"{root}/table")
+    return read_versioned(spark, f"{root}/table")
 
 
 def stream_avg_fresh_bio(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +135,11 @@ def stream_avg_fresh_bio(spark: SparkSession, folder: str) -> DataFrame:
     was current at its broker time, so later changes do not rewrite what was
     already counted and earlier messages do not see them."""
     root = run_dir(spark, "stream_avg_fresh_bio")
-    versions = bio_versions(read_table(spark, folder, "athlete_bio"), read_table(spark, folder, "bio_changes"))
+
+    def versions(athletes: DataFrame) -> DataFrame:
+        bio, changes = (read_table(spark, folder, name) for name in ("athlete_bio", "bio_changes"))
+        return bio_versions(*(rows.join(athletes, "athlete_id", "left_semi") for rows in (bio, changes)))
+
     sinks = [LatestTableSink(f"{root}/table")]
     _run(start_asof_stream(topic_replay(spark, folder), versions, sinks, f"{root}/checkpoint", f"{root}/state", ONCE))
-    return spark.read.parquet(f"{root}/table")
+    return read_versioned(spark, f"{root}/table")

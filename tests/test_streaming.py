@@ -73,7 +73,7 @@ def test_upsert_and_latest_sinks_equal_complete_snapshot(spark, sf, scratch):
     _run(spark, f"{scratch}/topic", bio, [UpsertTableSink(f"{scratch}/upsert", AVG_KEYS)], f"{scratch}/ck1", "update")
     _run(spark, f"{scratch}/topic", bio, [LatestTableSink(f"{scratch}/latest")], f"{scratch}/ck2")
     upsert = read_versioned(spark, f"{scratch}/upsert")
-    latest = spark.read.parquet(f"{scratch}/latest")
+    latest = read_versioned(spark, f"{scratch}/latest")
     assert spark_rows(upsert) == spark_rows(latest)
     assert latest.count() == latest.dropDuplicates(list(AVG_KEYS)).count()
 
@@ -116,7 +116,7 @@ def test_retried_batch_leaves_one_copy(spark, sf, scratch):
     con = duck(sf)
     assert_same(latest_snapshot(log, AVG_KEYS), con, batch.STREAM_AVG_BACKFILL_SQL)
     assert_same(read_versioned(spark, f"{scratch}/upsert"), con, batch.STREAM_AVG_BACKFILL_SQL)
-    assert_same(spark.read.parquet(f"{scratch}/latest"), con, batch.STREAM_AVG_BACKFILL_SQL)
+    assert_same(read_versioned(spark, f"{scratch}/latest"), con, batch.STREAM_AVG_BACKFILL_SQL)
 
 
 def test_fan_out_computes_batch_once_and_writes_all_sinks(spark):
@@ -233,8 +233,8 @@ def test_asof_stream_over_batches_with_retry_equals_one_batch(spark, sf, scratch
         split(part, batch_id)
 
     cols = [*AVG_KEYS, "avg_height", "avg_weight"]
-    one = sorted(map(tuple, spark.read.parquet(f"{scratch}/one").select(*cols).collect()), key=str)
-    many = sorted(map(tuple, spark.read.parquet(f"{scratch}/split").select(*cols).collect()), key=str)
+    one = sorted(map(tuple, read_versioned(spark, f"{scratch}/one").select(*cols).collect()), key=str)
+    many = sorted(map(tuple, read_versioned(spark, f"{scratch}/split").select(*cols).collect()), key=str)
     assert len(one) == len(many) > 0
     for a, b in zip(one, many):
         assert a[:4] == b[:4]
@@ -249,7 +249,7 @@ def test_asof_stream_over_batches_with_retry_equals_one_batch(spark, sf, scratch
     )
     q.awaitTermination()
     assert q.exception() is None
-    streamed = sorted(map(tuple, spark.read.parquet(f"{scratch}/streamed").select(*cols).collect()), key=str)
+    streamed = sorted(map(tuple, read_versioned(spark, f"{scratch}/streamed").select(*cols).collect()), key=str)
     assert [r[:4] for r in streamed] == [r[:4] for r in one]
 
 
