@@ -73,7 +73,8 @@ def _message(text: Column) -> Column:
             *(text_field(m, name).alias(name) for name in ("sport", "medal", "timestamp")),
         ),
     )
-    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+    # Within an array, so that the text is parsed once for both uses.
+    return F.transform(F.array(found), lambda f: F.when(F.size(f) == 1, F.get(f, F.lit(0))))[0]
 
 
 def encode_rows(df: DataFrame) -> DataFrame:
