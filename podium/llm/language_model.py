@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from podium.llm import spelling
 from podium.llm.tables import materialize
 
-FREQUENT = 1 << 19
+FREQUENT = 1 << 18
 MODEL_TASKS = 64
 MAX_GROUPS = 8
 _SHARDS = 64
@@ -215,16 +215,16 @@ def score_texts(docs: DataFrame, learn: Column, group: Column | None = None) ->
     )
     top = _most_frequent(words).toPandas()
     sums = _Sums(total, distinct, groups)
-    n, table = top["n"].to_numpy(), top[chance].to_numpy()
-    # What each word adds when it occurs once; the last row, of zeros, stands for all other words.
-    single = np.vstack([sums.of(np.ones(len(top), np.int64), n, table), np.zeros(len(sums.names))])
-    frequent = spark.sparkContext.broadcast((list(top["word"]), n, table, single))
+    frequent = spark.sparkContext.broadcast((list(top["word"]), top["n"].to_numpy(), top[chance].to_numpy()))
+    del top
 
     facts = ["doc_id", "held_out", "n_tokens", "n_bytes", "rare", "rare_times"]
 
-    def summed(rows: list[tuple], at: list[np.ndarray], times: list[np.ndarray]) -> pd.DataFrame:
+    def summed(
+        rows: list[tuple], at: list[np.ndarray], times: list[np.ndarray], single: np.ndarray
+    ) -> pd.DataFrame:
         """The texts ``rows`` with the sums over their frequent words, all looked up at once."""
-        _, n, chances, single = frequent.value
+        _, n, chances = frequent.value
         starts = np.cumsum([0, *map(len, at[:-1])])
         at, times = np.concatenate(at), np.concatenate(times)
         added = single[at]
@@ -234,7 +234,10 @@ def score_texts(docs: DataFrame, learn: Column, group: Column | None = None) ->
         return pd.DataFrame(rows, columns=facts).assign(**whole)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        place = {word: i for i, word in enumerate(frequent.value[0])}
+        common, n, chances = frequent.value
+        place = {word: i for i, word in enumerate(common)}
+        # What each word adds when it occurs once; the last row, of zeros, stands for all other words.
+        single = np.vstack([sums.of(np.ones(len(n), np.int64), n, chances), np.zeros(len(sums.names))])
         others = len(place)
         for batch in batches:
             rows, places, counts, waiting = [], [], [], 0
@@ -249,10 +252,10 @@ def score_texts(docs: DataFrame, learn: Column, group: Column | None = None) ->
                 counts.append(count)
                 waiting += len(at)
                 if waiting >= _WORDS_AT_ONCE:
-                    yield summed(rows, places, counts)
+                    yield summed(rows, places, counts, single)
                     rows, places, counts, waiting = [], [], [], 0
             if rows:
-                yield summed(rows, places, counts)
+                yield summed(rows, places, counts, single)
 
     # Ids travel as text: pandas would turn numbers with nulls into floats.
     schema = ["doc_id string", "held_out boolean", "n_tokens long", "n_bytes long"]
