@@ -90,16 +90,15 @@ def learn_spelling(words: DataFrame) -> spelling.Speller:
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(part, np.int32) for part in rows["counts"])
-        return pd.DataFrame({"shard": rows["shard"][:1], "counts": [total.astype(np.int32).tobytes()]})
+        return pd.DataFrame({"shard": rows["shard"][:1], "odds": [spelling.log_odds(total).tobytes()]})
 
-    schema = "shard int, counts binary"
     once = words.where("n = 1").select("word").coalesce(MODEL_TASKS)
-    shards = once.mapInPandas(count, schema).groupBy("shard").applyInPandas(add, schema).collect()
-    counts = spelling.empty_counts()
+    counted = once.mapInPandas(count, "shard int, counts binary")
+    shards = counted.groupBy("shard").applyInPandas(add, "shard int, odds binary").collect()
+    odds = spelling.log_odds(spelling.empty_counts())
     if shards:
-        parts = [np.frombuffer(row["counts"], np.int32) for row in sorted(shards, key=lambda row: row["shard"])]
-        counts = np.concatenate(parts).reshape(counts.shape)
-    odds = spelling.log_odds(counts)
+        parts = [np.frombuffer(row["odds"], np.float32) for row in sorted(shards, key=lambda row: row["shard"])]
+        odds = np.concatenate(parts).reshape(odds.shape)
     shared = spark.sparkContext.broadcast(odds)
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

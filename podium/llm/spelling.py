@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 
 ORDERS = (0, 1, 2, 3, 4, 6)
-SLOT_BITS = 20
+SLOT_BITS = 19
 GATES = 8 * 4  # bit of the byte, place in the word (0, 1, 2, later)
 _BLOCK = 20_000
 _PRIOR = 0.4
@@ -93,7 +93,7 @@ def learn_weights(words: list[bytes], odds: np.ndarray, weights: np.ndarray, rat
 
 def log_odds(counts: np.ndarray) -> np.ndarray:
     """What each predictor says in each slot: the log-odds of a 1."""
-    pairs = counts.reshape(len(ORDERS), -1, 2) + _PRIOR
+    pairs = counts.reshape(*counts.shape[:-1], -1, 2) + _PRIOR
     return np.log(pairs[..., 1] / pairs[..., 0]).astype(np.float32)
 
 
