@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from podium.llm.tables import materialize
+
 UNKNOWN = "und"
 _HASHES = (0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35)
 # Letters lower-cased; other ASCII characters separate words; non-ASCII bytes stay.
@@ -133,10 +135,10 @@ def learn_languages(
     is at least ``contrast`` times its highest share in any language.  The
     filter holds the ``ngrams_per_language`` most frequent of those.
     """
-    counts = count_ngrams(labelled.where("lang is not null"))
-    shares = counts.withColumn("total", F.sum("n").over(Window.partitionBy("lang"))).withColumn(
-        "share", F.col("n") / F.col("total")
-    )
+    counts = materialize(count_ngrams(labelled.where("lang is not null")), "ngram-counts")
+    # One row per language, so the counts of a large language stay spread over all tasks.
+    totals = materialize(counts.groupBy("lang").agg(F.sum("n").alias("total")), "ngram-totals")
+    shares = counts.join(totals, "lang").withColumn("share", F.col("n") / F.col("total"))
     typical = shares.withColumn("highest", F.max("share").over(Window.partitionBy("gram"))).where(
         (F.col("share") >= contrast * F.col("highest")) & (F.col("n") > 1)
     )
