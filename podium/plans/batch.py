@@ -30,6 +30,7 @@ from podium.plans.medallion import (
     GOLD_TABLE,
     RESULTS,
     gold_frame,
+    preview_layers,
     run_medallion,
     silver_frame,
     to_bronze,
@@ -153,6 +154,13 @@ def medallion_from_landing(spark: SparkSession, folder: str, as_of: datetime | N
     return read_layer(spark, root, "gold", GOLD_TABLE)
 
 
+def layer_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns and types of every table that the chain writes, with sample rows printed."""
+    root = run_dir(spark, "layer_preview")
+    run_medallion(spark, _lines(spark, folder), root)
+    return preview_layers(spark, root)
+
+
 def silver_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows in and out of silver cleaning and dedup per table, observed during the write."""
     root = run_dir(spark, "silver_row_counts")
@@ -480,6 +488,17 @@ FROM ({_decoded_json_sql(q.decode_compat_sql())}) d
 JOIN event_messages m ON m.partition = d.partition AND m."offset" = d."offset"
 WHERE d.athlete_id IS NULL"""
 
+STREAM_TOPIC_STORE_SQL = f"""
+SELECT athlete_id, sport, medal, event_time, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date
+FROM (SELECT *, CASE
+        WHEN regexp_full_match(event_time_text, '\\d{{4}}-\\d\\d-\\d\\d(T\\d\\d:\\d\\d:\\d\\dZ| \\d\\d:\\d\\d:\\d\\d)')
+        THEN TRY_CAST(event_time_text[:10] || ' ' || event_time_text[12:19] || '+00' AS TIMESTAMPTZ)
+        WHEN regexp_full_match(event_time_text, '-?\\d{{1,12}}')
+        THEN to_timestamp(CAST(event_time_text AS BIGINT)) END AS event_time
+      FROM ({_decoded_json_sql(q.decode_compat_sql())}) d
+      JOIN ({MESSAGE_RESEND_DEDUP_SQL}) f ON f.partition = d.partition AND f."offset" = d."offset")
+WHERE athlete_id IS NOT NULL"""
+
 STREAM_UNMATCHED_MESSAGES_SQL = f"""
 SELECT partition, "offset", athlete_id, sport, medal FROM ({_decoded_json_sql(q.decode_compat_sql())})
 WHERE athlete_id IS NOT NULL AND athlete_id NOT IN (

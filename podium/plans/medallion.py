@@ -95,11 +95,17 @@ def to_bronze_from_files(
     return paths
 
 
-def preview(df: DataFrame, rows: int = 20) -> None:
-    """Log the schema and the first ``rows`` rows (one extra job; for debugging)."""
-    log.info("schema: %s", df.schema.simpleString())
-    for r in df.limit(rows).collect():
-        log.info("%s", r)
+def preview_layers(spark: SparkSession, root: str, rows: int = 20) -> DataFrame:
+    """Print up to ``rows`` whole rows of every table under ``root``; returns their columns and types."""
+    columns = []
+    for layer, table in [*((layer, t) for layer in ("bronze", "silver") for t in TABLES), ("gold", GOLD_TABLE)]:
+        df = read_layer(spark, root, layer, table)
+        print(f"{layer}.{table}")
+        df.show(rows, truncate=False)
+        columns += [(layer, table, i, name, kind) for i, (name, kind) in enumerate(df.dtypes, 1)]
+    return spark.createDataFrame(
+        columns, "layer string, table_name string, position int, column_name string, column_type string"
+    )
 
 
 def silver_frame(bronze: DataFrame, null_literal: str | None = "None") -> DataFrame:

@@ -16,6 +16,7 @@ from podium.operators.changes import bio_versions
 from podium.session import run_dir
 from podium.sources.layers import read_table
 from podium.sources.topics import read_message_files
+from podium.streaming.checkpoints import checkpoint_run
 from podium.streaming.enrich import (
     enrich_stream,
     rejects_stream,
@@ -25,13 +26,16 @@ from podium.streaming.enrich import (
     start_stream,
 )
 from podium.streaming.sinks import (
+    ConsoleSink,
     LatestTableSink,
     SnapshotLogSink,
     TopicArchiveSink,
     UpsertTableSink,
     read_latest_snapshot,
     read_versioned,
+    remove_folder,
 )
+from podium.streaming.topic_store import read_topic_store, start_topic_store
 
 ONCE = {"availableNow": True}
 
@@ -98,6 +102,37 @@ def stream_fanout_sinks(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/topic")
 
 
+def stream_console_output(spark: SparkSession, folder: str) -> DataFrame:
+    """Every micro-batch's averages printed while the output topic and table are written."""
+    root = run_dir(spark, "stream_console_output")
+    _enrich(spark, folder, [ConsoleSink(), TopicArchiveSink(f"{root}/topic"), LatestTableSink(f"{root}/table")], root)
+    return read_versioned(spark, f"{root}/table")
+
+
+def stream_reset_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrichment run once, then reset and run over the whole topic again.
+
+    Progress, running totals and output of a run share a folder, so after the
+    reset nothing of the first run is left in the averages.
+    """
+    root = run_dir(spark, "stream_reset_replay")
+
+    def run(reset: bool) -> str:
+        place = checkpoint_run(spark, root, reset)
+        _enrich(spark, folder, [LatestTableSink(f"{place}/table")], place)
+        return place
+
+    remove_folder(spark, f"{run(reset=False)}/checkpoint")
+    return read_versioned(spark, f"{run(reset=True)}/table")
+
+
+def stream_topic_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic as a typed table dated by event time, each message once; rejects kept aside."""
+    root = run_dir(spark, "stream_topic_store")
+    _run(start_topic_store(topic_replay(spark, folder), f"{root}/store", f"{root}/checkpoint", ONCE))
+    return read_topic_store(spark, f"{root}/store")
+
+
 def stream_rejects(spark: SparkSession, folder: str, decode_mode: str = "compat") -> DataFrame:
     """Side output: messages whose payload yields no athlete id, raw payload kept."""
     root = run_dir(spark, "stream_rejects")
