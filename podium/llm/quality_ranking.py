@@ -107,7 +107,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000
     )
     rows = (
         docs.select("doc_id", "text")
-        .join(chosen, "doc_id")
+        # At most ``max_labelled`` ids: broadcasting them leaves the texts where they are.
+        .join(F.broadcast(chosen), "doc_id")
         .orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
         .limit(max_labelled)
         .select("good", _features_udf()(F.col("text")).alias("features"))
