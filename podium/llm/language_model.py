@@ -1,13 +1,14 @@
 """Scores texts by how well a model of the training texts predicts them.
 
-The model has three layers.  Bit predictors over hashed contexts, mixed by
-gated weights that were learned online, give every possible word a probability
-by its spelling.  The word's counts over all training texts are mixed in, once
-for each group of texts (such as a language), which makes one predictor per
-group.  Within a document the prediction is refined adaptively: what was read so
-far decides how much each group's predictor weighs, and each word raises the
-chance of meeting it again.  The sum is the text's total log-probability, which
-is also its size in bits under the model.
+Every word is predicted in its place by a mix of two models.  One reads the
+running text byte by byte, with contexts that reach across words, and mixes
+their predictions by gated weights that were learned online.  The other has the
+word's counts over all training texts, once for each group of texts (such as a
+language), a chance for new words by their spelling, which bit predictors learn
+from rare words, and raises the chance of words that the text has had before.
+Within a text the prediction is refined adaptively: what was read so far decides how
+much each group and each share of the two models weighs.  The sum is the text's
+total log-probability, which is also its size in bits under the model.
 
 Word counts grow with the corpus and are joined, never collected.  Only the
 ``FREQUENT`` most common words travel to every task; the others of each
@@ -24,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm import spelling
+from podium.llm import running_bytes, spelling
 from podium.llm.tables import materialize
 
 FREQUENT = 1 << 18
@@ -32,8 +33,12 @@ MODEL_TASKS = 64
 MAX_GROUPS = 8
 _SHARDS = 64
 _WORDS_AT_ONCE = 1 << 17
+# Stretches of text that are predicted and then counted: short at first, then longer.
+_BYTES_AT_ONCE = (1 << 11, 1 << 21)
 # How strongly the model counts against the document's own words so far.
 STRENGTHS = (500.0, 30_000.0)
+# Shares of the running bytes in a word's probability; the rest is from word counts.
+BYTE_SHARES = (0.05, 0.5)
 # Share of a group's own word counts in its predictor; the rest is from all texts.
 OWN_SHARE = 0.95
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -67,6 +72,50 @@ def count_words(docs: DataFrame, groups: int) -> DataFrame:
     return materialize(counted.groupBy("word").agg(*sums).withColumn("n", total), "word-counts")
 
 
+def _marked(words: list[bytes]) -> list[bytes]:
+    """The text's bytes in pieces, one per word: what stands before it, words with a space, the end."""
+    return [running_bytes.START, *(word + b" " for word in words[:-1]), b"\n"]
+
+
+def learn_running_bytes(texts: DataFrame) -> running_bytes.Reader:
+    """Count and weigh the contexts of all bytes of ``texts``.
+
+    At most ``MODEL_TASKS`` tasks read the texts, and each returns tables of a
+    fixed size, so what is added up does not depend on the corpus.
+    """
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        learner, waiting, held, size = running_bytes.Learner(), [], 0, _BYTES_AT_ONCE[0]
+        for batch in batches:
+            for text in batch["text"]:
+                waiting += _marked(tokens(text))
+                held += len(text or "")
+                if held >= size:
+                    learner.read(waiting)
+                    waiting, held, size = [], 0, min(size * 2, _BYTES_AT_ONCE[1])
+        learner.read(waiting)
+        weights = np.concatenate([learner.won, learner.seen]).tobytes()
+        for shard, part in enumerate(np.split(learner.counts.reshape(-1), _SHARDS)):
+            yield pd.DataFrame({"shard": [shard], "counts": [part.tobytes()], "weights": [b"" if shard else weights]})
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(part, np.int32).astype(np.int64) for part in rows["counts"])
+        weights = sum(np.frombuffer(part) for part in rows["weights"])
+        return pd.DataFrame(
+            {"shard": rows["shard"][:1], "counts": [total.astype(np.float32).tobytes()], "weights": [weights.tobytes()]}
+        )
+
+    schema = "shard int, counts binary, weights binary"
+    learned = texts.select("text").coalesce(MODEL_TASKS).mapInPandas(learn, schema)
+    shards = learned.groupBy("shard").applyInPandas(add, schema).orderBy("shard").collect()
+    if not shards:
+        start = running_bytes.Learner()
+        return running_bytes.Reader.of(start.counts, start.won, start.seen)
+    counts = np.concatenate([np.frombuffer(row["counts"], np.float32) for row in shards])
+    won, seen = np.frombuffer(shards[0]["weights"]).reshape(2, running_bytes.PREDICTORS, running_bytes.GATES)
+    return running_bytes.Reader.of(counts.reshape(running_bytes.PREDICTORS, -1), won, seen)
+
+
 def learn_spelling(words: DataFrame) -> spelling.Speller:
     """Fit the bit predictors and their weights on the rarest known words.
 
@@ -130,37 +179,31 @@ def _most_frequent(words: DataFrame) -> DataFrame:
     return words.where((F.col("n") > 0) & (level >= F.lit(lowest)))
 
 
-def _log_rising(start: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """log(start * (start + 1) * ... ), ``steps`` factors in each row."""
-    out = np.zeros(start.shape)
-    for i in range(16):
-        more = np.flatnonzero(steps > i)
-        if not len(more):
-            return out
-        out[more] += np.log(start[more] + i)
-    more = np.flatnonzero(steps > 16)
-
-    def stirling(x: np.ndarray) -> np.ndarray:
-        return (x - 0.5) * np.log(x) - x + 1 / (12 * x)
-
-    out[more] += stirling(start[more] + steps[more, None]) - stirling(start[more] + 16)
-    return out
-
-
 class _Sums:
-    """What words add to the sums of their document, for a model of fixed totals."""
+    """What words in their places add to the sums of their text."""
 
     def __init__(self, total: int, distinct: int, groups: int):
         self.total, self.distinct = total, distinct
-        self.strengths = np.repeat(STRENGTHS, groups)  # one predictor per strength and group
-        self.names = ["n_known", "base_sum", *(f"expert_{i}" for i in range(len(self.strengths)))]
+        # One predictor per strength, share of the running bytes, and group.
+        self.experts = [(s, share, g) for s in STRENGTHS for share in BYTE_SHARES for g in range(groups)]
+        self.names = ["n_known", "base_sum", *(f"expert_{i}" for i in range(len(self.experts)))]
         self.fields = [f"{name} double" for name in self.names]
 
-    def of(self, times: np.ndarray, n: np.ndarray, chances: np.ndarray) -> np.ndarray:
-        """One row per word; ``chances`` has a column per group."""
-        base = times * np.log10((n + 0.1) / (self.total + 0.1 * (self.distinct + 1)))
-        experts = _log_rising(np.tile(chances, len(STRENGTHS)) * self.strengths, times)
-        return np.column_stack([times * (n > 0), base, experts])
+    def of(
+        self, place: np.ndarray, before: np.ndarray, spelled: np.ndarray, n: np.ndarray, chances: list[np.ndarray]
+    ) -> Iterator[np.ndarray]:
+        """One array per name.
+
+        ``place`` is how many words stand before this one and ``before`` how many
+        of them are equal to it; ``spelled`` is its log-probability by the running
+        bytes, and ``chances`` has its chance by counts and spelling for each group.
+        """
+        yield (n > 0).astype(np.float64)
+        yield np.log10((n + 0.1) / (self.total + 0.1 * (self.distinct + 1)))
+        by_bytes = np.exp(spelled)
+        for strength, share, group in self.experts:
+            counted = (strength * chances[group] + before) / (strength + place)
+            yield np.log(share * by_bytes + (1 - share) * counted)
 
 
 def _numbered_groups(docs: DataFrame, learn: Column, group: Column) -> tuple[Column, int]:
@@ -191,6 +234,8 @@ def score_texts(docs: DataFrame, learn: Column, group: Column | None = None) ->
     own = [F.coalesce(F.sum(f"n_{i}"), F.lit(0)) for i in range(groups)]
     distinct, once, *own_totals = counts.agg(F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), *own).first()
     total = sum(own_totals)
+    reader = spark.sparkContext.broadcast(learn_running_bytes(docs.where(F.coalesce(learn, F.lit(False)))))
+
     speller = spark.sparkContext.broadcast(learn_spelling(counts))
     # Share of words seen once: the chance that the next word is new (Good and Turing).
     new_word = min(0.99, max(once, 1) / max(total, 1))
@@ -214,51 +259,57 @@ def score_texts(docs: DataFrame, learn: Column, group: Column | None = None) ->
     )
     top = _most_frequent(words).toPandas()
     sums = _Sums(total, distinct, groups)
-    frequent = spark.sparkContext.broadcast((list(top["word"]), top["n"].to_numpy(), top[chance].to_numpy()))
+    frequent = spark.sparkContext.broadcast((list(top["word"]), top["n"].to_numpy(), [top[c].to_numpy() for c in chance]))
     del top
 
-    facts = ["doc_id", "held_out", "n_tokens", "n_bytes", "rare", "rare_times"]
+    facts = ["doc_id", "held_out", "n_tokens", "n_bytes"]
+    lists = {"rare": "binary", "rare_place": "long", "rare_before": "long", "rare_spelled": "double"}
 
-    def summed(
-        rows: list[tuple], at: list[np.ndarray], times: list[np.ndarray], single: np.ndarray
-    ) -> pd.DataFrame:
-        """The texts ``rows`` with the sums over their frequent words, all looked up at once."""
+    def summed(rows: list[tuple], texts: list[list[bytes]], places: dict[bytes, int]) -> pd.DataFrame:
+        """The texts ``rows`` with the sums over their frequent words, and their other words one by one."""
         _, n, chances = frequent.value
-        starts = np.cumsum([0, *map(len, at[:-1])])
-        at, times = np.concatenate(at), np.concatenate(times)
-        added = single[at]
-        more = np.flatnonzero((times > 1) & (at < len(n)))
-        added[more] = sums.of(times[more], n[at[more]], chances[at[more]])
-        whole = dict(zip(sums.names, np.add.reduceat(added, starts).T, strict=True))
-        return pd.DataFrame(rows, columns=facts).assign(**whole)
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        text = np.repeat(np.arange(len(texts)), sizes)
+        starts = np.cumsum(sizes) - sizes
+        place = np.arange(len(text)) - starts[text]
+        found = [word for words in texts for word in words]
+        # Each text has one piece more, the one that stands before it.
+        spelled = reader.value.log_probability([piece for words in texts for piece in _marked(words)])
+        spelled = np.delete(spelled, starts + np.arange(len(texts)))
+        numbers: dict[bytes, int] = {}
+        number = np.fromiter((numbers.setdefault(word, len(numbers)) for word in found), np.int64, len(found))
+        before = pd.Series(number).groupby(text * len(numbers) + number).cumcount().to_numpy()
+        at = np.fromiter((places.get(word, -1) for word in numbers), np.int64, len(numbers))[number]
+        known, rare = np.flatnonzero(at >= 0), np.flatnonzero(at < 0)
+        at = at[known]
+        parts = sums.of(place[known], before[known], spelled[known], n[at], [c[at] for c in chances])
+        whole = {
+            name: np.bincount(text[known], part, len(texts)) for name, part in zip(sums.names, parts, strict=True)
+        }
+        cuts = np.searchsorted(text[rare], np.arange(1, len(texts)))
+        apart = {"rare_place": place, "rare_before": before, "rare_spelled": spelled}
+        split = {name: np.split(values[rare], cuts) for name, values in apart.items()}
+        named = [[found[i] for i in part] for part in np.split(rare, cuts)]
+        return pd.DataFrame(rows, columns=facts).assign(rare=named, **split, **whole)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        common, n, chances = frequent.value
-        place = {word: i for i, word in enumerate(common)}
-        # What each word adds when it occurs once; the last row, of zeros, stands for all other words.
-        single = np.vstack([sums.of(np.ones(len(n), np.int64), n, chances), np.zeros(len(sums.names))])
-        others = len(place)
+        places = {word: i for i, word in enumerate(frequent.value[0])}
         for batch in batches:
-            rows, places, counts, waiting = [], [], [], 0
+            rows, texts, waiting = [], [], 0
             for doc_id, held_out, text in batch.itertuples(index=False):
                 found = tokens(text)
-                times = Counter(found)
-                at = np.fromiter((place.get(w, others) for w in times), np.int64, len(times))
-                count = np.fromiter(times.values(), np.int64, len(times))
-                rare = [w for w in times if w not in place]
-                rows.append((doc_id, held_out, len(found), sum(map(len, found)) + len(found), rare, count[at == others]))
-                places.append(at)
-                counts.append(count)
-                waiting += len(at)
+                rows.append((doc_id, held_out, len(found), sum(map(len, found)) + len(found)))
+                texts.append(found)
+                waiting += len(found)
                 if waiting >= _WORDS_AT_ONCE:
-                    yield summed(rows, places, counts, single)
-                    rows, places, counts, waiting = [], [], [], 0
+                    yield summed(rows, texts, places)
+                    rows, texts, waiting = [], [], 0
             if rows:
-                yield summed(rows, places, counts, single)
+                yield summed(rows, texts, places)
 
     # Ids travel as text: pandas would turn numbers with nulls into floats.
     schema = ["doc_id string", "held_out boolean", "n_tokens long", "n_bytes long"]
-    schema += ["rare array<binary>", "rare_times array<long>", *sums.fields]
+    schema += [f"{name} array<{kind}>" for name, kind in lists.items()] + sums.fields
     held_out = F.coalesce(~learn, F.lit(False)).alias("held_out")
     texts = materialize(
         docs.select(F.col("doc_id").cast("string"), held_out, "text")
@@ -268,13 +319,16 @@ def score_texts(docs: DataFrame, learn: Column, group: Column | None = None) ->
     )
 
     @F.pandas_udf(f"struct<{','.join(field.replace(' ', ':') for field in sums.fields)}>")
-    def add(times: pd.Series, n: pd.Series, *chances: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(sums.of(times.to_numpy(), n.to_numpy(), np.column_stack(chances)), columns=sums.names)
+    def add(place: pd.Series, before: pd.Series, spelled: pd.Series, n: pd.Series, *chances: pd.Series) -> pd.DataFrame:
+        known = [column.to_numpy() for column in (place, before, spelled, n)]
+        parts = sums.of(*known, [column.to_numpy() for column in chances])
+        return pd.DataFrame(dict(zip(sums.names, parts, strict=True)))
 
     rare = (
-        texts.select("row", F.inline(F.arrays_zip(F.col("rare").alias("word"), F.col("rare_times").alias("times"))))
+        texts.select("row", F.inline(F.arrays_zip(*lists)))
+        .withColumnRenamed("rare", "word")
         .join(words, "word")
-        .select("row", add("times", "n", *chance).alias("s"))
+        .select("row", add("rare_place", "rare_before", "rare_spelled", "n", *chance).alias("s"))
         .groupBy("row")
         .agg(*(F.sum(f"s.{name}").alias(f"rare_{name}") for name in sums.names))
     )
@@ -282,12 +336,9 @@ def score_texts(docs: DataFrame, learn: Column, group: Column | None = None) ->
     whole = {name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0.0)) for name in sums.names}
 
     @F.pandas_udf("double")
-    def combined(length: pd.Series, *parts: pd.Series) -> pd.Series:
+    def combined(*parts: pd.Series) -> pd.Series:
         """The average of the experts' probabilities, as a logarithm."""
-        each = [
-            part.to_numpy() - _log_rising(np.full((len(length), 1), strength), length.to_numpy())[:, 0]
-            for part, strength in zip(parts, sums.strengths, strict=True)
-        ]
+        each = [part.to_numpy() for part in parts]
         return pd.Series((np.logaddexp.reduce(each) - np.log(len(each))) / np.log(10))
 
     scored = joined.select(
@@ -297,7 +348,7 @@ def score_texts(docs: DataFrame, learn: Column, group: Column | None = None) ->
         whole["n_known"].cast("long").alias("n_known"),
         F.lit(int(total)).cast("long").alias("train_tokens"),
         whole["base_sum"].alias("base_score"),
-        combined("n_tokens", *(whole[name] for name in sums.names[2:])).alias("score"),
+        combined(*(whole[name] for name in sums.names[2:])).alias("score"),
         "n_bytes",
     )
     bits = -F.col("score") * F.lit(float(np.log2(10)))

@@ -1,0 +1,157 @@
+"""How likely running text is, byte by byte: gated mixing of hashed-context predictors.
+
+Every byte is two decisions of 16 outcomes each, its high and its low half.  For
+each decision, several predictors look up what followed their context: the last
+1 to 5 bytes of the text, the word so far, and the word so far with the word
+before it.  Contexts are hashed to a row of 16 counts, so whatever shares a row,
+the chances of a decision add up to 1.  The predictors are mixed from the
+shortest context to the longest, by weights that are gated by how often the
+context was seen and are learned online, one stretch of text after the other.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+
+BACK = (1, 2, 3, 5)
+PREDICTORS = len(BACK) + 2
+ROW_BITS = 17
+GATES = 32  # powers of two of the context's count
+START = b"\0" * 8  # stands before a text, so that contexts don't reach into the one before
+_BLOCK = 1 << 16
+_MIX = [np.uint64(m) for m in (
+    0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB,
+)]
+_NODE, _PAIR = np.uint64(0x8EBC6AF09C88C6E3), np.uint64(0x589965CC75374CC3)
+_BYTES = np.random.default_rng(1).integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_MOST = 0.99
+
+
+def _contexts(words: list[bytes]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """All bytes, a 64-bit hash of every predictor's context before each, and where words start."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    raw = START + b"".join(words)
+    data = np.frombuffer(raw, np.uint8)[8:]
+    last = np.ndarray(len(data), "<u8", raw, strides=(1,))
+    found = [(last >> np.uint64(64 - 8 * back)) * mix for back, mix in zip(BACK, _MIX, strict=False)]
+    place = np.arange(len(data)) - np.repeat(starts, sizes)
+    each = _BYTES[data] * (2 * place + 1).view(np.uint64)
+    after = np.cumsum(each, dtype=np.uint64)
+    before = after - each
+    whole = after[ends - 1] - before[starts]
+    word = before - np.repeat(before[starts], sizes)
+    earlier = np.repeat(np.concatenate([whole[:1] * 0, whole[:-1]]) * _PAIR, sizes)
+    return data, [*found, word * _MIX[-2], (word + earlier) * _MIX[-1]], starts
+
+
+def _decisions(data: np.ndarray, contexts: list[np.ndarray]) -> Iterator[Iterator[tuple[np.ndarray, np.ndarray]]]:
+    """For both halves of all bytes: the row and the cell in every predictor's table."""
+    high, low = (data >> 4).astype(np.int64), (data & 15).astype(np.int64)
+    node = (high + 1).view(np.uint64) * _NODE
+    shift = np.uint64(64 - ROW_BITS)
+
+    def places(half: np.ndarray, hashes: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for code in hashes:
+            row = (code >> shift).view(np.int64)
+            yield row, (row << 4) | half
+
+    yield places(high, iter(contexts))
+    yield places(low, (code + node for code in contexts))
+
+
+def blocks(words: list[bytes], size: int = _BLOCK) -> Iterator[tuple[int, list[bytes]]]:
+    """Stretches of about ``size`` bytes, each with up to two words before it for context.
+
+    The number is how many words those are.
+    """
+    first, held = 0, 0
+    for i, word in enumerate(words, 1):
+        held += len(word)
+        if held >= size or i == len(words):
+            lead = min(first, 2)
+            yield lead, words[first - lead : i]
+            first, held = i, 0
+
+
+class Learner:
+    """Counts what follows each context and learns the weights on the way.
+
+    Each stretch of text is predicted from the counts of those before it, which
+    teaches the weights, and is then counted itself.
+    """
+
+    def __init__(self) -> None:
+        self.counts = np.zeros((PREDICTORS, 16 << ROW_BITS), np.int32)
+        self.won = np.full((PREDICTORS, GATES), 0.5)
+        self.seen = np.ones((PREDICTORS, GATES))
+
+    def read(self, words: list[bytes]) -> None:
+        totals = self.counts.reshape(PREDICTORS, -1, 16).sum(axis=2)
+        gates = _gates(totals)
+        weights = np.take_along_axis(_weights(self.won, self.seen), gates, axis=1).astype(np.float32)
+        scale, passed = weights / np.maximum(totals, 1).astype(np.float32), 1 - weights
+        cells: list[list[np.ndarray]] = [[] for _ in range(PREDICTORS)]
+        for lead, block in blocks(words):
+            data, contexts, starts = _contexts(block)
+            new = slice(starts[lead], None)
+            data, contexts = data[new], [context[new] for context in contexts]
+            for places in _decisions(data, contexts):
+                mixed = np.full(len(data), 1 / 16, np.float32)
+                for k, (row, cell) in enumerate(places):
+                    stated = self.counts[k][cell] * scale[k][row]
+                    mixed *= passed[k][row]
+                    mixed += stated
+                    stated /= mixed
+                    self.won[k] += np.bincount(gates[k][row], stated, GATES)
+                    cells[k].append(cell)
+        for k, parts in enumerate(cells):
+            if parts:
+                new = np.bincount(np.concatenate(parts), minlength=self.counts.shape[1])
+                self.seen[k] += np.bincount(gates[k], new.reshape(-1, 16).sum(axis=1), GATES)
+                self.counts[k] += new.astype(np.int32)
+
+
+def _gates(totals: np.ndarray) -> np.ndarray:
+    return np.minimum(np.frexp(totals.astype(np.float32))[1], GATES - 1).astype(np.int64)
+
+
+def _weights(won: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """The weight of each predictor behind each gate; a context never seen has none."""
+    weights = np.minimum(won / seen, _MOST)
+    weights[:, 0] = 0
+    return weights
+
+
+@dataclass(frozen=True)
+class Reader:
+    stated: np.ndarray  # predictor and cell: weight times the share of this outcome
+    passed: np.ndarray  # predictor and row: what is left for shorter contexts
+
+    @classmethod
+    def of(cls, counts: np.ndarray, won: np.ndarray, seen: np.ndarray) -> Reader:
+        """``counts`` are those of all learners, ``won`` and ``seen`` their sums."""
+        rows = counts.reshape(PREDICTORS, -1, 16)
+        totals = rows.sum(axis=2, dtype=np.int64)
+        weights = np.take_along_axis(_weights(won, seen), _gates(totals), axis=1).astype(np.float32)
+        scale = weights / np.maximum(totals, 1).astype(np.float32)
+        return cls((rows * scale[:, :, None]).reshape(PREDICTORS, -1), 1 - weights)
+
+    def log_probability(self, words: list[bytes]) -> np.ndarray:
+        """Natural logarithm of each word's probability after all words before it."""
+        out = []
+        for lead, block in blocks(words):
+            data, contexts, starts = _contexts(block)
+            chance = np.ones(len(data), np.float32)
+            for places in _decisions(data, contexts):
+                mixed = np.full(len(data), 1 / 16, np.float32)
+                for k, (row, cell) in enumerate(places):
+                    mixed *= self.passed[k][row]
+                    mixed += self.stated[k][cell]
+                chance *= mixed
+            out.append(np.add.reduceat(np.log(chance), starts, dtype=np.float64)[lead:])
+        return np.concatenate(out) if out else np.zeros(0)

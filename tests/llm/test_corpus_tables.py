@@ -7,9 +7,11 @@ import zlib
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from podium.llm import queries
+from podium.llm.language_model import score_texts
 from tests.llm import plain
 
 
@@ -95,6 +97,16 @@ def test_model_beats_word_counts_on_held_out_texts(spark, data_dir):
     assert 0 < held_out["bits_per_byte"].median() < 8
 
 
+def test_word_order_counts(spark):
+    # Made-up sentences: "red" is always followed by "fox" and "blue" by "whale".
+    lines = [f"the red fox saw the blue whale number {i % 7}" for i in range(1200)]
+    rows = [(i, " ".join(lines[i : i + 5]), True) for i in range(1190)]
+    rows += [(5000, "the red fox saw the blue whale", False), (5001, "whale the fox blue the saw red", False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, known boolean")
+    scores = {r["doc_id"]: r["score"] for r in score_texts(docs, F.col("known")).where("held_out").collect()}
+    assert scores[5000] > scores[5001] + 1
+
+
 def test_secrets(spark, folder, docs):
     found = result(queries.linked_credentials(spark, folder))
     expected = [plain.secret_spans(t) for t in docs["text"]]
