@@ -31,9 +31,17 @@ FORMS = {
     "card": rf"{_START}(?:\d{{13,19}}|\d{{4}}([ -])\d{{4}}\1\d{{4}}\1\d{{4}}){_END}",
     "ssn": rf"{_START}(?!000|666|9)\d{{3}}-(?!00)\d\d-(?!0000)\d{{4}}{_END}",
     "date": rf"{_START}(?:(?:19|20)\d\d-\d\d-\d\d|\d\d([./])\d\d\2(?:19|20)\d\d){_END}",
-    "phone": r"(?<![0-9A-Za-z+])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]?\d{4}"
-    + _END,
+    # After +1 any ten digits; after + any number of 7 to 15 digits, up to a date; else a valid American number.
+    "phone": r"(?<![0-9A-Za-z+])(?:"
+    r"\+1[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}"
+    rf"{_END}|"
+    r"\+[1-9](?:(?! (?:19|20)\d\d-\d\d-\d\d)(?:[ ./-]|[ ]?[()][ ]?)?\d){6,14}"
+    rf"{_END}|"
+    r"(?:1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]?\d{4}"
+    rf"{_END})",
 }
+# Country codes of one and two digits; all others have three.
+COUNTRY_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 PERSONAL = "|".join(FORMS.values())
 # Dates from 1900-01-01 to 2099-12-31: 73,049 days, which is 17 times 4,297.
 FIRST_DAY, DAY_SIDES = "1900-01-01", (17, 4297)
@@ -149,30 +157,54 @@ def _ssn(match: Column, key: str) -> Column:
     return let(halves, written)
 
 
-def _phone(match: Column, key: str) -> Column:
-    """Moves the ten national digits; country code and punctuation stay."""
-    shape = r"^(.*?)(\d{3})(\D*)(\d{3})(\D*)(\d{4})$"
-    part = lambda i: F.regexp_extract(match, shape, i)
+def _american(number: Column, key: str) -> Column:
+    """Moves ten digits; valid area codes and exchanges (from 200) stay valid, others stay invalid."""
+    area, rest = _number(number, 1, 3), _number(number, 4)
+    low_area, low_exchange = area < 200, rest < 2_000_000
+    first_area = F.when(low_area, 0).otherwise(200)
+    first_rest = F.when(low_area | low_exchange, 0).otherwise(2_000_000)
+    sides = (
+        F.when(low_area, 200).otherwise(800).cast("bigint"),
+        F.when(low_area, 10_000_000).when(low_exchange, 2_000_000).otherwise(8_000_000).cast("bigint"),
+    )
+    halves = permute(area - first_area, rest - first_rest, sides, key, "phone")
+    return let(halves, lambda h: F.concat(_padded(h["l"] + first_area, 3), _padded(h["r"] + first_rest, 7)))
+
+
+def _any_number(number: Column, key: str) -> Column:
+    """Moves 4 to 14 digits to as many others."""
+    size = F.char_length(number)
+    left = F.floor(size / 2).cast("int")
+    sides = tuple(F.pow(F.lit(10.0), n).cast("bigint") for n in (left, size - left))
     halves = permute(
-        part(2).cast("bigint") - 200,
-        (part(4).cast("bigint") - 200) * 10000 + part(6).cast("bigint"),
-        (800, 8_000_000),
-        key,
-        "phone",
+        F.left(number, left).cast("bigint"), F.right(number, size - left).cast("bigint"), sides, key, "phone"
     )
     return let(
         halves,
         lambda h: F.concat(
-            part(1),
-            (h["l"] + 200).cast("string"),
-            part(3),
-            (F.floor(h["r"] / 10000) + 200).cast("string"),
-            part(5),
-            _padded(h["r"] % 10000, 4),
+            F.lpad(h["l"].cast("string"), left, F.lit("0")), F.lpad(h["r"].cast("string"), size - left, F.lit("0"))
         ),
     )
 
 
+def _phone(match: Column, key: str) -> Column:
+    """Moves the national digits; country code, length and punctuation stay."""
+
+    def moved(digits: Column) -> Column:
+        code = F.when(match.startswith("+"), F.regexp_extract(digits, COUNTRY_CODE, 0)).otherwise(
+            F.when(F.char_length(digits) == 11, "1").otherwise("")
+        )
+        number = F.substr(digits, F.char_length(code) + 1)
+        american = code.isin("", "1") & (F.char_length(number) == 10)
+        return F.concat(code, F.when(american, _american(number, key)).otherwise(_any_number(number, key)))
+
+    new = let(F.regexp_replace(match, r"\D", ""), moved)
+    gaps = F.split(match, r"\d", -1)
+    return F.array_join(
+        F.zip_with(gaps, F.split(new, ""), lambda gap, digit: F.concat(gap, F.coalesce(digit, F.lit("")))), ""
+    )
+
+
 def _date(match: Column, key: str) -> Column:
     """Real days move to real days of 1900 to 2099, written in the same style."""
     a, b = DAY_SIDES
