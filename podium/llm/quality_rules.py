@@ -1,14 +1,14 @@
 """Quality rules whose cutoffs are certified to reject few good documents.
 
-Each rule rejects a document when one of its measures passes a cutoff.  A
-labelled holdout decides which cutoffs may be used: for every stratum, rule
-and candidate cutoff, the good documents it would reject are counted, and an
-exact binomial test must show that the true false-rejection rate is below the
-rule's share of the allowed risk.  The tests are corrected for their number
-(Bonferroni), so with probability ``1 - delta`` no stratum loses more than
-``risk`` of its good documents to all rules together.  Of the certified
-cutoffs the one rejecting most bad documents is taken.  Everything is
-DataFrame expressions.
+Each rule rejects a document when one of its measures passes a cutoff.
+Labelled documents decide which cutoffs may be used, for every stratum apart.
+A fifth of them puts all cutoffs in a sequence, from those farthest above what
+good documents measure to the closest.  The others test the sequence: cutoffs
+are added one by one, and an exact binomial test must show that all added so far
+together reject less than ``risk`` of the good documents.  The first failure
+ends the sequence, so the tests need no correction for their number, only for
+that of the strata: with probability ``1 - delta`` no stratum loses more than
+``risk`` of its good documents.  Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.llm.tables import WORD_GAPS, let, materialize
+from podium.llm.tables import WORD_GAPS, id_bucket, let, materialize
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -174,37 +174,66 @@ def certify_cutoffs(
 ) -> DataFrame:
     """One row per stratum with a map from rule to its certified cutoff.
 
-    ``labelled`` has ``stratum``, boolean ``good`` and the rules' measures.  A
-    rule without a certified cutoff that rejects a bad document is left out.
+    ``labelled`` has ``doc_id``, ``stratum``, boolean ``good`` and the rules'
+    measures.  A rule without a certified cutoff is left out.
     """
-    names = [(rule, cut) for rule, cuts in rules.items() for cut in cuts]
-    good, bad = F.col("good"), ~F.col("good")
-    sums = [
-        F.struct(
+    good, ordering = F.col("good"), F.coalesce(id_bucket(F.col("doc_id"), 5) == 0, F.lit(False))
+
+    def candidate(rule: str, cut: float) -> Column:
+        measured = F.when(good, F.col(rule))
+        far = (F.lit(float(cut)) - F.avg(measured)) / (F.stddev_pop(measured) + 1e-6)
+        return F.struct(
+            F.coalesce(-far, F.lit(0.0)).alias("closeness"),
             F.lit(rule).alias("rule"),
             F.lit(float(cut)).alias("cutoff"),
-            F.count_if(good & (F.col(rule) > cut)).alias("false_rejections"),
-            F.count_if(bad & (F.col(rule) > cut)).alias("true_rejections"),
+            F.count_if(~good & (F.col(rule) > cut)).alias("true_rejections"),
         )
-        for rule, cut in names
-    ]
-    counted = labelled.groupBy("stratum").agg(F.count_if(good).alias("n_good"), F.array(*sums).alias("tests"))
-    n_strata = F.count("*").over(Window.partitionBy(F.lit(1)))
-    tests = counted.withColumn("n_strata", n_strata).select(
-        "stratum", "n_good", "n_strata", F.inline("tests")
-    )
-    limit = risk / len(rules)
-    level = F.lit(delta) / (F.col("n_strata") * len(names))
-    # A count above its expectation at the limit can never pass, so its sum is skipped.
-    certified = F.when(
-        F.col("false_rejections") > F.col("n_good") * F.lit(limit), F.lit(False)
-    ).otherwise(_binomial_cdf(F.col("false_rejections"), F.col("n_good"), limit) <= level)
-    best = (
-        tests.where((F.col("true_rejections") > 0) & certified)
-        .groupBy("stratum", "rule")
-        .agg(F.max(F.struct("true_rejections", "cutoff"))["cutoff"].alias("cutoff"))
-    )
-    return best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+
+    candidates = F.array(*(candidate(rule, cut) for rule, cuts in rules.items() for cut in cuts))
+    useful = F.filter(F.col("candidates"), lambda c: c["true_rejections"] > 0)
+    sequences = materialize(
+        labelled.where(ordering)
+        .groupBy("stratum")
+        .agg(candidates.alias("candidates"))
+        .select("stratum", F.array_sort(useful).alias("sequence")),
+        "quality-sequences",
+    )
+    measures = F.create_map(*(part for rule in rules for part in (F.lit(rule), F.col(rule).cast("double"))))
+    # The place of the first cutoff in the sequence that rejects the document; null: none does.
+    rejected_at = F.array_min(
+        F.transform(F.col("sequence"), lambda c, i: F.when(F.col("measures")[c["rule"]] > c["cutoff"], i))
+    )
+    counted = (
+        labelled.where(~ordering & good)
+        .select("stratum", measures.alias("measures"))
+        .join(sequences, "stratum")
+        .select("stratum", rejected_at.alias("at"))
+        .groupBy("stratum", "at")
+        .agg(F.count("*").alias("n"))
+        .groupBy("stratum")
+        .agg(F.sum("n").alias("n_good"), F.collect_list(F.struct("at", "n")).alias("rejections"))
+        .withColumn("n_strata", F.count("*").over(Window.partitionBy(F.lit(1))))
+    )
+    steps = counted.join(sequences, "stratum").select(
+        "stratum", "n_good", "n_strata", "rejections", F.posexplode("sequence").alias("place", "c")
+    )
+    tests = steps.withColumn(
+        "false_rejections",
+        F.aggregate(
+            F.filter("rejections", lambda r: r["at"] <= F.col("place")),
+            F.lit(0).cast("bigint"),
+            lambda total, r: total + r["n"],
+        ),
+    )
+    # False rejections only grow along the sequence, so what passes is its start.  A
+    # count above its expectation at the risk can never pass, so its sum is skipped.
+    certified = F.when(F.col("false_rejections") > F.col("n_good") * F.lit(risk), F.lit(False)).otherwise(
+        _binomial_cdf(F.col("false_rejections"), F.col("n_good"), risk) <= F.lit(delta) / F.col("n_strata")
+    )
+    lowest = tests.where(certified).groupBy("stratum", "c.rule").agg(F.min("c.cutoff").alias("cutoff"))
+    return lowest.groupBy("stratum").agg(
+        F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")
+    )
 
 
 def apply_quality_rules(
