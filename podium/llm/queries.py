@@ -16,7 +16,10 @@ from podium.llm.packing import pack_documents
 from podium.llm.pseudonyms import pseudonymize_documents
 from podium.llm.quality_ranking import learn_quality, quality_score
 from podium.llm.quality_rules import apply_quality_rules
-from podium.llm.tables import id_bucket, read_documents
+from podium.llm.ranked_search import rank_documents
+from podium.llm.source_mix import mix_sources, words_taken
+from podium.llm.tables import id_bucket, materialize, read_documents
+from podium.llm.vector_codes import compress_vectors
 from podium.llm.warc import archive_pages, read_archives
 from podium.session import run_dir
 
@@ -120,3 +123,34 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """The log-probability of every document under a model of nine tenths of them."""
     docs = read_documents(spark, folder)
     return score_texts(docs, id_bucket(F.col("doc_id"), 10) != 0, group=F.col("lang"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of all vectors with their errors, and a digest of the codebooks they refer to."""
+    coded, books = compress_vectors(read_documents(spark, folder, "embeddings"))
+    listed = ",".join(map(str, books.entries.reshape(-1).tolist()))
+    rows = coded.select(
+        "row.vec_id",
+        "row.label",
+        F.lower(F.hex("codes")).alias("code"),
+        F.aggregate("distances", F.lit(0).cast("bigint"), lambda total, d: total + d).alias("error"),
+    )
+    # Written first: a short list of labels is then known to be short, and a frequent one isn't shuffled.
+    by_label = materialize(
+        rows.groupBy(F.col("label").alias("name")).agg(F.sum("error").alias("label_error")), "label-errors"
+    )
+    return rows.join(by_label, F.col("label").eqNullSafe(F.col("name"))).select(
+        "vec_id", "code", "error", "label_error", F.sha2(F.lit(listed).cast("binary"), 256).alias("codebooks_sha256")
+    )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for every benchmark item, by the words they share."""
+    return rank_documents(read_documents(spark, folder), read_documents(spark, folder, "benchmark"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document goes into a mix that weighs the sources 1, 2, 3 and so on again."""
+    weight = F.col("source_no") % 3 + 1
+    mix, placed = mix_sources(read_documents(spark, folder), weight)
+    return words_taken(mix, placed).select("doc_id", "size", "source_size", "target", "taken")

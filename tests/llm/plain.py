@@ -8,6 +8,8 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
+
 _LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _PLAIN_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -134,3 +136,60 @@ def secret_spans(text: str | None) -> dict:
         "base_sha256": hashlib.sha256(listed.encode()).hexdigest(),
         "base": listed,
     }
+
+
+def vector_codes(vectors, parts: int, size: int, rounds: int):
+    """Codes, errors and codebooks of vectors in id order, comparing every part with every entry."""
+    cut = np.floor(np.asarray(vectors, np.float64) * 256).astype(np.int64).reshape(len(vectors), parts, -1)
+    books = cut[:size].transpose(1, 0, 2).copy()
+
+    def assign():
+        apart = ((cut[:, :, None, :] - books[None]) ** 2).sum(3)
+        return apart.argmin(2), apart.min(2).sum(1)
+
+    for _ in range(rounds):
+        codes, _ = assign()
+        for p in range(parts):
+            for entry in set(codes[:, p].tolist()):
+                members = cut[codes[:, p] == entry, p]
+                books[p, entry] = members.sum(0) // len(members)
+    return *assign(), books
+
+
+def ranking(docs: list[tuple], items: list[tuple], top: int) -> list[tuple]:
+    """(item, rank, document, score) of the best documents, by scoring all of them."""
+
+    def terms(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(_LOWER))
+
+    counted = [(i, Counter(terms(text))) for i, text in docs]
+    counted = [(i, c, c.total()) for i, c in counted if c]
+    n_docs, n_terms = len(counted), sum(n for _, _, n in counted)
+    held = Counter(t for _, c, _ in counted for t in c)
+    out = []
+    for item, text in items:
+        weights = {t: math.floor(1000 * math.log((2 * n_docs + 2) / (2 * held[t] + 1))) for t in set(terms(text)) if t in held}
+        scores = []
+        for i, c, n in counted:
+            m = 100 - 90 + (90 * n * n_docs) // n_terms
+            score = sum(w * (1_000_000_000 * c[t] // (1000 * c[t] + 8 * m)) for t, w in weights.items())
+            if score and i is not None:
+                scores.append((-score, i))
+        out += [(item, rank, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:top], 1)]
+    return out
+
+
+def mix_targets(sizes: dict, weights: tuple, most: int) -> dict:
+    """Target size per source: shares by weight, what is above the limit shared again."""
+    order = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
+    targets, left = {}, sum(sizes.values())
+    while True:
+        open_ = [s for s in order if s not in targets]
+        shares = {s: left * weight[s] / sum(weight[x] for x in open_) for s in open_}
+        full = [s for s in open_ if shares[s] > most * sizes[s]]
+        if not full:
+            return targets | shares
+        for s in full:
+            targets[s] = most * sizes[s]
+            left -= targets[s]
