@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.llm.tables import let, materialize
+from podium.llm.tables import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 SHUFFLE_ROUNDS = 24
@@ -34,13 +34,14 @@ def permuted(index: Column, size: Column, *key: Column) -> Column:
     In each round every index has one partner, and a digest that both share says
     whether they swap (a swap-or-not shuffle), so it works for any size.
     """
+    # An index and its partner add up to the round's mirror, modulo ``size``.
+    mirrors = F.transform(F.sequence(F.lit(1), F.lit(SHUFFLE_ROUNDS)), lambda turn: F.pmod(F.xxhash64(*key, turn), size))
 
-    def swap(at: Column, turn: Column) -> Column:
-        mirror = F.pmod(F.xxhash64(*key, turn), size)
-        return let((mirror - at + size) % size, lambda other: F.when(
-            F.xxhash64(*key, turn, F.greatest(at, other)) % 2 == 0, other).otherwise(at))
+    def swap(at: Column, mirror: Column) -> Column:
+        partner = F.pmod(mirror - at, size)
+        return F.when(F.xxhash64(mirror, F.greatest(at, partner)) > 0, partner).otherwise(at)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(SHUFFLE_ROUNDS)), index.cast("bigint"), swap)
+    return F.aggregate(mirrors, index.cast("bigint"), swap)
 
 
 def running_total(rows: DataFrame, amount: Column, order: list[str]) -> DataFrame:
