@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from podium.llm.text_features import FEATURES, describe
 
+BLOCK_PAIRS = 2_000  # pairs whose bins are laid out at a time, which bounds the driver's memory
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -34,19 +36,28 @@ class QualityModel:
     scale: float
 
     def raw_score(self, features: np.ndarray) -> np.ndarray:
-        return _binned(features, self.edges) @ self.weights
+        return self.weights[_bins(features, self.edges)].sum(1)
 
     def probability(self, features: np.ndarray) -> np.ndarray:
         margin = np.clip((self.raw_score(features) - self.cutoff) * self.scale, -40, 40)
         return 1 / (1 + np.exp(-margin))
 
 
-def _binned(features: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
-    """One column per feature and bin, 1 where the value lies in the bin."""
-    columns = []
-    for values, cuts in zip(features.T, edges, strict=True):
-        columns.append(np.searchsorted(cuts, values, "right")[:, None] == np.arange(len(cuts) + 1))
-    return np.concatenate(columns, axis=1).astype(np.float64)
+def _bins(features: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    """For every feature the number of the bin that its value lies in; each feature has numbers of its own."""
+    found = np.zeros(features.shape, np.int32)
+    first = 0
+    for i, cuts in enumerate(edges):
+        found[:, i] = first + np.searchsorted(cuts, features[:, i], "right")
+        first += len(cuts) + 1
+    return found
+
+
+def _indicators(bins: np.ndarray, size: int) -> np.ndarray:
+    """A row per text with 1 in each of its bins."""
+    out = np.zeros((len(bins), size))
+    out[np.arange(len(bins))[:, None], bins] = 1
+    return out
 
 
 def fit_preferences(
@@ -70,19 +81,23 @@ def fit_preferences(
     better, worse = np.flatnonzero(good), np.flatnonzero(~good)
     if not len(better) or not len(worse):
         return QualityModel(edges, np.zeros(size), 0.0, 1.0)
-    binned = _binned(features, edges)
+    bins = _bins(features, edges)
     draw = np.random.default_rng(seed)
-    difference = binned[draw.choice(better, pairs)] - binned[draw.choice(worse, pairs)]
+    winners, losers = draw.choice(better, pairs), draw.choice(worse, pairs)
     weights = np.zeros(size)
     for _ in range(12):
-        lost = 1 / (1 + np.exp(np.clip(difference @ weights, -40, 40)))
-        gradient = difference.T @ lost - ridge * weights
-        curvature = (difference * (lost * (1 - lost))[:, None]).T @ difference + ridge * np.eye(size)
+        gradient, curvature = -ridge * weights, ridge * np.eye(size)
+        for first in range(0, pairs, BLOCK_PAIRS):
+            block = slice(first, first + BLOCK_PAIRS)
+            difference = _indicators(bins[winners[block]], size) - _indicators(bins[losers[block]], size)
+            lost = 1 / (1 + np.exp(np.clip(difference @ weights, -40, 40)))
+            gradient += difference.T @ lost
+            curvature += (difference * (lost * (1 - lost))[:, None]).T @ difference
         step = np.linalg.solve(curvature, gradient)
         weights += step
         if np.abs(step).max() < 1e-4:
             break
-    scores = binned @ weights
+    scores = weights[bins].sum(1)
     return QualityModel(edges, weights, *_cutoff(scores, good))
 
 
@@ -112,10 +127,11 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000
         .orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
         .limit(max_labelled)
         .select("good", _features_udf()(F.col("text")).alias("features"))
-        .toPandas()
+        .toArrow()
+        .combine_chunks()
     )
-    features = np.array(rows["features"].tolist(), np.float64).reshape(-1, len(FEATURES))
-    return fit_preferences(features, rows["good"].to_numpy(bool))
+    features = rows["features"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(FEATURES))
+    return fit_preferences(features, rows["good"].to_numpy().astype(bool))
 
 
 def _features_udf():
