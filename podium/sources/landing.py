@@ -20,6 +20,8 @@ import csv
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from podium.functions.csv_text import csv_field_count
+
 # Quoting as in the landing files: a doubled quote inside a quoted field is
 # one quote (Spark's default escape character is a backslash).
 CSV_OPTIONS = {"quote": '"', "escape": '"'}
@@ -117,6 +119,29 @@ def read_landing_csv(
     return _typed(raw, infer_csv_types(raw))
 
 
+def read_landing_by_name(lines: DataFrame, types: list[tuple[str, str]]) -> DataFrame:
+    """Rows of CSV files whose headers may differ, as the columns ``types`` (name, type).
+
+    Every line is cut into fields once and each field found by its place in the
+    header of its own file, however many headers there are.  Columns that a file
+    lacks are NULL, as are values that don't fit; other columns are left out.
+    """
+    headers = lines.where("line_no = 0")
+    width = headers.agg(F.max(csv_field_count(F.col("line")))).first()[0] or 1
+    schema = ", ".join(f"f{i} string" for i in range(width))
+
+    def fields(rows: DataFrame, name: str) -> DataFrame:
+        read = rows.select("file", F.from_csv("line", schema, CSV_OPTIONS).alias("read"))
+        return read.select("file", F.array(*(f"read.f{i}" for i in range(width))).alias(name))
+
+    cells = fields(lines.where("line_no > 0"), "cells").join(fields(headers, "names"), "file")
+    named = [
+        F.try_element_at("cells", F.nullif(F.array_position("names", F.lit(name)), F.lit(0)).cast("int")).alias(name)
+        for name, _ in types
+    ]
+    return _typed(cells.select(*named), dict(types))
+
+
 def read_csv_files(
     spark,
     uri: str,

@@ -15,6 +15,8 @@ TABLES = (
     "event_messages",
     "bio_changes",
     "landing_lines",
+    "result_changes",
+    "result_files",
     "country_codes",
 )
 

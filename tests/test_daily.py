@@ -7,15 +7,24 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from podium.plans import batch, medals
-from podium.plans.daily import medallion_daily_increment, run_daily
+from podium.plans.daily import (
+    RESULT_FILES_TO_SILVER_SQL,
+    DailyLayers,
+    medallion_daily_increment,
+    result_files_to_silver,
+    run_daily,
+)
 from podium.plans.medallion import BIO, RESULTS, StageFailed
 from podium.session import run_dir
-from podium.sources.layers import read_layer
+from podium.sources.history import RowHistory
+from podium.sources.landing import read_landing_by_name
+from podium.sources.layers import read_layer, read_table
 from podium.streaming import jobs
 from podium.streaming.topic_store import read_topic_store, start_topic_store
-from tests.compare import assert_same, duck
+from tests.compare import assert_same, duck, spark_rows
 
 LINES = "file string, line_no long, line string"
 CHANGES = "change_id long, athlete_id long, op string, changed_at timestamp, height string, weight string, sex string"
@@ -134,3 +143,54 @@ def test_topic_store_over_several_batches_and_a_restart(spark):
     assert found == {1: date(2026, 8, 1), 2: date(2026, 8, 1), 3: None, 4: None}
     assert read_topic_store(spark, f"{root}/store").count() == 4
     assert [r["value"] for r in spark.read.parquet(f"{root}/store/rejects").collect()] == ["no message"]
+
+
+def test_days_equal_a_full_run(spark, folder):
+    layers = DailyLayers(spark, run_dir(spark, "days"), buckets=4)
+    tables = {table: read_table(spark, folder, table) for table in (BIO, RESULTS)}
+    lines, changes = (read_table(spark, folder, name) for name in ("landing_lines", "bio_changes"))
+    layers.start(tables[BIO], tables[RESULTS])
+    halves = [F.pmod(F.xxhash64("file"), F.lit(2)) == half for half in (0, 1)]
+    early = F.col("change_id") % 3 == 0
+    layers.add_day(1, lines.where(halves[0]), changes.where(early))
+    for _ in range(2):  # the second day is run twice
+        layers.add_day(2, lines.where(halves[1]), changes)
+    first, second = run_dir(spark, "full"), run_dir(spark, "full")
+    run_daily(spark, lines.where(halves[0]), changes.where(early), tables.get, first)
+    run_daily(spark, lines.where(halves[1]), changes, lambda table: read_layer(spark, first, "bronze", table), second)
+    found, expected = (spark_rows(read_layer(spark, root, "gold", "avg_stats")) for root in (layers.root, second))
+    assert found == expected
+
+
+def test_stored_rows_stay_where_they_are(spark):
+    rows = spark.range(1000).select("id", F.lit(None).cast("string").alias("text"))
+    history = RowHistory(spark, run_dir(spark, "history"), rows.schema, buckets=8)
+    history.add(rows, 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = history.new_rows(rows.where("id % 2 = 0").union(rows.select(-F.col("id"), "text")), 1)
+        assert new.count() == 999
+        plan = new._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    stored = plan[plan.rindex("SortMergeJoin"):].split("FileScan parquet spark_catalog")
+    assert "Bucketed: true" in stored[1]
+    assert "Exchange" not in stored[0][stored[0].rindex("Sort ["):]
+
+
+def test_result_files_match_sql(spark, folder):
+    assert assert_same(result_files_to_silver(spark, folder), duck(folder), RESULT_FILES_TO_SILVER_SQL) > 0
+
+
+def test_files_with_other_headers(spark):
+    lines = spark.createDataFrame(
+        [
+            ("a", 0, "x,y"), ("a", 1, '1,"p, ""q"""'), ("a", 2, "2"), ("a", 3, "3,r,s"),
+            ("b", 0, "more,y,x,z"), ("b", 1, "m,t,4,n"), ("b", 2, "m,,five"), ("c", 0, "z"), ("c", 1, "only"),
+        ],
+        LINES,
+    )
+    found = read_landing_by_name(lines, [("x", "bigint"), ("y", "string")]).collect()
+    assert {tuple(r) for r in found} == {(1, 'p, "q"'), (2, None), (3, "r"), (4, "t"), (None, None)}
+    assert len(found) == 6
+    assert read_landing_by_name(lines.limit(0), [("x", "bigint")]).count() == 0
