@@ -363,16 +363,20 @@ def stream_avg_backfill(spark: SparkSession, folder: str, as_of: datetime | None
     return read_layer(spark, root, "gold", "stream_avg_stats")
 
 
-STREAM_AVG_BACKFILL_SQL = f"""
+def _stream_avg_sql(bio: str) -> str:
+    return f"""
 WITH m AS ({_decoded_json_sql(q.decode_compat_sql())}),
      b AS (SELECT athlete_id, sex, country_noc, {q.parse_sql('height')} AS h, {q.parse_sql('weight')} AS w
-           FROM athlete_bio WHERE height IS NOT NULL AND weight IS NOT NULL)
+           FROM {bio} WHERE height IS NOT NULL AND weight IS NOT NULL)
 SELECT m.sport, m.medal, b.sex, b.country_noc, avg(b.h) AS avg_height, avg(b.w) AS avg_weight
 FROM m JOIN b ON m.athlete_id = b.athlete_id
 WHERE b.h IS NOT NULL AND b.w IS NOT NULL
 GROUP BY ALL"""
 
 
+STREAM_AVG_BACKFILL_SQL = _stream_avg_sql("athlete_bio")
+
+
 # --- biography change feed ---------------------------------------------------
 
 def bio_changes_current(spark: SparkSession, folder: str) -> DataFrame:
@@ -426,6 +430,8 @@ SELECT {columns} FROM (
 
 
 BIO_MERGE_CHANGES_SQL = _merge_sql("*")
+# Every message with the biographies as they are after all changes.
+STREAM_AVG_LATE_BIO_SQL = _stream_avg_sql(f"({BIO_MERGE_CHANGES_SQL})")
 
 
 def bio_state_as_of(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -506,6 +512,18 @@ WHERE athlete_id IS NOT NULL AND athlete_id NOT IN (
   WHERE athlete_id IS NOT NULL AND ({q.parse_sql('height')}) IS NOT NULL AND ({q.parse_sql('weight')}) IS NOT NULL)"""
 
 
+STREAM_MESSAGE_BALANCE_SQL = f"""
+WITH usable AS (
+  SELECT athlete_id FROM athlete_bio
+  WHERE athlete_id IS NOT NULL AND ({q.parse_sql('height')}) IS NOT NULL AND ({q.parse_sql('weight')}) IS NOT NULL)
+SELECT topic, partition, count(*) AS received,
+       count(*) FILTER (athlete_id IN (SELECT athlete_id FROM usable)) AS joined,
+       count(*) FILTER (athlete_id NOT IN (SELECT athlete_id FROM usable)) AS unmatched,
+       count(*) FILTER (athlete_id IS NULL) AS rejected
+FROM ({_decoded_json_sql(q.decode_compat_sql(), keep=("topic",))})
+GROUP BY ALL"""
+
+
 def bio_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every state of every biography row with its validity interval
     (``valid_from``/``valid_to``, NULL for open ends), from the stored table

@@ -16,6 +16,7 @@ from podium.operators.changes import bio_versions
 from podium.session import run_dir
 from podium.sources.layers import read_table
 from podium.sources.topics import read_message_files
+from podium.streaming.balance import keep_balance, total_balance
 from podium.streaming.checkpoints import checkpoint_run
 from podium.streaming.enrich import (
     enrich_stream,
@@ -25,6 +26,7 @@ from podium.streaming.enrich import (
     start_batches,
     start_stream,
 )
+from podium.streaming.late_bio import FollowedAverages, start_followed_averages
 from podium.streaming.sinks import (
     ConsoleSink,
     LatestTableSink,
@@ -159,8 +161,11 @@ def stream_avg_strict(spark: SparkSession, folder: str) -> DataFrame:
         .trigger(**ONCE)
         .start()
     )
-    _enrich(spark, folder, [LatestTableSink(f"{root}/table")], root, decode_mode="strict", finite_only=True)
-    _run(side)
+    try:
+        _enrich(spark, folder, [LatestTableSink(f"{root}/table")], root, decode_mode="strict", finite_only=True)
+        _run(side)
+    finally:
+        side.stop()
     return read_versioned(spark, f"{root}/table")
 
 
@@ -178,3 +183,24 @@ def stream_avg_fresh_bio(spark: SparkSession, folder: str) -> DataFrame:
     sinks = [LatestTableSink(f"{root}/table")]
     _run(start_asof_stream(topic_replay(spark, folder), versions, sinks, f"{root}/checkpoint", f"{root}/state", ONCE))
     return read_versioned(spark, f"{root}/table")
+
+
+def stream_avg_late_bio(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrichment whose averages are corrected when a biography comes, changes or goes."""
+    root = run_dir(spark, "stream_avg_late_bio")
+    kind = read_table(spark, folder, "bio_changes").schema
+    changes = spark.readStream.schema(kind).option("pathGlobFilter", "bio_changes.parquet").parquet(folder)
+    run = FollowedAverages(
+        spark, lambda: read_table(spark, folder, "athlete_bio"), f"{root}/kept", [LatestTableSink(f"{root}/table")]
+    )
+    _run(start_followed_averages(topic_replay(spark, folder), changes, run, f"{root}/checkpoint", ONCE))
+    return read_versioned(spark, f"{root}/table")
+
+
+def stream_message_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every message, per topic and partition, added up over all micro-batches."""
+    root = run_dir(spark, "stream_message_balance")
+    run = keep_balance(spark, lambda: read_table(spark, folder, "athlete_bio"), f"{root}/balance")
+    writer = topic_replay(spark, folder).writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(run)
+    _run(writer.trigger(**ONCE).start())
+    return total_balance(spark.read.parquet(f"{root}/balance"))
