@@ -18,7 +18,15 @@ import argparse
 import logging
 import sys
 
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from podium.config import JdbcConfig, KafkaConfig
 from podium.session import build_session
+from podium.sources import jdbc, topics
+from podium.streaming.checkpoints import checkpoint_run
+from podium.streaming.enrich import running_fresh_averages, start_batches
+from podium.streaming.sinks import ConsoleSink, JdbcSnapshotSink, TopicSink
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -45,26 +53,18 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
-def _stream(spark, args) -> None:
-    from podium.config import JdbcConfig, KafkaConfig
-    from podium.sources.jdbc import read_jdbc_ranges
-    from podium.sources.topics import read_kafka_stream
-    from podium.streaming import JdbcSnapshotSink, TopicSink, enrich_stream, start_stream
-    from podium.streaming.checkpoints import checkpoint_run
-    from podium.streaming.sinks import ConsoleSink
-
+def start_enrichment(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
+    """The enrichment between broker and database, with all it keeps in one folder per reset."""
     kafka, db = KafkaConfig.from_env(), JdbcConfig.mysql_from_env()
-    messages = read_kafka_stream(spark, kafka, max_offsets_per_trigger=args.max_offsets_per_trigger)
-    bio = read_jdbc_ranges(spark, db, args.bio_table, "athlete_id", num_partitions=args.bio_partitions)
-    sinks = [TopicSink(kafka), JdbcSnapshotSink(db, db.table(kafka.output_name), args.table_mode)]
-    query = start_stream(
-        enrich_stream(messages, bio, args.decode_mode, args.finite_only),
-        sinks + [ConsoleSink()] * args.console,
-        checkpoint_run(spark, args.checkpoint, args.reset),
-        trigger={"processingTime": f"{args.trigger_seconds} seconds"},
-        query_name="athlete_enrichment",
+    messages = topics.read_kafka_stream(spark, kafka, max_offsets_per_trigger=args.max_offsets_per_trigger)
+    place = checkpoint_run(spark, args.checkpoint, args.reset)
+    run = int(place.rpartition("=")[2])
+    outputs = [TopicSink(kafka), JdbcSnapshotSink(db, db.table(kafka.output_name), args.table_mode, run)]
+    batches = running_fresh_averages(
+        lambda: jdbc.read_jdbc_ranges(spark, db, args.bio_table, "athlete_id", num_partitions=args.bio_partitions),
+        f"{place}/state", outputs + [ConsoleSink()] * args.console, args.decode_mode, args.finite_only,
     )
-    query.awaitTermination()
+    return start_batches(messages, batches, f"{place}/progress", {"processingTime": f"{args.trigger_seconds} seconds"})
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -85,7 +85,7 @@ def main(argv: list[str] | None = None) -> int:
         elif args.command == "gold":
             to_gold(spark, args.root)
         else:
-            _stream(spark, args)
+            start_enrichment(spark, args).awaitTermination()
     except StageFailed as exc:
         logging.getLogger("podium").error("%s", exc)
         return 1

@@ -10,12 +10,15 @@ Against a live broker the same ``enrich_stream`` / ``start_stream`` calls take
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from podium.functions.payload import encode_rows
 from podium.operators.averages import AVG_KEYS
 from podium.operators.changes import bio_versions
 from podium.session import run_dir
 from podium.sources.layers import read_table
 from podium.sources.topics import read_message_files
+from podium.streaming.agreed import AgreedOutputs, read_agreed
 from podium.streaming.balance import keep_balance, total_balance
 from podium.streaming.checkpoints import checkpoint_run
 from podium.streaming.enrich import (
@@ -204,3 +207,14 @@ def stream_message_balance(spark: SparkSession, folder: str) -> DataFrame:
     writer = topic_replay(spark, folder).writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(run)
     _run(writer.trigger(**ONCE).start())
     return total_balance(spark.read.parquet(f"{root}/balance"))
+
+
+def stream_outputs_agree(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrichment whose topic and table show the same micro-batch at any time: each
+    average of the table, the number of its batch and the message that the topic has for it."""
+    root = run_dir(spark, "stream_outputs_agree")
+    outputs = {"table": lambda batch: batch, "topic": encode_rows}
+    _enrich(spark, folder, [AgreedOutputs(f"{root}/outputs", outputs)], root)
+    batch_id, (table, topic) = read_agreed(spark, f"{root}/outputs", "table", "topic")
+    messages = table.select("*", F.to_json(F.struct(*table.columns)).alias("value"))
+    return messages.join(topic.select("value"), "value").select(*table.columns, F.lit(batch_id).alias("batch_id"), "value")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from podium.operators.messages import decode_messages
+from podium.streaming.state import disk_state
 
 _WRITTEN = r"^\d{4}-\d\d-\d\d(T\d\d:\d\d:\d\dZ| \d\d:\d\d:\d\d)$"
 _EPOCH = r"^-?\d{1,12}$"
@@ -28,7 +29,7 @@ def start_topic_store(
 
     Messages of equal key and value are re-sent copies and stored once, however
     far apart; the state holds the key and a digest of every distinct message,
-    so it grows with the topic.  Each micro-batch has its own folder, which a
+    so it grows with the topic and lies on disk (``disk_state``).  Each micro-batch has its own folder, which a
     retry overwrites.  Messages are laid out by event date, for readers that
     want some days only.
     """
@@ -52,7 +53,8 @@ def start_topic_store(
     decoded = decode_messages(once, decode_mode, keep=("partition", "offset", "value"))
     timed = decoded.withColumn("event_time", event_time(F.col("event_time_text"))).drop("event_time_text")
     writer = timed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return (writer.trigger(**trigger) if trigger else writer).start()
+    with disk_state(messages.sparkSession):
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 def read_topic_store(spark: SparkSession, path: str) -> DataFrame:
