@@ -512,6 +512,23 @@ WHERE athlete_id IS NOT NULL AND athlete_id NOT IN (
   WHERE athlete_id IS NOT NULL AND ({q.parse_sql('height')}) IS NOT NULL AND ({q.parse_sql('weight')}) IS NOT NULL)"""
 
 
+STREAM_MEDALS_BY_DAY_SQL = f"""
+WITH d AS (
+  SELECT d.athlete_id, lower(d.medal) AS medal, CASE
+        WHEN regexp_full_match(event_time_text, '\\d{{4}}-\\d\\d-\\d\\d(T\\d\\d:\\d\\d:\\d\\dZ| \\d\\d:\\d\\d:\\d\\d)')
+        THEN CAST(TRY_CAST(event_time_text[:10] || ' ' || event_time_text[12:19] AS TIMESTAMP) AS DATE)
+        WHEN regexp_full_match(event_time_text, '-?\\d{{1,12}}')
+        THEN CAST(to_timestamp(CAST(event_time_text AS BIGINT)) AT TIME ZONE 'UTC' AS DATE) END AS event_date
+  FROM ({_decoded_json_sql(q.decode_compat_sql())}) d
+  JOIN ({MESSAGE_RESEND_DEDUP_SQL}) f ON f.partition = d.partition AND f."offset" = d."offset"
+  WHERE d.athlete_id IS NOT NULL AND lower(d.medal) IN ('gold', 'silver', 'bronze')),
+     n AS (SELECT DISTINCT athlete_id, upper(trim(country_noc, ' ')) AS country_noc FROM athlete_bio WHERE country_noc IS NOT NULL)
+SELECT d.event_date, n.country_noc, count(*) FILTER (medal = 'gold') AS gold,
+       count(*) FILTER (medal = 'silver') AS silver, count(*) FILTER (medal = 'bronze') AS bronze
+FROM d LEFT JOIN n ON d.athlete_id = n.athlete_id
+GROUP BY ALL"""
+
+
 STREAM_MESSAGE_BALANCE_SQL = f"""
 WITH usable AS (
   SELECT athlete_id FROM athlete_bio

@@ -30,6 +30,7 @@ from podium.streaming.enrich import (
     start_stream,
 )
 from podium.streaming.late_bio import FollowedAverages, start_followed_averages
+from podium.streaming.medal_tally import start_medal_tally
 from podium.streaming.sinks import (
     ConsoleSink,
     LatestTableSink,
@@ -218,3 +219,13 @@ def stream_outputs_agree(spark: SparkSession, folder: str) -> DataFrame:
     batch_id, (table, topic) = read_agreed(spark, f"{root}/outputs", "table", "topic")
     messages = table.select("*", F.to_json(F.struct(*table.columns)).alias("value"))
     return messages.join(topic.select("value"), "value").select(*table.columns, F.lit(batch_id).alias("batch_id"), "value")
+
+
+def stream_medals_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Medals per country and day of the event, each message once."""
+    root = run_dir(spark, "stream_medals_by_day")
+    messages = topic_replay(spark, folder)
+    _run(start_medal_tally(
+        messages, lambda: read_table(spark, folder, "athlete_bio"), f"{root}/tally", f"{root}/checkpoint", ONCE
+    ))
+    return read_versioned(spark, f"{root}/tally")

@@ -22,6 +22,16 @@ def event_time(text: Column) -> Column:
     )
 
 
+def event_date(time: Column) -> Column:
+    """The UTC date of ``time``, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
+def first_sent(messages: DataFrame) -> DataFrame:
+    """A stream's messages without re-sent copies (equal key and value), however far apart."""
+    return messages.withColumn("digest", F.sha2("value", 256)).dropDuplicates(["key", "digest"])
+
+
 def start_topic_store(
     messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, decode_mode: str = "compat"
 ) -> StreamingQuery:
@@ -38,7 +48,7 @@ def start_topic_store(
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             stored = batch.where("athlete_id is not null").drop("partition", "offset", "value")
-            dated = stored.withColumn("event_date", F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / 86400).cast("int")))
+            dated = stored.withColumn("event_date", event_date(F.col("event_time")))
             # Few files per day, and a day with many messages spread over several tasks.
             dated.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(
                 f"{path}/messages/batch_id={batch_id}"
@@ -49,8 +59,7 @@ def start_topic_store(
         finally:
             batch.unpersist()
 
-    once = messages.withColumn("digest", F.sha2("value", 256)).dropDuplicates(["key", "digest"])
-    decoded = decode_messages(once, decode_mode, keep=("partition", "offset", "value"))
+    decoded = decode_messages(first_sent(messages), decode_mode, keep=("partition", "offset", "value"))
     timed = decoded.withColumn("event_time", event_time(F.col("event_time_text"))).drop("event_time_text")
     writer = timed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     with disk_state(messages.sparkSession):
