@@ -67,19 +67,19 @@ def _near(weak: DataFrame, parts: DataFrame, reach: int) -> DataFrame:
     """Pairs of a weak part and another part at most ``reach`` code points apart.
 
     A part is listed under every bucket it touches, widened by ``reach`` on the
-    ``parts`` side, so each near pair meets in the bucket of the weak part's start.
+    ``parts`` side, so each near pair meets in some bucket, and long parts in several.
     """
 
     def bucket(position: Column) -> Column:
         return F.floor(position / reach)
 
-    left = weak.withColumn("bucket", bucket(F.col("start")))
+    left = weak.withColumn("bucket", F.explode(F.sequence(bucket(F.col("start")), bucket(F.col("end")))))
     right = parts.select(
         "row_id",
         F.col("kind").alias("other"),
         F.col("start").alias("other_start"),
         F.col("end").alias("other_end"),
-        F.explode(F.sequence(bucket(F.col("start") - 2 * reach), bucket(F.col("end") + reach))).alias("bucket"),
+        F.explode(F.sequence(bucket(F.col("start") - reach), bucket(F.col("end") + reach))).alias("bucket"),
     )
     close = (F.col("other_start") - F.col("end") <= reach) & (F.col("start") - F.col("other_end") <= reach)
     return left.join(right, ["row_id", "bucket"]).where(close)
