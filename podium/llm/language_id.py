@@ -87,13 +87,13 @@ def _has_letter(text: str) -> bool:
 def build_filter(
     typical: pd.DataFrame, languages: list[str], most_common: str, cells_per_ngram: int = 12
 ) -> LanguageFilter:
-    """``typical`` has one row per ``lang`` and ``gram`` (32-bit)."""
+    """``typical`` has one row per ``lang`` (its place in ``languages``) and ``gram`` (32-bit)."""
     per_language = typical.groupby("lang").size().max() if len(typical) else 1
     bits = max(10, int(np.ceil(np.log2(per_language * cells_per_ngram))))
     cells = np.zeros((1 << bits, (len(languages) + 63) // 64 or 1), np.uint64)
     rates = np.zeros(len(languages))
-    for i, language in enumerate(languages):
-        grams = typical.loc[typical["lang"] == language, "gram"].to_numpy(np.int64).astype(np.uint32)
+    for i in range(len(languages)):
+        grams = typical.loc[typical["lang"] == i, "gram"].to_numpy(np.int64).astype(np.uint32)
         used = np.zeros(1 << bits, bool)
         for place in _cells(grams, bits):
             used[place] = True
@@ -126,33 +126,28 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def learn_languages(
-    labelled: DataFrame, ngrams_per_language: int = 30_000, contrast: float = 0.3
-) -> LanguageFilter:
+def learn_languages(labelled: DataFrame, least_share: float = 1e-6, contrast: float = 0.3) -> LanguageFilter:
     """Learn from all rows of ``labelled`` (``text``, non-null ``lang``).
 
     An n-gram is typical for a language when its share of that language's text
-    is at least ``contrast`` times its highest share in any language.  The
-    filter holds the ``ngrams_per_language`` most frequent of those.
+    is at least ``contrast`` times its highest share in any language.  The filter
+    holds all of those that make up ``least_share`` of the language or more, of
+    which there can't be over ``1 / least_share``, however large the corpus is.
     """
     counts = materialize(count_ngrams(labelled.where("lang is not null")), "ngram-counts")
     # One row per language, so the counts of a large language stay spread over all tasks.
     totals = materialize(counts.groupBy("lang").agg(F.sum("n").alias("total")), "ngram-totals")
+    sizes = {row["lang"]: row["total"] for row in totals.collect()}
+    if not sizes:
+        return build_filter(pd.DataFrame({"lang": [], "gram": []}), [], UNKNOWN)
+    languages = sorted(sizes)
     shares = counts.join(totals, "lang").withColumn("share", F.col("n") / F.col("total"))
     typical = shares.withColumn("highest", F.max("share").over(Window.partitionBy("gram"))).where(
-        (F.col("share") >= contrast * F.col("highest")) & (F.col("n") > 1)
-    )
-    order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    chosen = (
-        typical.withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= ngrams_per_language)
-        .select("lang", "gram", "total")
-        .toPandas()
+        (F.col("share") >= contrast * F.col("highest")) & (F.col("share") >= least_share) & (F.col("n") > 1)
     )
-    if not len(chosen):
-        return build_filter(chosen, [], UNKNOWN)
-    languages = sorted(chosen["lang"].unique())
-    return build_filter(chosen, languages, chosen.loc[chosen["total"].idxmax(), "lang"])
+    number = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")).cast("int") - 1
+    chosen = typical.select(number.alias("lang"), "gram").toPandas()
+    return build_filter(chosen, languages, max(languages, key=lambda name: sizes[name]))
 
 
 def predict_language(spark, model: LanguageFilter, text: Column) -> Column:
