@@ -34,7 +34,7 @@ MAX_GROUPS = 8
 _SHARDS = 64
 _WORDS_AT_ONCE = 1 << 17
 # Stretches of text that are predicted and then counted: short at first, then longer.
-_BYTES_AT_ONCE = (1 << 11, 1 << 21)
+_BYTES_AT_ONCE = (1 << 11, 1 << 20)
 # How strongly the model counts against the document's own words so far.
 STRENGTHS = (500.0, 30_000.0)
 # Shares of the running bytes in a word's probability; the rest is from word counts.

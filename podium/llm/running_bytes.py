@@ -108,10 +108,11 @@ class Learner:
                     mixed += stated
                     stated /= mixed
                     self.won[k] += np.bincount(gates[k][row], stated, GATES)
-                    cells[k].append(cell)
+                    cells[k].append(cell.astype(np.int32))  # half the memory until they are counted
         for k, parts in enumerate(cells):
             if parts:
                 new = np.bincount(np.concatenate(parts), minlength=self.counts.shape[1])
+                parts.clear()
                 self.seen[k] += np.bincount(gates[k], new.reshape(-1, 16).sum(axis=1), GATES)
                 self.counts[k] += new.astype(np.int32)
 
