@@ -147,6 +147,19 @@ GOLD_AVG_STATS_SQL = q.gold_sql("None")
 GOLD_AVG_STATS_KEEP_NULL_SQL = q.gold_sql(None)
 
 
+def _landed_sql(table: str, columns: tuple[str, ...], types: dict[str, str]) -> str:
+    return q.csv_sql(f"(SELECT * FROM landing_lines WHERE starts_with(file, '{table}/'))", columns, types)
+
+
+LANDING_BIO_TO_BRONZE_TYPED_SQL = _landed_sql(BIO, tuple(name for name, _ in BIO_CSV_SCHEMA), {"athlete_id": "BIGINT"})
+# Landed biographies have no descriptions.
+MEDALLION_FROM_LANDING_SQL = q.gold_sql(
+    "None",
+    f"({_landed_sql(BIO, q.BIO_COLUMNS, {'athlete_id': 'BIGINT'})})",
+    f"({_landed_sql(RESULTS, q.RESULT_COLUMNS, q.RESULT_TYPES)})",
+)
+
+
 def medallion_from_landing(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """The whole chain on the landing lines; returns the gold averages."""
     root = run_dir(spark, "medallion_from_landing")
@@ -363,14 +376,14 @@ def stream_avg_backfill(spark: SparkSession, folder: str, as_of: datetime | None
     return read_layer(spark, root, "gold", "stream_avg_stats")
 
 
-def _stream_avg_sql(bio: str) -> str:
+def _stream_avg_sql(bio: str, text: str | None = None, usable: str = "IS NOT NULL") -> str:
     return f"""
-WITH m AS ({_decoded_json_sql(q.decode_compat_sql())}),
+WITH m AS ({_decoded_json_sql(text or q.decode_compat_sql())}),
      b AS (SELECT athlete_id, sex, country_noc, {q.parse_sql('height')} AS h, {q.parse_sql('weight')} AS w
            FROM {bio} WHERE height IS NOT NULL AND weight IS NOT NULL)
 SELECT m.sport, m.medal, b.sex, b.country_noc, avg(b.h) AS avg_height, avg(b.w) AS avg_weight
 FROM m JOIN b ON m.athlete_id = b.athlete_id
-WHERE b.h IS NOT NULL AND b.w IS NOT NULL
+WHERE (b.h) {usable} AND (b.w) {usable}
 GROUP BY ALL"""
 
 
@@ -488,6 +501,8 @@ _STRICT_TEXT = """CASE WHEN starts_with(decode(value), '"')
 PAYLOAD_DECODE_STRICT_SQL = f"""
 SELECT *, athlete_id IS NULL AS rejected FROM ({_decoded_json_sql(_STRICT_TEXT)})"""
 
+STREAM_AVG_STRICT_SQL = _stream_avg_sql("athlete_bio", _STRICT_TEXT, "NOT IN ('nan'::DOUBLE, 'inf'::DOUBLE, '-inf'::DOUBLE)")
+
 STREAM_REJECTS_SQL = f"""
 SELECT d.partition, d."offset", decode(m.value) AS value
 FROM ({_decoded_json_sql(q.decode_compat_sql())}) d

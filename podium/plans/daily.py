@@ -142,18 +142,7 @@ def result_files_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     return history.day(1)
 
 
-# Fields are cut by a pattern: a quoted field with doubled quotes, or a plain one.
 RESULT_FILES_TO_SILVER_SQL = f"""
-WITH cut AS (
-  SELECT file, line_no, regexp_extract_all(',' || line, ',("([^"]|"")*"|[^,]*)', 1) AS f FROM result_files),
-     named AS (SELECT d.f, h.f AS h FROM cut d JOIN cut h ON d.file = h.file AND h.line_no = 0 WHERE d.line_no > 0),
-     plain AS (
-  SELECT h, list_transform(f, lambda x: nullif(
-           CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"') ELSE x END, '')) AS f FROM named),
-     typed AS (SELECT {{fields}} FROM plain),
-     fresh AS ({q.silver_sql('typed', q.RESULT_COLUMNS)})
+WITH landed AS ({q.csv_sql('result_files', q.RESULT_COLUMNS, q.RESULT_TYPES)}),
+     fresh AS ({q.silver_sql('landed', q.RESULT_COLUMNS)})
 SELECT * FROM fresh EXCEPT ({q.silver_sql('athlete_event_results', q.RESULT_COLUMNS)})"""
-_TYPES = {"edition_id": "BIGINT", "result_id": "BIGINT", "athlete_id": "BIGINT", "is_team_sport": "BOOLEAN"}
-RESULT_FILES_TO_SILVER_SQL = RESULT_FILES_TO_SILVER_SQL.format(
-    fields=", ".join(f"TRY_CAST(f[list_position(h, '{c}')] AS {_TYPES.get(c, 'VARCHAR')}) AS {c}" for c in q.RESULT_COLUMNS)
-)

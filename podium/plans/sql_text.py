@@ -43,11 +43,31 @@ def silver_sql(table: str, columns: tuple[str, ...], null_literal: str | None =
     return f"SELECT DISTINCT {exprs} FROM {table}"
 
 
-def gold_sql(null_literal: str | None = "None") -> str:
+RESULT_TYPES = {"edition_id": "BIGINT", "result_id": "BIGINT", "athlete_id": "BIGINT", "is_team_sport": "BOOLEAN"}
+
+
+def csv_sql(lines: str, columns: tuple[str, ...], types: dict[str, str]) -> str:
+    """Rows of CSV lines (``file``, ``line_no``, ``line``), columns found by each file's header.
+
+    Fields are cut by a pattern: a quoted field with doubled quotes, or a plain one.
+    """
+    fields = ", ".join(f"TRY_CAST(f[list_position(h, '{c}')] AS {types.get(c, 'VARCHAR')}) AS {c}" for c in columns)
+    return f"""
+SELECT {fields}
+FROM (SELECT h, list_transform(f, lambda x: nullif(
+               CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"') ELSE x END, '')) AS f
+      FROM (SELECT d.f, h.f AS h
+            FROM (SELECT *, regexp_extract_all(',' || line, ',("([^"]|"")*"|[^,]*)', 1) AS f FROM {lines}) d
+            JOIN (SELECT *, regexp_extract_all(',' || line, ',("([^"]|"")*"|[^,]*)', 1) AS f FROM {lines}) h
+              ON d.file = h.file AND h.line_no = 0
+            WHERE d.line_no > 0))"""
+
+
+def gold_sql(null_literal: str | None = "None", bio: str = "athlete_bio", results: str = "athlete_event_results") -> str:
     """Gold averages over the silver forms of both tables."""
     return f"""
-WITH b AS ({silver_sql('athlete_bio', BIO_COLUMNS, null_literal)}),
-     r AS ({silver_sql('athlete_event_results', RESULT_COLUMNS, null_literal)})
+WITH b AS ({silver_sql(bio, BIO_COLUMNS, null_literal)}),
+     r AS ({silver_sql(results, RESULT_COLUMNS, null_literal)})
 SELECT r.sport, r.medal, b.sex, b.country_noc,
        avg(CAST({parse_sql('b.height', 'FLOAT')} AS DOUBLE)) AS avg_height,
        avg(CAST({parse_sql('b.weight', 'FLOAT')} AS DOUBLE)) AS avg_weight

@@ -1,6 +1,7 @@
 """Batch and streaming jobs against their DuckDB SQL, on sf0.01 and the odd tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from podium.plans import batch
 from podium.streaming import jobs
@@ -8,6 +9,8 @@ from tests.compare import assert_same, duck
 
 WITH_SQL = [
     ("landing_malformed_lines", batch.LANDING_MALFORMED_LINES_SQL),
+    ("landing_bio_to_bronze_typed", batch.LANDING_BIO_TO_BRONZE_TYPED_SQL),
+    ("medallion_from_landing", batch.MEDALLION_FROM_LANDING_SQL),
     ("bronze_bio_to_silver", batch.BRONZE_BIO_TO_SILVER_SQL),
     ("bronze_results_to_silver", batch.BRONZE_RESULTS_TO_SILVER_SQL),
     ("gold_avg_stats", batch.GOLD_AVG_STATS_SQL),
@@ -38,6 +41,7 @@ STREAMS = [
     ("stream_avg_upsert", batch.STREAM_AVG_BACKFILL_SQL),
     ("snapshot_log_latest", batch.STREAM_AVG_BACKFILL_SQL),
     ("stream_rejects", batch.STREAM_REJECTS_SQL),
+    ("stream_avg_strict", batch.STREAM_AVG_STRICT_SQL),
     ("stream_avg_fresh_bio", batch.STREAM_AVG_FRESH_BIO_SQL),
 ]
 
@@ -62,6 +66,16 @@ def test_stream_query_matches_sql(spark, folder, con, name, sql):
     assert_same(getattr(jobs, name)(spark, folder), con, sql) > 0
 
 
+def test_snapshot_log_and_topic_hold_the_averages(spark, folder, con):
+    log = jobs.stream_snapshot_log(spark, folder)
+    assert [r[0] for r in log.select("batch_id").distinct().collect()] == [0]
+    assert_same(log.drop("batch_id"), con, batch.STREAM_AVG_BACKFILL_SQL)
+    kind = ", ".join(f"{name} {kind}" for name, kind in log.drop("batch_id").dtypes)
+    sent = jobs.stream_fanout_sinks(spark, folder).where("key is null")
+    # NaN travels as text in JSON, which the reader takes for the number again.
+    assert_same(sent.select(F.from_json("value", kind).alias("m")).select("m.*"), con, batch.STREAM_AVG_BACKFILL_SQL)
+
+
 def test_gold_columns_and_types(spark, sf):
     df = batch.gold_avg_stats(spark, sf)
     assert df.dtypes == [
