@@ -17,6 +17,7 @@ document meet their counts in a shuffled join.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -96,10 +97,12 @@ def learn_running_bytes(texts: DataFrame) -> running_bytes.Reader:
         learner.read(waiting)
         weights = np.concatenate([learner.won, learner.seen]).tobytes()
         for shard, part in enumerate(np.split(learner.counts.reshape(-1), _SHARDS)):
-            yield pd.DataFrame({"shard": [shard], "counts": [part.tobytes()], "weights": [b"" if shard else weights]})
+            # Most cells are small or empty, and a table of every task goes to disk.
+            packed = zlib.compress(part.tobytes(), 1)
+            yield pd.DataFrame({"shard": [shard], "counts": [packed], "weights": [b"" if shard else weights]})
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(part, np.int32).astype(np.int64) for part in rows["counts"])
+        total = sum(np.frombuffer(zlib.decompress(part), np.int32).astype(np.int64) for part in rows["counts"])
         weights = sum(np.frombuffer(part) for part in rows["weights"])
         return pd.DataFrame(
             {"shard": rows["shard"][:1], "counts": [total.astype(np.float32).tobytes()], "weights": [weights.tobytes()]}
