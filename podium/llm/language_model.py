@@ -138,10 +138,10 @@ def learn_spelling(words: DataFrame) -> spelling.Speller:
                 waiting = []
         spelling.count_bits(waiting, counts)
         for shard, part in enumerate(np.split(counts.reshape(-1), _SHARDS)):
-            yield pd.DataFrame({"shard": [shard], "counts": [part.tobytes()]})
+            yield pd.DataFrame({"shard": [shard], "counts": [zlib.compress(part.tobytes(), 1)]})
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(part, np.int32) for part in rows["counts"])
+        total = sum(np.frombuffer(zlib.decompress(part), np.int32) for part in rows["counts"])
         return pd.DataFrame({"shard": rows["shard"][:1], "odds": [spelling.log_odds(total).tobytes()]})
 
     once = words.where("n = 1").select("word").coalesce(MODEL_TASKS)
