@@ -1,14 +1,11 @@
 """Scores texts by how well a model of the training texts predicts them.
 
-Every word is predicted in its place by a mix of two models.  One reads the
-running text byte by byte, with contexts that reach across words, and mixes
-their predictions by gated weights that were learned online.  The other has the
-word's counts over all training texts, once for each group of texts (such as a
-language), a chance for new words by their spelling, which bit predictors learn
-from rare words, and raises the chance of words that the text has had before.
-Within a text the prediction is refined adaptively: what was read so far decides how
-much each group and each share of the two models weighs.  The sum is the text's
-total log-probability, which is also its size in bits under the model.
+Every word is predicted in its place, as a path of binary decisions that several
+hashed-context predictors foresee and gated weights combine (``word_paths``).
+Frequent words have a path of their own.  All others share one that says "a rare
+word"; which one it is follows from its count over all training texts, and for new
+words from its spelling (``spelling``).  The sum is the text's total
+log-probability, which is also its size in bits under the model.
 
 Word counts grow with the corpus and are joined, never collected.  Only the
 ``FREQUENT`` most common words travel to every task; the others of each
@@ -26,22 +23,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm import running_bytes, spelling
+from podium.llm import spelling, word_paths
 from podium.llm.tables import materialize
 
 FREQUENT = 1 << 18
-MODEL_TASKS = 64
-MAX_GROUPS = 8
+# Learning from fewer words isn't worth a task's tables.
+WORDS_PER_TASK = 1 << 21
+# A word tells the group of a text if this share of its occurrences is in one group.
+TELLING = 0.9
 _SHARDS = 64
-_WORDS_AT_ONCE = 1 << 17
-# Stretches of text that are predicted and then counted: short at first, then longer.
-_BYTES_AT_ONCE = (1 << 11, 1 << 20)
-# How strongly the model counts against the document's own words so far.
-STRENGTHS = (500.0, 30_000.0)
-# Shares of the running bytes in a word's probability; the rest is from word counts.
-BYTE_SHARES = (0.05, 0.5)
-# Share of a group's own word counts in its predictor; the rest is from all texts.
-OWN_SHARE = 0.95
+_ADDED_AT_ONCE = 256
+_TABLES = "shard int, counts binary, others binary"
+# Stretches of words that are predicted and then counted: short at first, then longer.
+_WORDS_AT_ONCE = (1 << 10, 1 << 18)
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -50,176 +44,160 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "replace").translate(_LOWER).split(), b""]
 
 
-def count_words(docs: DataFrame, groups: int) -> DataFrame:
-    """``word`` and its counts ``n_0``, ``n_1``, ... in the texts of each group.
+def count_words(docs: DataFrame) -> DataFrame:
+    """Each ``word`` with its count ``n`` in the texts to learn from, and the ``group`` that it tells, if any.
 
-    ``docs`` has ``text`` and ``group``; texts of group -1 are not learned from,
-    but their words are listed.
+    ``docs`` has ``text``, ``learn`` and ``group``; the words of texts that are not
+    learned from are listed too, with a count of 0 if they are in no other.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for group, rows in batch.groupby("group"):
+            for (group, learn), rows in batch.groupby(["group", "learn"], dropna=False):
                 found: Counter[bytes] = Counter()
                 for text in rows["text"]:
                     found.update(tokens(text))
-                yield pd.DataFrame(
-                    {"word": list(found), "group": group, "n": np.fromiter(found.values(), np.int64, len(found))}
-                )
+                n = np.fromiter(found.values(), np.int64, len(found)) * int(learn)
+                yield pd.DataFrame({"word": list(found), "group": group if isinstance(group, str) else None, "n": n})
 
-    sums = [F.sum(F.when(F.col("group") == i, F.col("n")).otherwise(0)).alias(f"n_{i}") for i in range(groups)]
-    counted = docs.select("text", "group").mapInPandas(count, "word binary, group int, n long")
-    total = sum((F.col(f"n_{i}") for i in range(groups)), F.lit(0))
-    return materialize(counted.groupBy("word").agg(*sums).withColumn("n", total), "word-counts")
+    counted = docs.select("text", "learn", "group").mapInPandas(count, "word binary, group string, n long")
+    by_group = counted.groupBy("word", "group").agg(F.sum("n").alias("n"))
+    most = F.max(F.when(F.col("group").isNotNull(), F.struct("n", "group")))
+    words = by_group.groupBy("word").agg(F.sum("n").alias("n"), most.alias("most"))
+    group = F.when((F.col("n") > 1) & (F.col("most.n") >= TELLING * F.col("n")), F.col("most.group"))
+    return materialize(words.select("word", "n", group.alias("group")), "word-counts")
 
 
-def _marked(words: list[bytes]) -> list[bytes]:
-    """The text's bytes in pieces, one per word: what stands before it, words with a space, the end."""
-    return [running_bytes.START, *(word + b" " for word in words[:-1]), b"\n"]
+def _tables(counts: np.ndarray, others: np.ndarray) -> Iterator[pd.DataFrame]:
+    """One task's counts in shards, packed: most cells are small or empty."""
+    for shard, part in enumerate(np.split(counts.reshape(-1), _SHARDS)):
+        packed = zlib.compress(part.astype(np.int64).tobytes(), 1)
+        yield pd.DataFrame({"shard": [shard], "counts": [packed], "others": [b"" if shard else others.tobytes()]})
 
 
-def learn_running_bytes(texts: DataFrame) -> running_bytes.Reader:
-    """Count and weigh the contexts of all bytes of ``texts``.
+def _add_up(tables: DataFrame, tasks: int) -> tuple[np.ndarray, np.ndarray] | None:
+    """The log-odds of all tasks' counts, and the sum of the other numbers; none without a task.
 
-    At most ``MODEL_TASKS`` tasks read the texts, and each returns tables of a
-    fixed size, so what is added up does not depend on the corpus.
+    Tables are added a bounded number at a time, so no task holds those of all.
     """
 
+    def total(rows: pd.DataFrame) -> tuple[np.ndarray, bytes]:
+        counts = sum(np.frombuffer(zlib.decompress(part), np.int64) for part in rows["counts"])
+        return counts, sum(np.frombuffer(part) for part in rows["others"]).tobytes()
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        counts, others = total(rows)
+        packed = zlib.compress(counts.tobytes(), 1)
+        return rows[:1].assign(counts=[packed], others=[others])
+
+    def finish(rows: pd.DataFrame) -> pd.DataFrame:
+        counts, others = total(rows)
+        return rows[:1].assign(counts=[spelling.log_odds(counts).tobytes()], others=[others])
+
+    tables = tables.withColumn("branch", F.spark_partition_id())
+    while tasks > _ADDED_AT_ONCE:
+        tables = tables.withColumn("branch", F.floor(F.col("branch") / _ADDED_AT_ONCE).cast("int"))
+        tables = tables.groupBy("shard", "branch").applyInPandas(add, f"{_TABLES}, branch int")
+        tasks = -(-tasks // _ADDED_AT_ONCE)
+    shards = tables.drop("branch").groupBy("shard").applyInPandas(finish, _TABLES).orderBy("shard").collect()
+    if not shards:
+        return None
+    return np.concatenate([np.frombuffer(row["counts"], np.float32) for row in shards]), np.frombuffer(shards[0]["others"])
+
+
+def _stretches(texts: Iterator[list], size: int) -> Iterator[list]:
+    """Texts in pieces of at most ``size`` words; what comes next is read without the piece before."""
+    for text in texts:
+        for first in range(0, len(text), size):
+            yield text[first : first + size]
+
+
+class _Vocabulary:
+    """Numbers and paths of frequent words; number 0 stands for any other word."""
+
+    def __init__(self, words: list[bytes], counts: np.ndarray, groups: pd.Series, total: int):
+        self.words, self.rare = words, int(total - counts.sum())
+        self.counts = np.concatenate([[max(self.rare, 1)], counts]).astype(np.int64)
+        codes, sizes = word_paths.make_codes(self.counts)
+        self.paths = word_paths.Paths(codes, sizes, np.concatenate([[0], pd.factorize(groups)[0] + 1]))
+
+    def numbers(self) -> dict[bytes, int]:
+        return {word: i for i, word in enumerate(self.words, 1)}
+
+
+def _numbered(texts: list[list[bytes]], numbers: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    return np.fromiter((numbers.get(word, 0) for text in texts for word in text), np.int64, sizes.sum()), sizes
+
+
+def learn_paths(texts: DataFrame, vocabulary, tasks: int) -> word_paths.Reader:
+    """Count and weigh the contexts of all words of ``texts``; ``vocabulary`` is a broadcast one."""
+
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        learner, waiting, held, size = running_bytes.Learner(), [], 0, _BYTES_AT_ONCE[0]
+        numbers, paths = vocabulary.value.numbers(), vocabulary.value.paths
+        learner, waiting, held, (size, most) = word_paths.Learner(), [], 0, _WORDS_AT_ONCE
         for batch in batches:
-            for text in batch["text"]:
-                waiting += _marked(tokens(text))
-                held += len(text or "")
+            for piece in _stretches(map(tokens, batch["text"]), most):
+                waiting.append(piece)
+                held += len(piece)
                 if held >= size:
-                    learner.read(waiting)
-                    waiting, held, size = [], 0, min(size * 2, _BYTES_AT_ONCE[1])
-        learner.read(waiting)
-        weights = np.concatenate([learner.won, learner.seen]).tobytes()
-        for shard, part in enumerate(np.split(learner.counts.reshape(-1), _SHARDS)):
-            # Most cells are small or empty, and a table of every task goes to disk.
-            packed = zlib.compress(part.tobytes(), 1)
-            yield pd.DataFrame({"shard": [shard], "counts": [packed], "weights": [b"" if shard else weights]})
+                    learner.read(paths, *_numbered(waiting, numbers))
+                    waiting, held, size = [], 0, min(size * 4, most)
+        if waiting:
+            learner.read(paths, *_numbered(waiting, numbers))
+        yield from _tables(learner.counts, learner.learned())
 
-    def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(zlib.decompress(part), np.int32).astype(np.int64) for part in rows["counts"])
-        weights = sum(np.frombuffer(part) for part in rows["weights"])
-        return pd.DataFrame(
-            {"shard": rows["shard"][:1], "counts": [total.astype(np.float32).tobytes()], "weights": [weights.tobytes()]}
-        )
-
-    schema = "shard int, counts binary, weights binary"
-    learned = texts.select("text").coalesce(MODEL_TASKS).mapInPandas(learn, schema)
-    shards = learned.groupBy("shard").applyInPandas(add, schema).orderBy("shard").collect()
-    if not shards:
-        start = running_bytes.Learner()
-        return running_bytes.Reader.of(start.counts, start.won, start.seen)
-    counts = np.concatenate([np.frombuffer(row["counts"], np.float32) for row in shards])
-    won, seen = np.frombuffer(shards[0]["weights"]).reshape(2, running_bytes.PREDICTORS, running_bytes.GATES)
-    return running_bytes.Reader.of(counts.reshape(running_bytes.PREDICTORS, -1), won, seen)
+    learned = _add_up(texts.select("text").coalesce(tasks).mapInPandas(learn, _TABLES), tasks)
+    start = word_paths.Learner()
+    odds, others = learned or (spelling.log_odds(start.counts), start.learned())
+    return word_paths.Reader.of(odds.reshape(word_paths.HASHED, -1), others)
 
 
-def learn_spelling(words: DataFrame) -> spelling.Speller:
-    """Fit the bit predictors and their weights on the rarest known words.
+def learn_spelling(words: DataFrame, tasks: int) -> spelling.Speller:
+    """Fit the bit predictors on the distinct ``words``, and their weights on an eighth of them kept apart.
 
-    New words look like words seen once, so those teach the predictors; the
-    weights are learned online from words seen twice, which the predictors have
-    not met.  At most ``MODEL_TASKS`` tasks read the words, and each returns
-    tables of a fixed size, so what is added up does not depend on the corpus.
+    The weights are learned online from words that the predictors have not met,
+    so they suit new words.
     """
-    spark = words.sparkSession
+    apart = F.pmod(F.crc32("word"), F.lit(8)) == 0
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, waiting = spelling.empty_counts(), []
+        counts = spelling.empty_counts()
         for batch in batches:
-            waiting += list(batch["word"])
-            if len(waiting) >= 1 << 16:
-                spelling.count_bits(waiting, counts)
-                waiting = []
-        spelling.count_bits(waiting, counts)
-        for shard, part in enumerate(np.split(counts.reshape(-1), _SHARDS)):
-            yield pd.DataFrame({"shard": [shard], "counts": [zlib.compress(part.tobytes(), 1)]})
+            spelling.count_bits(list(batch["word"]), counts)
+        yield from _tables(counts, np.zeros(0))
 
-    def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(zlib.decompress(part), np.int32) for part in rows["counts"])
-        return pd.DataFrame({"shard": rows["shard"][:1], "odds": [spelling.log_odds(total).tobytes()]})
-
-    once = words.where("n = 1").select("word").coalesce(MODEL_TASKS)
-    counted = once.mapInPandas(count, "shard int, counts binary")
-    shards = counted.groupBy("shard").applyInPandas(add, "shard int, odds binary").collect()
-    odds = spelling.log_odds(spelling.empty_counts())
-    if shards:
-        parts = [np.frombuffer(row["odds"], np.float32) for row in sorted(shards, key=lambda row: row["shard"])]
-        odds = np.concatenate(parts).reshape(odds.shape)
-    shared = spark.sparkContext.broadcast(odds)
+    counted = words.where(~apart).select("word").coalesce(tasks).mapInPandas(count, _TABLES)
+    learned = _add_up(counted, tasks)
+    odds = learned[0] if learned else spelling.log_odds(spelling.empty_counts())
+    odds = odds.reshape(len(spelling.ORDERS), -1)
+    shared = words.sparkSession.sparkContext.broadcast(odds)
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         weights, seen = spelling.start_weights(), 0
         for batch in batches:
             spelling.learn_weights(list(batch["word"]), shared.value, weights)
             seen += len(batch)
-        yield pd.DataFrame({"seen": [seen], "weights": [weights.reshape(-1)]})
+        yield pd.DataFrame({"seen": [seen], "weights": [weights.reshape(-1) * seen]})
 
-    twice = words.where("n = 2").select("word").coalesce(MODEL_TASKS)
-    learned = [row for row in twice.mapInPandas(learn, "seen long, weights array<double>").collect() if row["seen"]]
+    each = words.where(apart).select("word").coalesce(tasks).mapInPandas(learn, "seen long, weights array<double>")
+    sums = each.select("seen", F.posexplode("weights").alias("place", "weight")).groupBy("place")
+    mean = sums.agg((F.sum("weight") / F.sum("seen")).alias("mean")).where("mean is not null").orderBy("place").collect()
     weights = spelling.start_weights()
-    if learned:
-        mean = np.average([r["weights"] for r in learned], axis=0, weights=[r["seen"] for r in learned])
-        weights = mean.reshape(weights.shape)
-    return spelling.Speller(odds, weights)
+    return spelling.Speller(odds, np.array([row["mean"] for row in mean]).reshape(weights.shape) if mean else weights)
 
 
 def _most_frequent(words: DataFrame) -> DataFrame:
-    """The words of the highest counts, at most ``FREQUENT`` of them."""
+    """The words of the highest counts from 2 on, at most ``FREQUENT`` of them."""
     level = F.floor(F.log2("n") * 8)
-    sizes = words.where("n > 0").groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
+    sizes = words.where("n > 1").groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
     lowest, held = float("inf"), 0
     for row in sizes:
         held += row["count"]
         if held > FREQUENT:
             break
         lowest = row["level"]
-    return words.where((F.col("n") > 0) & (level >= F.lit(lowest)))
-
-
-class _Sums:
-    """What words in their places add to the sums of their text."""
-
-    def __init__(self, total: int, distinct: int, groups: int):
-        self.total, self.distinct = total, distinct
-        # One predictor per strength, share of the running bytes, and group.
-        self.experts = [(s, share, g) for s in STRENGTHS for share in BYTE_SHARES for g in range(groups)]
-        self.names = ["n_known", "base_sum", *(f"expert_{i}" for i in range(len(self.experts)))]
-        self.fields = [f"{name} double" for name in self.names]
-
-    def of(
-        self, place: np.ndarray, before: np.ndarray, spelled: np.ndarray, n: np.ndarray, chances: list[np.ndarray]
-    ) -> Iterator[np.ndarray]:
-        """One array per name.
-
-        ``place`` is how many words stand before this one and ``before`` how many
-        of them are equal to it; ``spelled`` is its log-probability by the running
-        bytes, and ``chances`` has its chance by counts and spelling for each group.
-        """
-        yield (n > 0).astype(np.float64)
-        yield np.log10((n + 0.1) / (self.total + 0.1 * (self.distinct + 1)))
-        by_bytes = np.exp(spelled)
-        for strength, share, group in self.experts:
-            counted = (strength * chances[group] + before) / (strength + place)
-            yield np.log(share * by_bytes + (1 - share) * counted)
-
-
-def _numbered_groups(docs: DataFrame, learn: Column, group: Column) -> tuple[Column, int]:
-    """The group number of a text (-1: not learned from) and how many groups there are.
-
-    The largest ``MAX_GROUPS - 1`` groups have a number each, all others share one.
-    """
-    sizes = docs.where(learn).groupBy(group.alias("group")).count().where("group is not null")
-    names = [row["group"] for row in sizes.orderBy(F.desc("count"), "group").limit(MAX_GROUPS - 1).collect()]
-    number = F.lit(len(names))
-    for i, name in enumerate(names):
-        number = F.when(group == name, i).otherwise(number)
-    return F.when(F.coalesce(learn, F.lit(False)), number).otherwise(-1), len(names) + 1
+    return words.where((F.col("n") > 1) & (level >= F.lit(lowest)))
 
 
 def score_texts(docs: DataFrame, learn: Column, group: Column | None = None) -> DataFrame:
@@ -232,127 +210,94 @@ def score_texts(docs: DataFrame, learn: Column, group: Column | None = None) ->
     separator each.  A null text is empty: just an end mark.
     """
     spark = docs.sparkSession
-    number, groups = _numbered_groups(docs, learn, F.lit(None).cast("string") if group is None else group)
-    counts = count_words(docs.select("text", number.alias("group")), groups)
-    own = [F.coalesce(F.sum(f"n_{i}"), F.lit(0)) for i in range(groups)]
-    distinct, once, *own_totals = counts.agg(F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), *own).first()
-    total = sum(own_totals)
-    reader = spark.sparkContext.broadcast(learn_running_bytes(docs.where(F.coalesce(learn, F.lit(False)))))
-
-    speller = spark.sparkContext.broadcast(learn_spelling(counts))
-    # Share of words seen once: the chance that the next word is new (Good and Turing).
-    new_word = min(0.99, max(once, 1) / max(total, 1))
-
-    chance = [f"chance_{i}" for i in range(groups)]
+    learn = F.coalesce(learn, F.lit(False))
+    kind = F.lit(None).cast("string") if group is None else group.cast("string")
+    counts = count_words(docs.select("text", learn.alias("learn"), kind.alias("group")))
+    sizes = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1))
+    total, distinct, once = sizes.first()
+    tasks = max(8, total // WORDS_PER_TASK)
+    frequent = _most_frequent(counts)
+    top = frequent.toPandas()
+    vocabulary = _Vocabulary(list(top["word"]), top["n"].to_numpy(np.int64), top["group"], total)
+    rare, shared = vocabulary.rare, spark.sparkContext.broadcast(vocabulary)
+    del top, vocabulary
+    reader = spark.sparkContext.broadcast(learn_paths(docs.where(learn), shared, tasks))
+    speller = spark.sparkContext.broadcast(learn_spelling(counts.where("n > 0"), max(8, distinct // WORDS_PER_TASK)))
+    # Share of rare words seen once: the chance that the next rare word is new (Good and Turing).
+    new_word = min(0.99, max(once, 1) / max(rare, 1))
+
+    all_words = total + 0.1 * (distinct + 1)
 
-    @F.pandas_udf(f"struct<{','.join(f'{name}:double' for name in chance)}>")
-    def chances(words: pd.Series, *n: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("double")
+    def chance(words: pd.Series, n: pd.Series) -> pd.Series:
         spelled = new_word * np.exp(speller.value.log_probability(list(words)))
-        overall = sum(part.to_numpy() for part in n) / max(total, 1)
-        each = [
-            OWN_SHARE * part.to_numpy() / size + (1 - OWN_SHARE) * overall if size else overall
-            for part, size in zip(n, own_totals, strict=True)
-        ]
-        mixed = [np.maximum((1 - new_word) * part + spelled, 1e-300) for part in each]
-        return pd.DataFrame(dict(zip(chance, mixed, strict=True)))
-
-    per_group = [f"n_{i}" for i in range(groups)]
-    words = materialize(
-        counts.select("word", "n", chances("word", *per_group).alias("c")).select("word", "n", "c.*"), "word-chances"
+        return pd.Series(np.log10(np.maximum((1 - new_word) * n.to_numpy() / max(rare, 1) + spelled, 1e-300)))
+
+    others = materialize(
+        counts.join(frequent.select("word"), "word", "left_anti").select("word", "n", chance("word", "n").alias("chance")), "rare-words"
     )
-    top = _most_frequent(words).toPandas()
-    sums = _Sums(total, distinct, groups)
-    frequent = spark.sparkContext.broadcast((list(top["word"]), top["n"].to_numpy(), [top[c].to_numpy() for c in chance]))
-    del top
-
-    facts = ["doc_id", "held_out", "n_tokens", "n_bytes"]
-    lists = {"rare": "binary", "rare_place": "long", "rare_before": "long", "rare_spelled": "double"}
-
-    def summed(rows: list[tuple], texts: list[list[bytes]], places: dict[bytes, int]) -> pd.DataFrame:
-        """The texts ``rows`` with the sums over their frequent words, and their other words one by one."""
-        _, n, chances = frequent.value
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        text = np.repeat(np.arange(len(texts)), sizes)
-        starts = np.cumsum(sizes) - sizes
-        place = np.arange(len(text)) - starts[text]
-        found = [word for words in texts for word in words]
-        # Each text has one piece more, the one that stands before it.
-        spelled = reader.value.log_probability([piece for words in texts for piece in _marked(words)])
-        spelled = np.delete(spelled, starts + np.arange(len(texts)))
-        numbers: dict[bytes, int] = {}
-        number = np.fromiter((numbers.setdefault(word, len(numbers)) for word in found), np.int64, len(found))
-        before = pd.Series(number).groupby(text * len(numbers) + number).cumcount().to_numpy()
-        at = np.fromiter((places.get(word, -1) for word in numbers), np.int64, len(numbers))[number]
-        known, rare = np.flatnonzero(at >= 0), np.flatnonzero(at < 0)
-        at = at[known]
-        parts = sums.of(place[known], before[known], spelled[known], n[at], [c[at] for c in chances])
-        whole = {
-            name: np.bincount(text[known], part, len(texts)) for name, part in zip(sums.names, parts, strict=True)
-        }
-        cuts = np.searchsorted(text[rare], np.arange(1, len(texts)))
-        apart = {"rare_place": place, "rare_before": before, "rare_spelled": spelled}
-        split = {name: np.split(values[rare], cuts) for name, values in apart.items()}
-        named = [[found[i] for i in part] for part in np.split(rare, cuts)]
-        return pd.DataFrame(rows, columns=facts).assign(rare=named, **split, **whole)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        places = {word: i for i, word in enumerate(frequent.value[0])}
+        numbers, paths, n = shared.value.numbers(), shared.value.paths, shared.value.counts
         for batch in batches:
-            rows, texts, waiting = [], [], 0
-            for doc_id, held_out, text in batch.itertuples(index=False):
-                found = tokens(text)
-                rows.append((doc_id, held_out, len(found), sum(map(len, found)) + len(found)))
-                texts.append(found)
-                waiting += len(found)
-                if waiting >= _WORDS_AT_ONCE:
-                    yield summed(rows, texts, places)
-                    rows, texts, waiting = [], [], 0
+            rows, waiting, held = [], [], 0
+            for i, found in enumerate(map(tokens, batch["text"])):
+                for piece in _stretches([found], _WORDS_AT_ONCE[1]):
+                    rows.append(i)
+                    waiting.append(piece)
+                    held += len(piece)
+                    if held >= _WORDS_AT_ONCE[1]:
+                        yield summed(batch, rows, waiting, numbers, paths, n)
+                        rows, waiting, held = [], [], 0
             if rows:
-                yield summed(rows, texts, places)
+                yield summed(batch, rows, waiting, numbers, paths, n)
+
+    def summed(batch, rows, pieces, numbers, paths, n) -> pd.DataFrame:
+        """Each piece of a text with the sums over its words and a list of its rare ones."""
+        found, sizes = _numbered(pieces, numbers)
+        piece = np.repeat(np.arange(len(pieces)), sizes)
+        score = reader.value.log_probability(paths, found, sizes) / np.log(10)
+        known = found > 0
+        return pd.DataFrame({
+            **{name: batch[name].to_numpy()[rows] for name in ("row", "doc_id", "held_out")},
+            "n_tokens": sizes,
+            "n_bytes": [sum(map(len, words)) + len(words) for words in pieces],
+            "n_known": np.bincount(piece, known, len(pieces)).astype(np.int64),
+            "base_score": np.bincount(piece, np.where(known, np.log10((n[found] + 0.1) / all_words), 0), len(pieces)),
+            "score": np.bincount(piece, score, len(pieces)),
+            "rare": [[word for word in words if word not in numbers] for words in pieces],
+        })
 
     # Ids travel as text: pandas would turn numbers with nulls into floats.
-    schema = ["doc_id string", "held_out boolean", "n_tokens long", "n_bytes long"]
-    schema += [f"{name} array<{kind}>" for name, kind in lists.items()] + sums.fields
-    held_out = F.coalesce(~learn, F.lit(False)).alias("held_out")
-    texts = materialize(
-        docs.select(F.col("doc_id").cast("string"), held_out, "text")
-        .mapInPandas(read, ", ".join(schema))
-        .withColumn("row", F.monotonically_increasing_id()),
-        "text-words",
+    facts, sums = ["row", "doc_id", "held_out"], ["n_tokens", "n_bytes", "n_known", "base_score", "score"]
+    schema = (
+        "row long, doc_id string, held_out boolean, n_tokens long, n_bytes long, n_known long, "
+        "base_score double, score double, rare array<binary>"
     )
-
-    @F.pandas_udf(f"struct<{','.join(field.replace(' ', ':') for field in sums.fields)}>")
-    def add(place: pd.Series, before: pd.Series, spelled: pd.Series, n: pd.Series, *chances: pd.Series) -> pd.DataFrame:
-        known = [column.to_numpy() for column in (place, before, spelled, n)]
-        parts = sums.of(*known, [column.to_numpy() for column in chances])
-        return pd.DataFrame(dict(zip(sums.names, parts, strict=True)))
-
-    rare = (
-        texts.select("row", F.inline(F.arrays_zip(*lists)))
-        .withColumnRenamed("rare", "word")
-        .join(words, "word")
-        .select("row", add("rare_place", "rare_before", "rare_spelled", "n", *chance).alias("s"))
+    row = F.monotonically_increasing_id().alias("row")
+    texts = docs.select(row, F.col("doc_id").cast("string"), (~learn).alias("held_out"), "text")
+    pieces = materialize(texts.mapInPandas(read, schema), "text-words")
+    found = pieces.select("row", F.explode("rare").alias("word")).join(others, "word")
+    rare_words = found.select(
+        "row",
+        F.when(F.col("n") > 0, F.lit(1)).otherwise(0).alias("n_known"),
+        F.log10((F.col("n") + 0.1) / all_words).alias("base_score"),
+        F.col("chance").alias("score"),
+    )
+    whole = (
+        pieces.drop("rare")
+        .unionByName(rare_words, allowMissingColumns=True)
         .groupBy("row")
-        .agg(*(F.sum(f"s.{name}").alias(f"rare_{name}") for name in sums.names))
+        .agg(*(F.max(name).alias(name) for name in facts[1:]), *(F.sum(name).alias(name) for name in sums))
     )
-    joined = texts.join(rare, "row", "left")
-    whole = {name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0.0)) for name in sums.names}
-
-    @F.pandas_udf("double")
-    def combined(*parts: pd.Series) -> pd.Series:
-        """The average of the experts' probabilities, as a logarithm."""
-        each = [part.to_numpy() for part in parts]
-        return pd.Series((np.logaddexp.reduce(each) - np.log(len(each))) / np.log(10))
-
-    scored = joined.select(
+    bits = -F.col("score") * F.lit(float(np.log2(10)))
+    return whole.select(
         F.col("doc_id").cast(docs.schema["doc_id"].dataType),
         "held_out",
         "n_tokens",
-        whole["n_known"].cast("long").alias("n_known"),
+        "n_known",
         F.lit(int(total)).cast("long").alias("train_tokens"),
-        whole["base_sum"].alias("base_score"),
-        combined(*(whole[name] for name in sums.names[2:])).alias("score"),
-        "n_bytes",
+        "base_score",
+        "score",
+        (bits / F.col("n_bytes")).alias("bits_per_byte"),
     )
-    bits = -F.col("score") * F.lit(float(np.log2(10)))
-    return scored.withColumn("bits_per_byte", bits / F.col("n_bytes")).drop("n_bytes")
