@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from podium.llm import spelling, word_paths
 from podium.llm.tables import materialize
 
-FREQUENT = 1 << 18
+FREQUENT = 1 << 16
 # Learning from fewer words isn't worth a task's tables.
 WORDS_PER_TASK = 1 << 21
 # A word tells the group of a text if this share of its occurrences is in one group.

@@ -2,7 +2,7 @@
 
 A word is a run of bytes with an end mark, and every byte is eight binary
 decisions.  For each decision, several predictors look up how often a 1 and a
-0 followed their context (the last 0 to 6 bytes and the bits so far, hashed to
+0 followed their context (the last 0 to 4 bytes and the bits so far, hashed to
 a slot).  Their log-odds are combined by weights that are gated by the place of
 the bit, and the weights are learned online, word after word.
 """
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-ORDERS = (0, 1, 2, 3, 4, 6)
+ORDERS = (0, 2, 3, 4)
 SLOT_BITS = 19
 GATES = 8 * 4  # bit of the byte, place in the word (0, 1, 2, later)
 _BLOCK = 20_000
