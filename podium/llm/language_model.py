@@ -35,7 +35,7 @@ _SHARDS = 64
 _ADDED_AT_ONCE = 256
 _TABLES = "shard int, counts binary, others binary"
 # Stretches of words that are predicted and then counted: short at first, then longer.
-_WORDS_AT_ONCE = (1 << 10, 1 << 18)
+_WORDS_AT_ONCE = (1 << 10, 1 << 17)
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -181,8 +181,8 @@ def learn_spelling(words: DataFrame, tasks: int) -> spelling.Speller:
         yield pd.DataFrame({"seen": [seen], "weights": [weights.reshape(-1) * seen]})
 
     each = words.where(apart).select("word").coalesce(tasks).mapInPandas(learn, "seen long, weights array<double>")
-    sums = each.select("seen", F.posexplode("weights").alias("place", "weight")).groupBy("place")
-    mean = sums.agg((F.sum("weight") / F.sum("seen")).alias("mean")).where("mean is not null").orderBy("place").collect()
+    sums = each.where("seen > 0").select("seen", F.posexplode("weights").alias("place", "weight")).groupBy("place")
+    mean = sums.agg((F.sum("weight") / F.sum("seen")).alias("mean")).orderBy("place").collect()
     weights = spelling.start_weights()
     return spelling.Speller(odds, np.array([row["mean"] for row in mean]).reshape(weights.shape) if mean else weights)
 

@@ -93,8 +93,8 @@ def learn_weights(words: list[bytes], odds: np.ndarray, weights: np.ndarray, rat
 
 def log_odds(counts: np.ndarray) -> np.ndarray:
     """What each predictor says in each slot: the log-odds of a 1."""
-    pairs = counts.reshape(*counts.shape[:-1], -1, 2) + _PRIOR
-    return np.log(pairs[..., 1] / pairs[..., 0]).astype(np.float32)
+    pairs = counts.reshape(*counts.shape[:-1], -1, 2).astype(np.float32) + np.float32(_PRIOR)
+    return np.log(pairs[..., 1] / pairs[..., 0])
 
 
 @dataclass(frozen=True)
