@@ -43,6 +43,7 @@ def folder(spark):
     "job,columns,row",
     [
         (jobs.stream_avg_fresh_bio, AVERAGE, RACE),
+        (jobs.snapshot_log_latest, AVERAGE, RACE),
     ],
 )
 def test_reads_every_file_of_a_table(spark, folder, job, columns, row):
