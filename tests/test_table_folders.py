@@ -45,6 +45,7 @@ def folder(spark):
         (jobs.stream_avg_fresh_bio, AVERAGE, RACE),
         (jobs.snapshot_log_latest, AVERAGE, RACE),
         (jobs.stream_avg_latest_table, AVERAGE, RACE),
+        (jobs.stream_avg_late_bio, AVERAGE, RACE),
     ],
 )
 def test_reads_every_file_of_a_table(spark, folder, job, columns, row):
