@@ -46,6 +46,7 @@ def folder(spark):
         (jobs.snapshot_log_latest, AVERAGE, RACE),
         (jobs.stream_avg_latest_table, AVERAGE, RACE),
         (jobs.stream_avg_late_bio, AVERAGE, RACE),
+        (jobs.stream_avg_strict, AVERAGE, RACE),
     ],
 )
 def test_reads_every_file_of_a_table(spark, folder, job, columns, row):
