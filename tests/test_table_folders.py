@@ -48,6 +48,7 @@ def folder(spark):
         (jobs.stream_avg_late_bio, AVERAGE, RACE),
         (jobs.stream_avg_strict, AVERAGE, RACE),
         (jobs.stream_avg_upsert, AVERAGE, RACE),
+        (jobs.stream_console_output, AVERAGE, RACE),
     ],
 )
 def test_reads_every_file_of_a_table(spark, folder, job, columns, row):
