@@ -50,6 +50,7 @@ def folder(spark):
         (jobs.stream_avg_upsert, AVERAGE, RACE),
         (jobs.stream_console_output, AVERAGE, RACE),
         (jobs.stream_enrich_avg, AVERAGE, RACE),
+        (jobs.stream_fanout_sinks, ("get_json_object(value, '$.sport')",), ("Rowing",)),
     ],
 )
 def test_reads_every_file_of_a_table(spark, folder, job, columns, row):
