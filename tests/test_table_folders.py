@@ -55,6 +55,7 @@ def folder(spark):
         (jobs.stream_message_balance, ("received", "joined", "unmatched", "rejected"), (2, 1, 0, 1)),
         (jobs.stream_outputs_agree, AVERAGE, RACE),
         (jobs.stream_reset_replay, AVERAGE, RACE),
+        (jobs.stream_rejects, ("offset",), (1,)),
     ],
 )
 def test_reads_every_file_of_a_table(spark, folder, job, columns, row):
