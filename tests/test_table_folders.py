@@ -56,6 +56,7 @@ def folder(spark):
         (jobs.stream_outputs_agree, AVERAGE, RACE),
         (jobs.stream_reset_replay, AVERAGE, RACE),
         (jobs.stream_rejects, ("offset",), (1,)),
+        (jobs.stream_snapshot_log, AVERAGE, RACE),
     ],
 )
 def test_reads_every_file_of_a_table(spark, folder, job, columns, row):
