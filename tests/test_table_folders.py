@@ -57,6 +57,7 @@ def folder(spark):
         (jobs.stream_reset_replay, AVERAGE, RACE),
         (jobs.stream_rejects, ("offset",), (1,)),
         (jobs.stream_snapshot_log, AVERAGE, RACE),
+        (jobs.stream_topic_store, ("athlete_id", "sport"), (1, "Rowing")),
     ],
 )
 def test_reads_every_file_of_a_table(spark, folder, job, columns, row):
