@@ -5,25 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.session import run_dir
+from podium.sources.layers import materialize as materialize
 
 # Space, tab, line feed, vertical tab, form feed, carriage return: what ends a word.
 WORD_GAPS = " \t\n\x0b\x0c\r"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared folder and read it back.
-
-    This cuts the lineage with files every executor can read, so a lost
-    executor costs no recomputation, and lets Spark know the table's true size
-    (small tables are then broadcast by Spark's own threshold).
-    """
-    spark = df.sparkSession
-    path = run_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def read_documents(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 

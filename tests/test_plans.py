@@ -3,6 +3,9 @@
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
+from podium.operators.joins import unmatched
 from podium.plans import batch
 from podium.plans.medallion import gold_frame, silver_frame
 from podium.sources.layers import read_table
@@ -44,3 +47,11 @@ def test_payload_is_parsed_once(spark, sf):
     assert "Generate" in physical
     detail = plan.split("== Physical Plan ==")[1]
     assert detail.count("from_json(") == 1
+
+
+def test_only_keys_are_shuffled_to_find_unmatched_rows(spark):
+    # Not known to be small before they are read, as large tables aren't.
+    rows = spark.range(1000).select((F.col("id") % 7).alias("athlete_id"), F.lit("text").alias("event"))
+    reference = spark.range(5).select(F.col("id").alias("athlete_id"))
+    plan = _plan(unmatched(rows, reference, "athlete_id"))
+    assert "BroadcastHashJoin LeftSemi" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
