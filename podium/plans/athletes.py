@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.operators.clean import clean_strings, dedup_rows
+from podium.operators.joins import missing_keys
 from podium.plans import sql_text as q
 from podium.plans.medals import MEDALS
 from podium.plans.medallion import BIO, RESULTS, to_silver
 from podium.session import run_dir
-from podium.sources.layers import read_layer, read_table, write_layer
+from podium.sources.layers import materialize, read_layer, read_table, write_layer
 
 PERSON = ("athlete_id", "name", "sex", "born", "country_noc")
 
@@ -61,16 +62,21 @@ def relink(results: DataFrame, bio: DataFrame) -> tuple[DataFrame, DataFrame]:
     A result is lost if its athlete id is NULL or in no biography.  It is given the id
     of the biographies with its name and country, in any case, if they have only one.
     """
-    ids = bio.where("athlete_id is not null").select("athlete_id").distinct().withColumn("known", F.lit(True))
-    marked = results.join(ids, "athlete_id", "left").select(*results.columns, "known")
+    missing = missing_keys(results, bio, "athlete_id").withColumn("missing", F.lit(True))
+    marked = results.join(missing, "athlete_id", "left").select(*results.columns, "missing")
+    is_lost = F.col("athlete_id").isNull() | F.col("missing").isNotNull()
+    lost, known = (marked.where(side).drop("missing") for side in (is_lost, ~is_lost))
     names = bio.where("athlete_id is not null").select("athlete_id", _told("name").alias("name"), _told("country_noc").alias("noc"))
-    only = F.when(F.min("athlete_id") == F.max("athlete_id"), F.min("athlete_id"))
-    people = names.where("name is not null and noc is not null").groupBy("name", "noc").agg(only.alias("found_athlete_id"))
-    lost = marked.where("known is null").drop("known")
+    people = names.where("name is not null and noc is not null").groupBy("name", "noc").agg(
+        F.min("athlete_id").alias("found_athlete_id"), F.max("athlete_id").alias("last")
+    )
+    # Written for the same reason as missing keys: many lost results may share a name.
+    sought = lost.select(F.lower("athlete").alias("name"), F.lower("country_noc").alias("noc")).distinct()
+    only = people.where("found_athlete_id = last").drop("last").join(sought, ["name", "noc"], "left_semi")
     same = (F.lower("athlete") == F.col("name")) & (F.lower("country_noc") == F.col("noc"))
-    found = lost.join(people, same, "left").select(*results.columns, "found_athlete_id")
+    found = lost.join(materialize(only, "found-athletes"), same, "left").select(*results.columns, "found_athlete_id")
     linked = found.withColumn("athlete_id", F.coalesce("found_athlete_id", "athlete_id")).select(*results.columns)
-    return dedup_rows(marked.where("known").drop("known").union(linked)), found
+    return dedup_rows(known.union(linked)), found
 
 
 def results_relink(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from podium.operators.joins import unmatched
 from podium.plans import batch
+from podium.plans.athletes import relink
 from podium.plans.medallion import gold_frame, silver_frame
 from podium.sources.layers import read_table
 
@@ -55,3 +56,12 @@ def test_only_keys_are_shuffled_to_find_unmatched_rows(spark):
     reference = spark.range(5).select(F.col("id").alias("athlete_id"))
     plan = _plan(unmatched(rows, reference, "athlete_id"))
     assert "BroadcastHashJoin LeftSemi" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
+def test_hot_athlete_and_name_are_not_sorted_in_one_task(spark):
+    bio = spark.createDataFrame([(1, "Ann", "NOR")], "athlete_id long, name string, country_noc string")
+    rows = spark.range(1000).select(
+        F.when(F.col("id") % 2 == 0, 1).cast("long").alias("athlete_id"), F.lit("None").alias("athlete"), F.lit("NOR").alias("country_noc")
+    )
+    _, found = relink(rows, bio)
+    assert "SortMergeJoin" not in _plan(found) and "hashpartitioning" not in _plan(found)
