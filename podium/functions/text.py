@@ -8,12 +8,15 @@ letters, emoji, backslashes) is removed.  It runs as one native
 
 from __future__ import annotations
 
+from string import ascii_letters, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters that survive cleaning: ASCII letters, digits, comma, full stop,
-# single quote, double quote.
-KEPT_CHARACTERS = "A-Za-z0-9,.'\""
+# single quote, double quote.  Each is listed: Java looks listed characters up in
+# one table, and is several times slower with ranges like A-Z.
+KEPT_CHARACTERS = f"{ascii_letters}{digits},.'\""
 
 _DROP_PATTERN = f"[^{KEPT_CHARACTERS}]"
 

@@ -2,9 +2,11 @@
 
 import contextlib
 import io
+import re
 
 from pyspark.sql import functions as F
 
+from podium.functions.text import clean_text
 from podium.operators.joins import unmatched
 from podium.plans import batch
 from podium.plans.athletes import relink
@@ -65,3 +67,8 @@ def test_hot_athlete_and_name_are_not_sorted_in_one_task(spark):
     )
     _, found = relink(rows, bio)
     assert "SortMergeJoin" not in _plan(found) and "hashpartitioning" not in _plan(found)
+
+
+def test_cleaning_lists_characters_instead_of_ranges(spark):
+    plan = _plan(spark.range(1).select(clean_text(F.col("id").cast("string"))))
+    assert re.search(r"regexp_replace\(.*\[\^abc", plan)
