@@ -27,7 +27,6 @@ GATES = 4 * (len(_BANDS) + 1)
 _STEPS = 41  # of log-odds from -10 to 10, for the refinement
 _REPEAT_SLOTS = 3 * (_CODE_BITS + 1)
 _BLOCK = 1 << 15
-_TEACHING = 4  # one block in this many is predicted before it is counted
 _MIX = [np.uint32(m) for m in (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F)]
 
 
@@ -128,9 +127,9 @@ def _bucket(gate: np.ndarray, mixed: np.ndarray) -> np.ndarray:
 class Learner:
     """Counts what follows each context and learns weights and refinement on the way.
 
-    Of each stretch of text, every few blocks are predicted from the counts of the
-    stretches before it, which teaches the weights by Newton steps of logistic loss.
-    Then the whole stretch is counted.
+    Each stretch of text is predicted from the counts of the stretches before it, which
+    teaches the weights by Newton steps of logistic loss, one for every block.  Then
+    the stretch is counted.
     """
 
     def __init__(self) -> None:
@@ -147,9 +146,7 @@ class Learner:
         for first in range(0, len(words), _BLOCK):
             part = slice(first, first + _BLOCK)
             _, steps = paths.decisions(words[part], contexts[:, part])
-            if first // _BLOCK % _TEACHING == 0:
-                steps = self._teach(steps, tables)
-            for _, bits, slots in steps:
+            for _, bits, slots in self._teach(steps, tables):
                 for k, slot in enumerate(slots):
                     cells[k].append(slot.astype(np.int32) * 2 + bits)
         for k, parts in enumerate(cells):

@@ -63,3 +63,11 @@ def test_texts_do_not_see_each_other(trained):
     together = reader.log_probability(paths, np.concatenate(held_out[:2]), np.array([50, 50]))
     alone = [reader.log_probability(paths, np.array(text), np.array([50])) for text in held_out[:2]]
     assert np.allclose(together, np.concatenate(alone), atol=1e-5)
+
+
+def test_every_decision_teaches():
+    words = np.arange(5 * word_paths._BLOCK) % WORDS  # made-up text of several blocks
+    paths = word_paths.Paths(*word_paths.make_codes(np.ones(WORDS)), np.zeros(WORDS, np.int64))
+    learner = word_paths.Learner()
+    learner.read(paths, words, np.array([len(words)]))
+    assert learner.came_true.sum() == learner.counts[0].sum() == paths.sizes[words].sum(dtype=np.int64)
