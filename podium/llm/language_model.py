@@ -17,6 +17,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, compress, pairwise, repeat
 
 import numpy as np
 import pandas as pd
@@ -127,7 +128,7 @@ class _Vocabulary:
 
 def _numbered(texts: list[list[bytes]], numbers: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    return np.fromiter((numbers.get(word, 0) for text in texts for word in text), np.int64, sizes.sum()), sizes
+    return np.fromiter(map(numbers.get, chain.from_iterable(texts), repeat(0)), np.int64, sizes.sum()), sizes
 
 
 def learn_paths(texts: DataFrame, vocabulary, tasks: int) -> word_paths.Reader:
@@ -258,6 +259,8 @@ def score_texts(docs: DataFrame, learn: Column, group: Column | None = None) ->
         piece = np.repeat(np.arange(len(pieces)), sizes)
         score = reader.value.log_probability(paths, found, sizes) / np.log(10)
         known = found > 0
+        rare = list(compress(chain.from_iterable(pieces), (~known).tolist()))
+        ends = np.cumsum(np.bincount(piece, ~known, len(pieces)).astype(np.int64)).tolist()
         return pd.DataFrame({
             **{name: batch[name].to_numpy()[rows] for name in ("row", "doc_id", "held_out")},
             "n_tokens": sizes,
@@ -265,7 +268,7 @@ def score_texts(docs: DataFrame, learn: Column, group: Column | None = None) ->
             "n_known": np.bincount(piece, known, len(pieces)).astype(np.int64),
             "base_score": np.bincount(piece, np.where(known, np.log10((n[found] + 0.1) / all_words), 0), len(pieces)),
             "score": np.bincount(piece, score, len(pieces)),
-            "rare": [[word for word in words if word not in numbers] for words in pieces],
+            "rare": [rare[first:end] for first, end in pairwise([0, *ends])],
         })
 
     # Ids travel as text: pandas would turn numbers with nulls into floats.

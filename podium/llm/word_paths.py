@@ -27,6 +27,8 @@ GATES = 4 * (len(_BANDS) + 1)
 _STEPS = 41  # of log-odds from -10 to 10, for the refinement
 _REPEAT_SLOTS = 3 * (_CODE_BITS + 1)
 _BLOCK = 1 << 15
+_ONE = np.int32(1)
+_STEP_GATES = np.arange(4, dtype=np.int8)[:, None]
 _MIX = [np.uint32(m) for m in (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F)]
 
 
@@ -78,7 +80,7 @@ class Paths:
         order = np.argsort(-self.codes[words])
         return order, self._steps(words[order], contexts[:, order])
 
-    def _steps(self, words: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[int, np.ndarray, list]]:
+    def _steps(self, words: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         codes = self.codes[words]
         kind, last, second, expected = contexts
         # How many bits from the right may differ from the expected path; all, if none is expected.
@@ -95,10 +97,13 @@ class Paths:
             ahead = codes[:n] >> left
             bits = ahead & 1
             node = ((ahead >> 1) + np.int32(1 << step)).view(np.uint32) * _MIX[0]
-            slots = [node >> shift, *((_spread(node ^ code[:n])) >> shift for code in hashes)]
+            slots = np.empty((PREDICTORS, n), np.intp)
+            np.right_shift(node, shift, out=slots[0])
+            for slot, code in zip(slots[1:], hashes, strict=False):
+                np.right_shift(_spread(node ^ code[:n]), shift, out=slot)
             # As expected so far: expects a 1 or a 0, which is this bit or the other.
             same, here = agreed[:n] <= left + 1, agreed[:n] <= left
-            slots.append(np.uint8(step * 3) + same * (np.uint8(1) + (bits == here)))
+            slots[HASHED] = np.uint8(step * 3) + same * (np.uint8(1) + (bits == here))
             yield step, bits, slots
 
 
@@ -107,17 +112,24 @@ def _spread(code: np.ndarray) -> np.ndarray:
     return (code ^ (code >> np.uint32(15))) * _MIX[1]
 
 
-def _mixed(step: int, slots: list, tables: list, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What the predictors say, the gate of each decision, and their weighted sum."""
+def _mixed(
+    step: int, slots: np.ndarray, tables: list, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What the predictors say, the gate of each decision, 1 at its gate and 0 at the step's others, and their weighted sum."""
     stated = np.empty((PREDICTORS, len(slots[0])), np.float32)
     for said, table, slot in zip(stated, tables, slots, strict=True):
         np.take(table, slot, out=said, mode="clip")
-    first = 4 * int(np.searchsorted(_BANDS, step))
     # Whether the two words before were seen here, and whether the path is as expected.
     gate = (stated[3] != 0).view(np.int8) + 2 * (slots[4] != 3 * step).view(np.int8)
-    sums = weights[first : first + 4].astype(np.float32) @ stated
-    mixed = np.where(gate & 2, np.where(gate & 1, sums[3], sums[2]), np.where(gate & 1, sums[1], sums[0]))
-    return stated, gate + np.int8(first), mixed
+    at_gate = (gate == _STEP_GATES).astype(np.float32)
+    sums = weights[_gates(step)].astype(np.float32) @ stated
+    sums *= at_gate
+    return stated, gate + np.int8(_gates(step).start), at_gate, sums.sum(axis=0)
+
+
+def _gates(step: int) -> slice:
+    first = 4 * int(np.searchsorted(_BANDS, step))
+    return slice(first, first + 4)
 
 
 def _bucket(gate: np.ndarray, mixed: np.ndarray) -> np.ndarray:
@@ -142,33 +154,29 @@ class Learner:
     def read(self, paths: Paths, words: np.ndarray, sizes: np.ndarray) -> None:
         contexts = paths.contexts(words, sizes)
         tables = [*map(log_odds, self.counts), log_odds(self.repeats)]  # one at a time, for less memory
-        cells: list[list[np.ndarray]] = [[] for _ in range(PREDICTORS)]
         for first in range(0, len(words), _BLOCK):
             part = slice(first, first + _BLOCK)
-            _, steps = paths.decisions(words[part], contexts[:, part])
-            for _, bits, slots in self._teach(steps, tables):
-                for k, slot in enumerate(slots):
-                    cells[k].append(slot.astype(np.int32) * 2 + bits)
-        for k, parts in enumerate(cells):
-            if parts:
-                table = self.counts[k] if k < HASHED else self.repeats
-                table += np.bincount(np.concatenate(parts), minlength=len(table)).astype(table.dtype)
-                parts.clear()
-
-    def _teach(self, steps: Iterator[tuple], tables: list) -> Iterator[tuple]:
-        """Pass on the ``steps`` of a block, and learn from how well they were foreseen."""
+            self._teach(paths.decisions(words[part], contexts[:, part])[1], tables)
+
+    def _teach(self, steps: Iterator[tuple], tables: list) -> None:
+        """Count the ``steps`` of a block, and learn from how well ``tables`` foresaw them."""
         pulls, curves = np.zeros_like(self.weights), np.zeros_like(self.curves)
         for step, bits, slots in steps:
-            stated, gates, mixed = _mixed(step, slots, tables, self.weights)
+            stated, gates, at_gate, mixed = _mixed(step, slots, tables, self.weights)
             chance = 1 / (1 + np.exp(-np.clip(mixed, -20, 20)))
-            missed, doubt = bits.astype(np.float32) - chance, chance * (1 - chance)
-            for gate in range(gates.min(), gates.max() + 1):
-                chosen = np.flatnonzero(gates == gate)
-                said = stated[:, chosen]
-                pulls[gate] += said @ missed[chosen]
-                curves[gate] += (said * doubt[chosen]) @ said.T
+            taught = np.empty((PREDICTORS + 1, len(bits)), np.float32)
+            np.multiply(stated, chance * (1 - chance), out=taught[:PREDICTORS])
+            np.subtract(bits, chance, out=taught[PREDICTORS], casting="same_kind")
+            for curve, pull, here in zip(curves[_gates(step)], pulls[_gates(step)], at_gate, strict=True):
+                sums = (taught * here) @ stated.T
+                curve += sums[:PREDICTORS]
+                pull += sums[PREDICTORS]
             self.came_true += np.bincount(_bucket(gates, mixed) * 2 + bits, minlength=len(self.came_true))
-            yield step, bits, slots
+            slots += slots
+            slots += bits
+            for table, cells in zip(self.counts, slots, strict=False):
+                np.add.at(table, cells, _ONE)
+            self.repeats += np.bincount(slots[HASHED], minlength=len(self.repeats))
         self.curves += curves
         self.weights += np.linalg.solve(self.curves, pulls[:, :, None])[:, :, 0]
 
@@ -205,7 +213,7 @@ class Reader:
             # Kept as a product: at most 30 factors, none above 1 + e**12.
             against = np.ones(len(order))
             for step, bits, slots in steps:
-                _, gates, mixed = _mixed(step, slots, self.tables, self.weights)
+                _, gates, _, mixed = _mixed(step, slots, self.tables, self.weights)
                 final = np.clip(mixed, -11, 11) + np.take(self.refined, _bucket(gates, mixed))
                 against[: len(bits)] *= 1 + np.exp(final * (0.5 - bits.astype(np.float32)))
             out[first + order] = -np.log(against)

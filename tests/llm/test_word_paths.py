@@ -1,5 +1,7 @@
 """The bit model of running text against what any model of texts must fulfil."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -71,3 +73,16 @@ def test_every_decision_teaches():
     learner = word_paths.Learner()
     learner.read(paths, words, np.array([len(words)]))
     assert learner.came_true.sum() == learner.counts[0].sum() == paths.sizes[words].sum(dtype=np.int64)
+
+
+def test_decisions_are_counted_without_being_kept():
+    paths = word_paths.Paths(*word_paths.make_codes(np.ones(1 << 16)), np.zeros(1 << 16, np.int64))
+    learner, most = word_paths.Learner(), []
+    for blocks in (1, 5):
+        words = np.random.default_rng(blocks).integers(1 << 16, size=blocks * word_paths._BLOCK)  # made-up text
+        tracemalloc.start()
+        learner.read(paths, words, np.array([len(words)]))
+        most.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    # A word takes 16 decisions or more, each with a cell in every predictor's table.
+    assert most[1] - most[0] < 4 * word_paths._BLOCK * 16 * word_paths.PREDICTORS * 4 / 2
