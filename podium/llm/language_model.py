@@ -14,13 +14,13 @@ document meet their counts in a shuffled join.
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
-from collections.abc import Iterator
-from itertools import chain, compress, pairwise, repeat
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,12 +37,25 @@ _ADDED_AT_ONCE = 256
 _TABLES = "shard int, counts binary, others binary"
 # Stretches of words that are predicted and then counted: short at first, then longer.
 _WORDS_AT_ONCE = (1 << 10, 1 << 17)
-_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
+_BYTES_AT_ONCE = 1 << 25
 
 
-def tokens(text: str | None) -> list[bytes]:
-    """Lower-cased words and one end mark (the empty word)."""
-    return [*(text or "").encode("utf-8", "replace").translate(_LOWER).split(), b""]
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """The lower-cased words of each text and one end mark (the empty word)."""
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    # What follows the last gap is the end mark.
+    marked = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(texts, "", " "))
+    return pc.ascii_split_whitespace(marked)
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows whose texts fit in memory several times over, or one row with a longer text."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        portion = np.cumsum(sizes, dtype=np.int64) // _BYTES_AT_ONCE
+        starts = np.flatnonzero(np.diff(portion, prepend=-1)).tolist()
+        for first, end in pairwise([*starts, len(batch)]):
+            yield batch.slice(first, end - first)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -52,16 +65,18 @@ def count_words(docs: DataFrame) -> DataFrame:
     learned from are listed too, with a count of 0 if they are in no other.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for (group, learn), rows in batch.groupby(["group", "learn"], dropna=False):
-                found: Counter[bytes] = Counter()
-                for text in rows["text"]:
-                    found.update(tokens(text))
-                n = np.fromiter(found.values(), np.int64, len(found)) * int(learn)
-                yield pd.DataFrame({"word": list(found), "group": group if isinstance(group, str) else None, "n": n})
-
-    counted = docs.select("text", "learn", "group").mapInPandas(count, "word binary, group string, n long")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _portions(batches):
+            for kind in pa.Table.from_batches([batch]).group_by(["group", "learn"]).aggregate([]).to_pylist():
+                group, learn = kind["group"], kind["learn"]
+                of_group = pc.is_null(batch["group"]) if group is None else pc.equal(batch["group"], group)
+                texts = batch["text"].filter(pc.and_kleene(of_group, pc.equal(batch["learn"], learn)))
+                words, n = pc.value_counts(split_words(texts).flatten()).flatten()
+                n = n if learn else pa.array(np.zeros(len(n), np.int64))
+                groups = pa.array([group], pa.string()).take(pa.array(np.zeros(len(n), np.int32)))
+                yield pa.RecordBatch.from_arrays([words.cast(pa.binary()), groups, n], ["word", "group", "n"])
+
+    counted = docs.select("text", "learn", "group").mapInArrow(count, "word binary, group string, n long")
     by_group = counted.groupBy("word", "group").agg(F.sum("n").alias("n"))
     most = F.max(F.when(F.col("group").isNotNull(), F.struct("n", "group")))
     words = by_group.groupBy("word").agg(F.sum("n").alias("n"), most.alias("most"))
@@ -69,11 +84,18 @@ def count_words(docs: DataFrame) -> DataFrame:
     return materialize(words.select("word", "n", group.alias("group")), "word-counts")
 
 
+def _pack(counts: np.ndarray) -> bytes:
+    return pa.compress(counts.astype(np.int64).tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(pa.CompressedInputStream(pa.py_buffer(packed), "zstd").read(), np.int64)
+
+
 def _tables(counts: np.ndarray, others: np.ndarray) -> Iterator[pd.DataFrame]:
     """One task's counts in shards, packed: most cells are small or empty."""
     for shard, part in enumerate(np.split(counts.reshape(-1), _SHARDS)):
-        packed = zlib.compress(part.astype(np.int64).tobytes(), 1)
-        yield pd.DataFrame({"shard": [shard], "counts": [packed], "others": [b"" if shard else others.tobytes()]})
+        yield pd.DataFrame({"shard": [shard], "counts": [_pack(part)], "others": [b"" if shard else others.tobytes()]})
 
 
 def _add_up(tables: DataFrame, tasks: int) -> tuple[np.ndarray, np.ndarray] | None:
@@ -83,13 +105,12 @@ def _add_up(tables: DataFrame, tasks: int) -> tuple[np.ndarray, np.ndarray] | No
     """
 
     def total(rows: pd.DataFrame) -> tuple[np.ndarray, bytes]:
-        counts = sum(np.frombuffer(zlib.decompress(part), np.int64) for part in rows["counts"])
+        counts = sum(map(_unpack, rows["counts"]))
         return counts, sum(np.frombuffer(part) for part in rows["others"]).tobytes()
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         counts, others = total(rows)
-        packed = zlib.compress(counts.tobytes(), 1)
-        return rows[:1].assign(counts=[packed], others=[others])
+        return rows[:1].assign(counts=[_pack(counts)], others=[others])
 
     def finish(rows: pd.DataFrame) -> pd.DataFrame:
         counts, others = total(rows)
@@ -106,11 +127,17 @@ def _add_up(tables: DataFrame, tasks: int) -> tuple[np.ndarray, np.ndarray] | No
     return np.concatenate([np.frombuffer(row["counts"], np.float32) for row in shards]), np.frombuffer(shards[0]["others"])
 
 
-def _stretches(texts: Iterator[list], size: int) -> Iterator[list]:
-    """Texts in pieces of at most ``size`` words; what comes next is read without the piece before."""
+def _gathered(texts: Iterable[bytes], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Numbered words of several texts, and how many each has: ``size`` words at first, then more at once."""
+    waiting, held = [], 0
     for text in texts:
-        for first in range(0, len(text), size):
-            yield text[first : first + size]
+        waiting.append(np.frombuffer(text, np.int32))
+        held += len(waiting[-1])
+        if held >= size:
+            yield np.concatenate(waiting), np.fromiter(map(len, waiting), np.int64)
+            waiting, held, size = [], 0, min(size * 4, _WORDS_AT_ONCE[1])
+    if waiting:
+        yield np.concatenate(waiting), np.fromiter(map(len, waiting), np.int64)
 
 
 class _Vocabulary:
@@ -122,33 +149,62 @@ class _Vocabulary:
         codes, sizes = word_paths.make_codes(self.counts)
         self.paths = word_paths.Paths(codes, sizes, np.concatenate([[0], pd.factorize(groups)[0] + 1]))
 
-    def numbers(self) -> dict[bytes, int]:
-        return {word: i for i, word in enumerate(self.words, 1)}
+    def numbers(self, words: pa.Array) -> np.ndarray:
+        found = pc.index_in(words, value_set=pa.array(self.words, pa.binary()))
+        return pc.fill_null(found, -1).to_numpy() + np.int32(1)
+
 
+def number_words(docs: DataFrame, vocabulary) -> DataFrame:
+    """The texts of ``docs`` as ``numbers`` of words (32 bits each) and a list of their ``rare`` ones.
 
-def _numbered(texts: list[list[bytes]], numbers: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    return np.fromiter(map(numbers.get, chain.from_iterable(texts), repeat(0)), np.int64, sizes.sum()), sizes
+    ``vocabulary`` is a broadcast one.  ``docs`` has ``row``, ``doc_id``, ``learn`` and ``text``.
+    Long texts come in pieces, numbered by ``piece``.
+    """
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _portions(batches):
+            texts = split_words(batch["text"])
+            words, ends = texts.flatten().cast(pa.binary()), texts.offsets.to_numpy()
+            numbers = vocabulary.value.numbers(words)
+            pieces = -(-np.diff(ends) // _WORDS_AT_ONCE[1])
+            row = np.repeat(np.arange(len(batch)), pieces)
+            piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            ends = np.append(ends[row] + piece * _WORDS_AT_ONCE[1], len(words))
+
+            def before(each: np.ndarray, ends=ends) -> np.ndarray:
+                return np.concatenate([[0], np.cumsum(each, dtype=np.int64)])[ends]
+
+            rare = numbers == 0
+            places = pa.py_buffer((ends * 4).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *(batch[name].take(pa.array(row)) for name in ("row", "doc_id", "learn")),
+                    pa.array(piece),
+                    pa.array(np.diff(ends)),
+                    pa.array(np.diff(before(pc.binary_length(words).to_numpy() + 1))),
+                    pa.Array.from_buffers(pa.binary(), len(row), [None, places, pa.py_buffer(numbers)]),
+                    pa.ListArray.from_arrays(before(rare).astype(np.int32), words.filter(pa.array(rare))),
+                ],
+                ["row", "doc_id", "learn", "piece", "n_tokens", "n_bytes", "numbers", "rare"],
+            )
+
+    schema = (
+        "row long, doc_id string, learn boolean, piece long, n_tokens long, n_bytes long, "
+        "numbers binary, rare array<binary>"
+    )
+    return materialize(docs.select("row", "doc_id", "learn", "text").mapInArrow(number, schema), "text-words")
 
 
 def learn_paths(texts: DataFrame, vocabulary, tasks: int) -> word_paths.Reader:
-    """Count and weigh the contexts of all words of ``texts``; ``vocabulary`` is a broadcast one."""
+    """Count and weigh the contexts of all words of ``texts``, which are numbered by a broadcast ``vocabulary``."""
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers, paths = vocabulary.value.numbers(), vocabulary.value.paths
-        learner, waiting, held, (size, most) = word_paths.Learner(), [], 0, _WORDS_AT_ONCE
-        for batch in batches:
-            for piece in _stretches(map(tokens, batch["text"]), most):
-                waiting.append(piece)
-                held += len(piece)
-                if held >= size:
-                    learner.read(paths, *_numbered(waiting, numbers))
-                    waiting, held, size = [], 0, min(size * 4, most)
-        if waiting:
-            learner.read(paths, *_numbered(waiting, numbers))
+        learner, paths = word_paths.Learner(), vocabulary.value.paths
+        for words, sizes in _gathered((text for batch in batches for text in batch["numbers"]), _WORDS_AT_ONCE[0]):
+            learner.read(paths, words, sizes)
         yield from _tables(learner.counts, learner.learned())
 
-    learned = _add_up(texts.select("text").coalesce(tasks).mapInPandas(learn, _TABLES), tasks)
+    learned = _add_up(texts.select("numbers").coalesce(tasks).mapInPandas(learn, _TABLES), tasks)
     start = word_paths.Learner()
     odds, others = learned or (spelling.log_odds(start.counts), start.learned())
     return word_paths.Reader.of(odds.reshape(word_paths.HASHED, -1), others)
@@ -222,7 +278,10 @@ def score_texts(docs: DataFrame, learn: Column, group: Column | None = None) ->
     vocabulary = _Vocabulary(list(top["word"]), top["n"].to_numpy(np.int64), top["group"], total)
     rare, shared = vocabulary.rare, spark.sparkContext.broadcast(vocabulary)
     del top, vocabulary
-    reader = spark.sparkContext.broadcast(learn_paths(docs.where(learn), shared, tasks))
+    # Ids travel as text, whatever their type.
+    ids = F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string")
+    texts = number_words(docs.select(*ids, learn.alias("learn"), "text"), shared)
+    reader = spark.sparkContext.broadcast(learn_paths(texts.where("learn"), shared, tasks))
     speller = spark.sparkContext.broadcast(learn_spelling(counts.where("n > 0"), max(8, distinct // WORDS_PER_TASK)))
     # Share of rare words seen once: the chance that the next rare word is new (Good and Turing).
     new_word = min(0.99, max(once, 1) / max(rare, 1))
@@ -239,60 +298,32 @@ def score_texts(docs: DataFrame, learn: Column, group: Column | None = None) ->
     )
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers, paths, n = shared.value.numbers(), shared.value.paths, shared.value.counts
+        paths, n = shared.value.paths, shared.value.counts
         for batch in batches:
-            rows, waiting, held = [], [], 0
-            for i, found in enumerate(map(tokens, batch["text"])):
-                for piece in _stretches([found], _WORDS_AT_ONCE[1]):
-                    rows.append(i)
-                    waiting.append(piece)
-                    held += len(piece)
-                    if held >= _WORDS_AT_ONCE[1]:
-                        yield summed(batch, rows, waiting, numbers, paths, n)
-                        rows, waiting, held = [], [], 0
-            if rows:
-                yield summed(batch, rows, waiting, numbers, paths, n)
-
-    def summed(batch, rows, pieces, numbers, paths, n) -> pd.DataFrame:
-        """Each piece of a text with the sums over its words and a list of its rare ones."""
-        found, sizes = _numbered(pieces, numbers)
-        piece = np.repeat(np.arange(len(pieces)), sizes)
-        score = reader.value.log_probability(paths, found, sizes) / np.log(10)
-        known = found > 0
-        rare = list(compress(chain.from_iterable(pieces), (~known).tolist()))
-        ends = np.cumsum(np.bincount(piece, ~known, len(pieces)).astype(np.int64)).tolist()
-        return pd.DataFrame({
-            **{name: batch[name].to_numpy()[rows] for name in ("row", "doc_id", "held_out")},
-            "n_tokens": sizes,
-            "n_bytes": [sum(map(len, words)) + len(words) for words in pieces],
-            "n_known": np.bincount(piece, known, len(pieces)).astype(np.int64),
-            "base_score": np.bincount(piece, np.where(known, np.log10((n[found] + 0.1) / all_words), 0), len(pieces)),
-            "score": np.bincount(piece, score, len(pieces)),
-            "rare": [rare[first:end] for first, end in pairwise([0, *ends])],
-        })
-
-    # Ids travel as text: pandas would turn numbers with nulls into floats.
-    facts, sums = ["row", "doc_id", "held_out"], ["n_tokens", "n_bytes", "n_known", "base_score", "score"]
-    schema = (
-        "row long, doc_id string, held_out boolean, n_tokens long, n_bytes long, n_known long, "
-        "base_score double, score double, rare array<binary>"
-    )
-    row = F.monotonically_increasing_id().alias("row")
-    texts = docs.select(row, F.col("doc_id").cast("string"), (~learn).alias("held_out"), "text")
-    pieces = materialize(texts.mapInPandas(read, schema), "text-words")
-    found = pieces.select("row", F.explode("rare").alias("word")).join(others, "word")
+            first = 0
+            for found, sizes in _gathered(batch["numbers"], _WORDS_AT_ONCE[1]):
+                text, known = np.repeat(np.arange(len(sizes)), sizes), found > 0
+                score = reader.value.log_probability(paths, found, sizes) / np.log(10)
+                base_score = np.where(known, np.log10((n[found] + 0.1) / all_words), 0)
+                yield batch[first : first + len(sizes)].drop(columns="numbers").assign(
+                    n_known=np.bincount(text, known, len(sizes)).astype(np.int64),
+                    base_score=np.bincount(text, base_score, len(sizes)),
+                    score=np.bincount(text, score, len(sizes)),
+                )
+                first += len(sizes)
+
+    schema = "row long, n_tokens long, n_bytes long, n_known long, base_score double, score double"
+    read_words = materialize(texts.select("row", "n_tokens", "n_bytes", "numbers").mapInPandas(read, schema), "text-scores")
+    found = texts.select("row", F.explode("rare").alias("word")).join(others, "word")
     rare_words = found.select(
         "row",
         F.when(F.col("n") > 0, F.lit(1)).otherwise(0).alias("n_known"),
         F.log10((F.col("n") + 0.1) / all_words).alias("base_score"),
         F.col("chance").alias("score"),
     )
-    whole = (
-        pieces.drop("rare")
-        .unionByName(rare_words, allowMissingColumns=True)
-        .groupBy("row")
-        .agg(*(F.max(name).alias(name) for name in facts[1:]), *(F.sum(name).alias(name) for name in sums))
-    )
+    sums = [F.sum(name).alias(name) for name in read_words.columns if name != "row"]
+    scores = read_words.unionByName(rare_words, allowMissingColumns=True).groupBy("row").agg(*sums)
+    whole = texts.where("piece = 0").select("row", "doc_id", (~F.col("learn")).alias("held_out")).join(scores, "row")
     bits = -F.col("score") * F.lit(float(np.log2(10)))
     return whole.select(
         F.col("doc_id").cast(docs.schema["doc_id"].dataType),

@@ -94,10 +94,12 @@ def learn_weights(words: list[bytes], odds: np.ndarray, weights: np.ndarray, rat
 def log_odds(counts: np.ndarray) -> np.ndarray:
     """What each predictor says in each slot: the log-odds of a 1."""
     pairs = counts.reshape(-1, 2)
-    odds = np.empty(len(pairs), np.float32)
+    odds = np.zeros(len(pairs), np.float32)
     for first in range(0, len(pairs), _BLOCK):  # few enough at once to stay in the cache
-        part = pairs[first : first + _BLOCK].astype(np.float32) + np.float32(_PRIOR)
-        np.log(part[:, 1] / part[:, 0], out=odds[first : first + _BLOCK])
+        part = pairs[first : first + _BLOCK]
+        if part.any():
+            part = part.astype(np.float32) + np.float32(_PRIOR)
+            np.log(part[:, 1] / part[:, 0], out=odds[first : first + _BLOCK])
     return odds.reshape(*counts.shape[:-1], -1)
 
 

@@ -3,8 +3,8 @@
 Every word is a path of binary decisions, short for frequent words.  For each
 decision, several predictors look up how often a 1 and a 0 followed their
 context: nothing, the kind of text by its last telling word, the word before,
-the two words before (each hashed to a slot together with the path so far), and
-the word that came next when the text last had the word before.  Their log-odds
+the two words before (the last two hashed to a slot together with the path so
+far), and the word that came next when the text last had the word before.  Their log-odds
 are combined by gated weights learned online, and the result is refined by how
 often such results came true.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -29,6 +30,7 @@ _REPEAT_SLOTS = 3 * (_CODE_BITS + 1)
 _BLOCK = 1 << 15
 _ONE = np.int32(1)
 _STEP_GATES = np.arange(4, dtype=np.int8)[:, None]
+_PAIRS = np.triu_indices(PREDICTORS)
 _MIX = [np.uint32(m) for m in (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F)]
 
 
@@ -38,7 +40,12 @@ def make_codes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     However rare a word is, its path stays below 27 steps.
     """
     shares = counts / counts.sum() + 2.0**-25
-    sizes = np.maximum(np.ceil(-np.log2(shares / shares.sum())), 1).astype(np.int64)
+    exact = -np.log2(shares / shares.sum())
+    # Round down as many lengths as there is room for.
+    for spare in np.arange(63, -1, -1) / 64:
+        sizes = np.maximum(np.ceil(exact - spare), 1).astype(np.int64)
+        if (2.0**-sizes).sum() <= 1:
+            break
     order = np.argsort(sizes, kind="stable")
     widths = 1 << (_CODE_BITS - sizes[order])
     codes = np.empty(len(counts), np.int32)
@@ -54,6 +61,19 @@ class Paths:
     sizes: np.ndarray
     kinds: np.ndarray
 
+    @cached_property
+    def forks(self) -> tuple[np.ndarray, int]:
+        """What to add to the path before each step to number the forks of all paths without gaps, and how many there are.
+
+        Codes are dealt in order of their length, so the paths that go on at a step lie side by side.
+        """
+        shifts, found = np.zeros(_CODE_BITS, np.int32), 0
+        for step in range(self.sizes.max(initial=0)):
+            ahead = self.codes[self.sizes > step] >> (_CODE_BITS - step)
+            shifts[step] = found - ahead.min()
+            found += int(ahead.max() - ahead.min()) + 1
+        return shifts, found
+
     def contexts(self, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """What each predictor knows before each word, for texts of these ``sizes`` one after the other."""
         n, text = len(words), np.repeat(np.arange(len(sizes)), sizes)
@@ -86,8 +106,11 @@ class Paths:
         # How many bits from the right may differ from the expected path; all, if none is expected.
         agreed = np.frexp((codes ^ self.codes[expected]).astype(np.float64))[1].astype(np.int8)
         agreed[expected < 0] = _CODE_BITS + 1
-        hashes = [part.view(np.uint32) * mix for part, mix in zip((kind, last, second), _MIX[1:], strict=True)]
-        hashes[2] = _spread(hashes[2]) + hashes[1]
+        before = last.view(np.uint32) * _MIX[2]
+        both = _spread(second.view(np.uint32) * _MIX[3]) + before
+        shifts, forks = self.forks
+        # Every kind has slots of its own, until there are more than the table holds.
+        of_kind = kind * np.intp(forks)
         going = len(words) - np.cumsum(np.bincount(self.sizes[words], minlength=_CODE_BITS + 1))
         shift = np.uint32(32 - SLOT_BITS)
         for step, n in enumerate(going):
@@ -96,11 +119,14 @@ class Paths:
             left = _CODE_BITS - 1 - step
             ahead = codes[:n] >> left
             bits = ahead & 1
-            node = ((ahead >> 1) + np.int32(1 << step)).view(np.uint32) * _MIX[0]
+            fork = (ahead >> 1) + shifts[step]
             slots = np.empty((PREDICTORS, n), np.intp)
-            np.right_shift(node, shift, out=slots[0])
-            for slot, code in zip(slots[1:], hashes, strict=False):
-                np.right_shift(_spread(node ^ code[:n]), shift, out=slot)
+            slots[0] = fork
+            np.add(fork, of_kind[:n], out=slots[1])
+            slots[:2] &= (1 << SLOT_BITS) - 1
+            node = fork.view(np.uint32) * _MIX[0]
+            np.right_shift(_spread(node ^ before[:n]), shift, out=slots[2])
+            np.right_shift(_spread(node ^ both[:n]), shift, out=slots[3])
             # As expected so far: expects a 1 or a 0, which is this bit or the other.
             same, here = agreed[:n] <= left + 1, agreed[:n] <= left
             slots[HASHED] = np.uint8(step * 3) + same * (np.uint8(1) + (bits == here))
@@ -164,20 +190,23 @@ class Learner:
         for step, bits, slots in steps:
             stated, gates, at_gate, mixed = _mixed(step, slots, tables, self.weights)
             chance = 1 / (1 + np.exp(-np.clip(mixed, -20, 20)))
-            taught = np.empty((PREDICTORS + 1, len(bits)), np.float32)
-            np.multiply(stated, chance * (1 - chance), out=taught[:PREDICTORS])
-            np.subtract(bits, chance, out=taught[PREDICTORS], casting="same_kind")
+            # Each pair of predictors once, then each with what was wrong.
+            taught = np.empty((len(_PAIRS[0]) + PREDICTORS, len(bits)), np.float32)
+            for i, scaled in enumerate(stated * (chance * (1 - chance))):
+                first = i * PREDICTORS - i * (i - 1) // 2
+                np.multiply(stated[i:], scaled, out=taught[first : first + PREDICTORS - i])
+            np.multiply(stated, (bits - chance).astype(np.float32), out=taught[-PREDICTORS:])
             for curve, pull, here in zip(curves[_gates(step)], pulls[_gates(step)], at_gate, strict=True):
-                sums = (taught * here) @ stated.T
-                curve += sums[:PREDICTORS]
-                pull += sums[PREDICTORS]
+                sums = taught @ here
+                curve[_PAIRS] += sums[:-PREDICTORS]
+                pull += sums[-PREDICTORS:]
             self.came_true += np.bincount(_bucket(gates, mixed) * 2 + bits, minlength=len(self.came_true))
             slots += slots
             slots += bits
             for table, cells in zip(self.counts, slots, strict=False):
                 np.add.at(table, cells, _ONE)
             self.repeats += np.bincount(slots[HASHED], minlength=len(self.repeats))
-        self.curves += curves
+        self.curves += np.triu(curves) + np.triu(curves, 1).transpose(0, 2, 1)
         self.weights += np.linalg.solve(self.curves, pulls[:, :, None])[:, :, 0]
 
     def learned(self) -> np.ndarray:

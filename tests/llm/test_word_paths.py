@@ -42,6 +42,24 @@ def test_paths_are_a_prefix_code():
     assert len(set(written)) == len(written)
 
 
+def test_paths_are_hardly_longer_than_they_must_be():
+    counts = 10**6 // np.arange(1, 5000)  # made-up counts, as uneven as those of words
+    codes, sizes = word_paths.make_codes(counts)
+    shares = counts / counts.sum()
+    assert (shares * sizes).sum() < -(shares * np.log2(shares)).sum() + 0.15
+
+
+def test_forks_have_numbers_of_their_own_without_gaps():
+    codes, sizes = word_paths.make_codes(np.array([900, 5, 1, 1, 400, 300, 2]))
+    shifts, forks = word_paths.Paths(codes, sizes, np.zeros(7, np.int64)).forks
+    met = {
+        (step, code >> (30 - step)): (code >> (30 - step)) + int(shifts[step])
+        for code, size in zip(codes.tolist(), sizes.tolist(), strict=True)
+        for step in range(size)
+    }
+    assert sorted(met.values()) == list(range(forks))
+
+
 def test_chances_of_all_next_words_add_up_to_at_most_one(trained):
     paths, reader, held_out, _ = trained
     for before in (held_out[0][:1], held_out[1][:7], held_out[2][:30] + held_out[2][:9], []):
