@@ -45,15 +45,20 @@ class KeptAverages:
         """Add a step: ``counts`` of new (or, negative, removed) results, ``persons``
         with the present biographies of at least their athletes, and the sums of
         ``changed`` biographies (new ones less old ones)."""
+        path = f"{self.path}/step={step}/counts"
+        if step and step % self.merge_every == 0:
+            together = self._counts(step - 1).unionByName(counts)
+            whole = together.groupBy("athlete_id", "sport", "medal").agg(F.sum("n").alias("n")).where("n != 0")
+            whole.write.mode("overwrite").parquet(path)
+        else:
+            counts.write.mode("overwrite").parquet(path)
+            # Read back, so that the results behind them aren't read and counted again.
+            counts = self.spark.read.schema(counts.schema).parquet(path)
         parts = [pair_sums(counts, persons)]
         if step:
             parts.append(self.sums(step - 1))
             if changed is not None:
                 parts.append(pair_sums(self._counts(step - 1), changed))
-            if step % self.merge_every == 0:
-                together = self._counts(step - 1).unionByName(counts)
-                counts = together.groupBy("athlete_id", "sport", "medal").agg(F.sum("n").alias("n")).where("n != 0")
-        counts.write.mode("overwrite").parquet(f"{self.path}/step={step}/counts")
         merge_sums(*parts).write.mode("overwrite").parquet(f"{self.path}/step={step}/sums")
 
     def averages(self, step: int) -> DataFrame:

@@ -6,6 +6,7 @@ All athletes, results and corrections are made up for the tests.
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from podium.operators.measures import cast_measures
 from podium.operators.mergeable import person_sums, result_counts
@@ -76,3 +77,21 @@ def test_random_changes_equal_a_full_run(spark):
     bio = spark.createDataFrame([(*p, 1) for rows in people.values() for p in rows], BIO_ROW)
     full = gold_frame(bio, spark.createDataFrame([(*r, 1) for r in results], RESULT_ROW)).drop("timestamp")
     assert spark_rows(gold.averages(7)) == spark_rows(full)
+
+
+def test_each_result_is_read_once_a_step(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(sport):
+        read.add(1)
+        return sport
+
+    gold = KeptAverages(spark, run_dir(spark, "kept"))
+    people = person_sums(cast_measures(spark.createDataFrame([(1, "M", "NOR", "180", None, 1)], BIO_ROW)))
+    rows = [(1, "Rowing", None, 1), (1, "Rowing", None, 1), (None, "Rowing", "Gold", 1), (2, None, "Gold", 1)]
+    results = spark.createDataFrame(rows, RESULT_ROW).select("athlete_id", noted("sport").alias("sport"), "medal", "sign")
+    for step in range(2):
+        gold.update(step, result_counts(results), people)
+    assert read.value <= 2 * len(rows)
+    assert spark_rows(gold.sums(1).select("sport", "medal", "pairs")) == {("Rowing", None, 4): 1}
