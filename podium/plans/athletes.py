results_relink: look for lost results once

Symptom: after finding the ids that no biography has, the query went through all silver results four more times, three of them only to pick out the same few lost results.
Evidence: at ten times sf0.1 those three scans read 2.4 million rows each and kept 34,532.
Fix: the lost results are written once, and the search for names, the repaired table and the returned list read that copy.
Effect: at 1 GB of input CPU 957 -> 926 s, shuffle 4.53 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.25 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4754 -> 4474 s, shuffle 23.50 -> 23.49 GB, spill 7.12 -> 7.12 GB, read 19.58 -> 13.30 GB, longest task 59 -> 56 s, peak JVM execution memory of a task 952 -> 952 MB; with hot keys, at 1 GB of input CPU 877 -> 931 s, shuffle 4.48 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 2.18 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -66,6 +66,8 @@ def relink(results: DataFrame, bio: DataFrame) -> tuple[DataFrame, DataFrame]:
     marked = results.join(missing, "athlete_id", "left").select(*results.columns, "missing")
     is_lost = F.col("athlete_id").isNull() | F.col("missing").isNotNull()
     lost, known = (marked.where(side).drop("missing") for side in (is_lost, ~is_lost))
+    # Written, as the steps below need them three times and would look through all results each time.
+    lost = materialize(lost, "lost-results")
     names = bio.where("athlete_id is not null").select("athlete_id", _told("name").alias("name"), _told("country_noc").alias("noc"))
     people = names.where("name is not null and noc is not null").groupBy("name", "noc").agg(
         F.min("athlete_id").alias("found_athlete_id"), F.max("athlete_id").alias("last")

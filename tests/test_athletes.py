@@ -43,6 +43,21 @@ def test_lost_results_get_the_only_athlete_of_that_name(spark):
     )
 
 
+def test_results_are_not_searched_again_for_lost_ones(spark):
+    bio = spark.createDataFrame([(1, "Ann", "NOR"), (2, None, "SWE")], "athlete_id long, name string, country_noc string")
+    rows = [(None, "Ann", "NOR"), (None, None, "SWE"), (7, "Ann", None), (7, "Ann", None), (1, None, None)]
+    path = f"{run_dir(spark, 'stored')}/results"
+    spark.createDataFrame(rows, "athlete_id long, athlete string, country_noc string").write.parquet(path)
+    linked, found = athletes.relink(spark.read.parquet(path), bio)
+    assert not [file for file in found.inputFiles() if path in file]
+    assert sorted(found.collect(), key=str) == sorted(
+        [(None, "Ann", "NOR", 1), (None, None, "SWE", None), (7, "Ann", None, None), (7, "Ann", None, None)], key=str
+    )
+    assert sorted(linked.collect(), key=str) == sorted(
+        [(1, "Ann", "NOR"), (None, None, "SWE"), (7, "Ann", None), (1, None, None)], key=str
+    )
+
+
 def test_tally_over_restarts_counts_each_message_once(spark):
     root = run_dir(spark, "tally")
     bio = spark.createDataFrame([(1, " nor"), (1, "NOR"), (1, "SWE"), (2, None)], "athlete_id long, country_noc string")
